@@ -172,3 +172,16 @@ def write_documents(docs: DataFrame, path: str, group: str, doc: str = "collecti
     """Write one text document per group value into ``path/<group>=<value>/``."""
     (docs.repartition(group).select(group, doc).write.mode(mode)
      .partitionBy(group).text(path))
+
+
+def property_value(properties: Column, name: str, dtype: str = "string", required: bool = False) -> Column:
+    """A property as a typed value; a JSON null or absent key gives null.
+
+    With ``required`` an absent key fails the query instead.
+    """
+    text = F.element_at(properties, F.lit(name)) if required else F.try_element_at(properties, F.lit(name))
+    value = F.try_variant_get(F.parse_json(text), "$", dtype)
+    if required:
+        missing = F.raise_error(F.lit(f"feature without required property {name}")).cast(dtype)
+        return F.when(F.map_contains_key(properties, F.lit(name)), value).otherwise(missing)
+    return value
