@@ -14,10 +14,17 @@ the point gives the label.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripscope.functions import planar
 from tripscope.functions.geometry import TOLERANCE, bbox, edges, polygon_area, strictly_inside
+from tripscope.functions.planar import relate, segments_cross
 
 DEFAULT_CELL = 0.01
 # Largest cell index, in rows times edges, that is broadcast to every task.
@@ -86,3 +93,139 @@ def locate_points(points: DataFrame, x: str, y: str, features: DataFrame, label:
     hit = F.try_element_at(F.filter("candidates", lambda c: strictly_inside(c["edges"], px, py, tol)), F.lit(1))
     return (joined.withColumn(out, F.coalesce(hit["label"], F.lit(default)))
             .drop("_cx", "_cy", "cx", "cy", "candidates"))
+
+
+# ---------------------------------------------------------------------------
+# Shape-to-shape joins
+
+RELATION_TYPE = ("struct<meets:boolean, interiors:boolean, a_outside:boolean, b_outside:boolean,"
+                 " shared_length:double, distance:double>")
+
+
+def _flat_edges(geometry: Column) -> Column:
+    return F.flatten(F.transform(edges(geometry), lambda e: F.array(e["x1"], e["y1"], e["x2"], e["y2"])))
+
+
+def shapes(features: DataFrame, *keep: str) -> DataFrame:
+    """Feature rows reduced to ``keep`` columns, flat ``edges`` and ``box``."""
+    return features.select(*keep, _flat_edges(F.col("geometry")).alias("edges"),
+                           bbox(F.col("geometry")).alias("box"))
+
+
+def _cells(df: DataFrame, prefix: str, cell: float, grow: float) -> DataFrame:
+    box = F.col(f"{prefix}box")
+    xs = F.sequence(F.floor((box["xmin"] - grow) / cell), F.floor((box["xmax"] + grow) / cell))
+    ys = F.sequence(F.floor((box["ymin"] - grow) / cell), F.floor((box["ymax"] + grow) / cell))
+    return (df.withColumn("cx", F.explode(xs)).withColumn("cy", F.explode(ys)))
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, cell: float = 0.02, within: float = 0.0,
+                    tol: float = TOLERANCE) -> DataFrame:
+    """Pairs of shapes whose boxes, grown by ``within`` + tolerance, overlap.
+
+    Both sides are cut into grid cells and equi-joined on the cell, so no
+    pair is formed between shapes that are far apart.  A pair is kept only
+    in the one cell holding the lower-left corner of the two boxes'
+    overlap, so it appears once without a ``distinct``.  Columns of
+    ``left`` get the prefix ``a_`` and those of ``right`` ``b_``.
+    """
+    grow = within + tol
+    a = left.select(*[F.col(c).alias("a_" + c) for c in left.columns])
+    b = right.select(*[F.col(c).alias("b_" + c) for c in right.columns])
+    pairs = _cells(a, "a_", cell, grow).join(_cells(b, "b_", cell, 0.0), ["cx", "cy"])
+    ab, bb = F.col("a_box"), F.col("b_box")
+    overlap = ((ab["xmin"] - grow <= bb["xmax"]) & (bb["xmin"] <= ab["xmax"] + grow)
+               & (ab["ymin"] - grow <= bb["ymax"]) & (bb["ymin"] <= ab["ymax"] + grow))
+    corner_x = F.floor(F.greatest(ab["xmin"] - grow, bb["xmin"]) / cell)
+    corner_y = F.floor(F.greatest(ab["ymin"] - grow, bb["ymin"]) / cell)
+    return pairs.where(overlap & (F.col("cx") == corner_x) & (F.col("cy") == corner_y)).drop("cx", "cy")
+
+
+def ship_by_value() -> None:
+    """Serialise this module's task code, and the planar helpers, by value,
+    so executors run it without the library being installed there."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(planar)
+
+
+def _relate_edges(a, b):
+    return pd.DataFrame([relate(x, y) for x, y in zip(a, b)], columns=[
+        "meets", "interiors", "a_outside", "b_outside", "shared_length", "distance"])
+
+
+_relate_edges.__annotations__ = {"a": pd.Series, "b": pd.Series, "return": pd.DataFrame}
+
+
+def _relate_udf():
+    ship_by_value()
+    return F.pandas_udf(_relate_edges, RELATION_TYPE)
+
+
+def relate_pairs(pairs: DataFrame) -> DataFrame:
+    """Add ``rel``, the exact relation of each candidate pair's shapes.
+
+    ``rel.meets``: the closed shapes share a point; ``rel.interiors``: the
+    interiors share a point; ``rel.a_outside`` / ``rel.b_outside``: that
+    side's interior reaches the other's exterior (holes are exterior);
+    ``rel.shared_length``: length of boundary in common; ``rel.distance``.
+    """
+    return pairs.withColumn("rel", _relate_udf()(F.col("a_edges"), F.col("b_edges")))
+
+
+def within_pairs(rel: Column) -> Column:
+    """Side a lies within side b (and their interiors meet)."""
+    return rel["interiors"] & ~rel["a_outside"]
+
+
+def overlap_pairs(rel: Column) -> Column:
+    return rel["interiors"] & rel["a_outside"] & rel["b_outside"]
+
+
+def touch_pairs(rel: Column) -> Column:
+    return rel["meets"] & ~rel["interiors"]
+
+
+# ---------------------------------------------------------------------------
+# Lines against a polygon layer
+
+BROADCAST_SHAPE_EDGE_LIMIT = 1_000_000
+
+
+def crossing_counts(segments: DataFrame, layer: DataFrame, key: str,
+                    x1="pickup_x", y1="pickup_y", x2="dropoff_x", y2="dropoff_y",
+                    tol: float = TOLERANCE) -> DataFrame:
+    """Per layer shape ``key``: how many segments cross its boundary.
+
+    The layer (``key``, flat ``edges``, ``box``) is a shape layer: its total
+    edge count is measured and must stay under a limit before it is shipped
+    to the tasks.  The segments never move: each task tests its Arrow batches
+    against every shape whose box meets a segment's box, and emits one
+    partial count per shape, which a small aggregation sums.
+    """
+    measured = layer.agg(F.sum(F.size("edges")).alias("n"), F.count(F.lit(1)).alias("k")).first()
+    if (measured["n"] or 0) // 4 > BROADCAST_SHAPE_EDGE_LIMIT:
+        raise ValueError("shape layer too large to ship to every task; split it by region first")
+    rows = layer.select(key, "edges", "box").collect()
+    shapes_ = [(r[key], np.asarray(r["edges"], float).reshape(-1, 4),
+                (r["box"]["xmin"], r["box"]["ymin"], r["box"]["xmax"], r["box"]["ymax"])) for r in rows]
+    key_type = layer.schema[key].dataType.simpleString()
+
+    ship_by_value()
+
+    def count(batches):
+        for pdf in batches:
+            segs = pdf[[x1, y1, x2, y2]].to_numpy(dtype=float)
+            lo_x, hi_x = np.minimum(segs[:, 0], segs[:, 2]), np.maximum(segs[:, 0], segs[:, 2])
+            lo_y, hi_y = np.minimum(segs[:, 1], segs[:, 3]), np.maximum(segs[:, 1], segs[:, 3])
+            keys, counts = [], []
+            for k, e, (bx0, by0, bx1, by1) in shapes_:
+                near = (lo_x <= bx1 + tol) & (hi_x >= bx0 - tol) & (lo_y <= by1 + tol) & (hi_y >= by0 - tol)
+                if near.any():
+                    n = int(segments_cross(segs[near], e, tol).sum())
+                    if n:
+                        keys.append(k)
+                        counts.append(n)
+            yield pd.DataFrame({key: keys, "n": pd.array(counts, dtype="int64")})
+
+    partial = segments.select(x1, y1, x2, y2).mapInPandas(count, f"{key} {key_type}, n long")
+    return partial.groupBy(key).agg(F.sum("n").alias("crossings"))
