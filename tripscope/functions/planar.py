@@ -49,28 +49,32 @@ def locate(px, py, e: np.ndarray, tol: float = TOLERANCE) -> np.ndarray:
     return np.where(on, BOUNDARY, np.where(odd, INSIDE, OUTSIDE))
 
 
-def _split_params(seg: np.ndarray, other: np.ndarray, tol: float) -> np.ndarray:
-    """Sorted parameters in [0, 1] where ``seg`` meets the edges ``other``."""
-    p, r = seg[:2], seg[2:] - seg[:2]
-    rr = r @ r
-    ts = [0.0, 1.0]
-    if len(other):
-        q, s = other[:, :2], other[:, 2:] - other[:, :2]
-        denom = r[0] * s[:, 1] - r[1] * s[:, 0]
-        qp = q - p
-        ok = np.abs(denom) > 1e-300
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = (qp[:, 0] * s[:, 1] - qp[:, 1] * s[:, 0]) / denom
-            u = (qp[:, 0] * r[1] - qp[:, 1] * r[0]) / denom
-        hit = ok & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-        ts.extend(t[hit].tolist())
-        verts = np.vstack([other[:, :2], other[:, 2:]])
-        tv = ((verts - p) @ r) / rr
-        near = (tv > 0) & (tv < 1)
-        if near.any():
-            d2 = point_segment_d2(verts[near, 0], verts[near, 1], seg[None, :])[:, 0]
-            ts.extend(tv[near][d2 <= tol * tol].tolist())
-    return np.unique(np.clip(ts, 0.0, 1.0))
+def _split_points(own: np.ndarray, other: np.ndarray, tol: float) -> np.ndarray:
+    """Parameters along each edge of ``own`` where it meets ``other``'s boundary.
+
+    Shape (edges, 2 + 3 * other edges), NaN where there is no meeting; the
+    columns hold the two ends, proper crossings and the projections of the
+    other shape's vertices lying within ``tol`` of the edge.
+    """
+    p, r = own[:, None, :2], (own[:, 2:] - own[:, :2])[:, None, :]
+    ends = np.tile([0.0, 1.0], (len(own), 1))
+    if len(other) == 0:
+        return ends
+    q, s = other[None, :, :2], (other[:, 2:] - other[:, :2])[None, :, :]
+    denom = r[..., 0] * s[..., 1] - r[..., 1] * s[..., 0]
+    qp = q - p
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = (qp[..., 0] * s[..., 1] - qp[..., 1] * s[..., 0]) / denom
+        u = (qp[..., 0] * r[..., 1] - qp[..., 1] * r[..., 0]) / denom
+    t = np.where((denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1), t, np.nan)
+    verts = np.vstack([other[:, :2], other[:, 2:]])[None, :, :]
+    rr = r[..., 0] ** 2 + r[..., 1] ** 2
+    vp = verts - p
+    tv = (vp[..., 0] * r[..., 0] + vp[..., 1] * r[..., 1]) / rr
+    dx = p[..., 0] + np.clip(tv, 0, 1) * r[..., 0] - verts[..., 0]
+    dy = p[..., 1] + np.clip(tv, 0, 1) * r[..., 1] - verts[..., 1]
+    tv = np.where((tv > 0) & (tv < 1) & (dx * dx + dy * dy <= tol * tol), tv, np.nan)
+    return np.concatenate([ends, t, tv], axis=1)
 
 
 def classify_pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE):
@@ -80,27 +84,26 @@ def classify_pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE):
     location is that of a point just off the piece on ``own``'s interior
     side, and only set (else 2) for pieces on ``other``'s boundary.
     """
-    mids_x, mids_y, lengths, normals = [], [], [], []
-    for seg in own:
-        ts = _split_params(seg, other, tol)
-        d = seg[2:] - seg[:2]
-        seg_len = float(np.hypot(*d))
-        n = np.array([-d[1], d[0]]) / seg_len
-        for a, b in zip(ts[:-1], ts[1:]):
-            piece = (b - a) * seg_len
-            if piece <= tol:
-                continue
-            m = seg[:2] + d * (a + b) / 2
-            mids_x.append(m[0]); mids_y.append(m[1]); lengths.append(piece); normals.append(n)
-    if not lengths:
+    if len(own) == 0:
         empty = np.array([], dtype=int)
         return empty, empty, np.array([], dtype=float)
-    mx, my, lengths = np.array(mids_x), np.array(mids_y), np.array(lengths)
+    ts = np.sort(_split_points(own, other, tol), axis=1)
+    a, b = ts[:, :-1], ts[:, 1:]
+    d = own[:, 2:] - own[:, :2]
+    seg_len = np.hypot(d[:, 0], d[:, 1])
+    piece = (b - a) * seg_len[:, None]
+    keep = ~np.isnan(piece) & (piece > tol)
+    rows, cols = np.nonzero(keep)
+    lengths = piece[rows, cols]
+    mid = (a[rows, cols] + b[rows, cols]) / 2
+    mx = own[rows, 0] + d[rows, 0] * mid
+    my = own[rows, 1] + d[rows, 1] * mid
+    normals = np.column_stack([-d[rows, 1], d[rows, 0]]) / seg_len[rows, None]
     loc = locate(mx, my, other, tol)
     side = np.full(loc.shape, 2)
     on = np.nonzero(loc == BOUNDARY)[0]
     if len(on):
-        nrm = np.array(normals)[on]
+        nrm = normals[on]
         delta = np.maximum(np.minimum(1e-7, lengths[on] / 4), 2 * tol)[:, None]
         plus = np.column_stack([mx[on], my[on]]) + delta * nrm
         minus = np.column_stack([mx[on], my[on]]) - delta * nrm

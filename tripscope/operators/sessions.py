@@ -21,17 +21,28 @@ GAP_ORDER = ("pickup_ts", "dropoff_ts", "dropoff_x", "dropoff_y")
 DAY = 86400
 
 
-def _keyed(trips: DataFrame, bucket_seconds: int) -> DataFrame:
+def _keyed(trips: DataFrame, bucket_seconds: int, stage_to: str | None) -> DataFrame:
     # A non-null driver key: every null licence maps to one driver, and the
     # prefixes keep a real licence from colliding with the null marker.
     driver = F.coalesce(F.concat(F.lit("L"), F.col("license")), F.lit("N"))
     bucket = F.floor(F.unix_seconds(F.col("pickup_ts")) / bucket_seconds)
-    return trips.withColumns({"_driver": driver, "_bucket": bucket})
+    keyed = trips.withColumns({"_driver": driver, "_bucket": bucket})
+    if stage_to:
+        # Both the row window and the bucket table read this typed copy, so
+        # the source is scanned and parsed once and the lineage is cut here.
+        keyed.write.mode("errorifexists").parquet(stage_to)
+        keyed = trips.sparkSession.read.parquet(stage_to)
+    return keyed
 
 
-def driver_sequence(trips: DataFrame, order=SEQUENCE_ORDER, bucket_seconds: int = DAY) -> DataFrame:
-    """Add ``trip_seq``: 1, 2, ... within each driver in ``order``."""
-    keyed = _keyed(trips, bucket_seconds)
+def driver_sequence(trips: DataFrame, order=SEQUENCE_ORDER, bucket_seconds: int = DAY,
+                    stage_to: str | None = None) -> DataFrame:
+    """Add ``trip_seq``: 1, 2, ... within each driver in ``order``.
+
+    ``stage_to`` names a new folder in shared storage where the input is
+    written once before the two passes over it.
+    """
+    keyed = _keyed(trips, bucket_seconds, stage_to)
     part = Window.partitionBy("_driver", "_bucket")
     local = keyed.withColumns({
         "_local": F.row_number().over(part.orderBy(*order)),
@@ -46,26 +57,29 @@ def driver_sequence(trips: DataFrame, order=SEQUENCE_ORDER, bucket_seconds: int
             .drop("_driver", "_bucket", "_local", "_n", "_offset"))
 
 
-def driver_gaps(trips: DataFrame, order=GAP_ORDER, bucket_seconds: int = DAY) -> DataFrame:
+def driver_gaps(trips: DataFrame, order=GAP_ORDER, bucket_seconds: int = DAY,
+                stage_to: str | None = None) -> DataFrame:
     """Pair each trip with the driver's next trip in ``order``.
 
     Adds ``next_pickup_ts`` and ``seconds`` (next pickup minus this dropoff,
     whole seconds, zero and negative kept); a driver's last trip has no next
-    trip and is dropped.
+    trip and is dropped.  ``stage_to`` works as in ``driver_sequence``.
     """
-    keyed = _keyed(trips, bucket_seconds)
+    keyed = _keyed(trips, bucket_seconds, stage_to)
     part = Window.partitionBy("_driver", "_bucket")
-    local = keyed.withColumn("_next", F.lead("pickup_ts").over(part.orderBy(*order)))
-    # The first pickup of each (driver, bucket); this aggregate reuses the
-    # window's partitioning, so it adds no shuffle of trip rows.
-    per_bucket = local.groupBy("_driver", "_bucket").agg(F.min("pickup_ts").alias("_first"))
+    ordered = part.orderBy(*order)
+    local = keyed.withColumns({"_next": F.lead("pickup_ts").over(ordered),
+                               "_rank": F.row_number().over(ordered)})
+    # The first pickup of each (driver, bucket), taken from the window's own
+    # output so both branches share one scan and one exchange of the trips.
+    per_bucket = local.where(F.col("_rank") == 1).select("_driver", "_bucket", F.col("pickup_ts").alias("_first"))
     following = Window.partitionBy("_driver").orderBy("_bucket")
     bridges = per_bucket.select("_driver", "_bucket", F.lead("_first").over(following).alias("_bridge"))
     paired = (local.join(bridges, ["_driver", "_bucket"])
               .withColumn("next_pickup_ts", F.coalesce("_next", "_bridge"))
               .where(F.col("next_pickup_ts").isNotNull()))
     return (paired.withColumn("seconds", F.unix_seconds("next_pickup_ts") - F.unix_seconds("dropoff_ts"))
-            .drop("_driver", "_bucket", "_next", "_bridge"))
+            .drop("_driver", "_bucket", "_next", "_rank", "_bridge"))
 
 
 def idle_stats(gaps: DataFrame, key: str = "borough") -> DataFrame:

@@ -169,7 +169,11 @@ def relate_pairs(pairs: DataFrame) -> DataFrame:
     side's interior reaches the other's exterior (holes are exterior);
     ``rel.shared_length``: length of boundary in common; ``rel.distance``.
     """
-    return pairs.withColumn("rel", _relate_udf()(F.col("a_edges"), F.col("b_edges")))
+    # Candidate pairs are few but each costs real work: spread them over the
+    # cluster's task slots before the Arrow UDF.
+    slots = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pairs.repartition(slots)
+            .withColumn("rel", _relate_udf()(F.col("a_edges"), F.col("b_edges"))))
 
 
 def within_pairs(rel: Column) -> Column:

@@ -117,7 +117,7 @@ def borough_dropoff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_trip_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's cleaned trips numbered in pickup order."""
-    seq = SE.driver_sequence(cleaned(spark, tables_dir))
+    seq = SE.driver_sequence(cleaned(spark, tables_dir), stage_to=run_dir(spark, "driver-trips"))
     return seq.select("license", "trip_seq", "pickup_ts", "dropoff_ts",
                       "pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
 
@@ -125,7 +125,7 @@ def driver_trip_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = SP.locate_points(cleaned(spark, tables_dir), "dropoff_x", "dropoff_y",
                              ranked_boroughs(spark, tables_dir), F.col("borough"), out="borough")
-    return SE.driver_gaps(trips)
+    return SE.driver_gaps(trips, stage_to=run_dir(spark, "driver-trips"))
 
 
 def driver_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +163,8 @@ def driver_idle_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     (located.withColumn("stage", F.explode(F.array_compact(stages)))
      .groupBy("stage", "borough").agg(F.count(F.lit(1)).alias("trips"))
      .write.mode("errorifexists").parquet(f"{out_dir}/borough_counts"))
-    gaps = SE.driver_gaps(located.where(F.col("_nonzero")).drop("_nonzero"))
+    gaps = SE.driver_gaps(located.where(F.col("_nonzero")).drop("_nonzero"),
+                          stage_to=f"{out_dir}/driver_trips")
     SE.idle_stats(gaps).write.mode("errorifexists").parquet(f"{out_dir}/idle_stats")
     return spark.read.parquet(f"{out_dir}/idle_stats")
 
