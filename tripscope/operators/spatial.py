@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tripscope.functions import planar
 from tripscope.functions.geometry import TOLERANCE, bbox, edges, polygon_area, strictly_inside
 from tripscope.functions.planar import relate, segments_cross
+from tripscope.operators.spread import spread
 
 DEFAULT_CELL = 0.01
 # Largest cell index, in rows times edges, that is broadcast to every task.
@@ -69,10 +70,18 @@ def cell_index(features: DataFrame, label: Column, cell: float = DEFAULT_CELL,
             .agg(F.array_sort(F.collect_list(F.struct("priority", "label", "edges"))).alias("candidates")))
 
 
-def _fits_broadcast(index: DataFrame) -> bool:
-    measured = index.agg(F.sum(F.aggregate("candidates", F.lit(0),
-                                           lambda acc, c: acc + F.size(c["edges"]) + 1))).first()[0]
-    return (measured or 0) <= BROADCAST_EDGE_LIMIT
+def index_size_bound(features: DataFrame, cell: float = DEFAULT_CELL, tol: float = TOLERANCE) -> int:
+    """An upper bound on the cell index size, in candidate entries plus edges.
+
+    Each feature enters at most every cell of its box, carrying at most all
+    of its edges; the bound is computed from the shape layer alone, in one
+    small aggregation, before the index itself is built.
+    """
+    box = bbox(F.col("geometry"))
+    cells = ((F.floor((box["xmax"] + tol) / cell) - F.floor((box["xmin"] - tol) / cell) + 1)
+             * (F.floor((box["ymax"] + tol) / cell) - F.floor((box["ymin"] - tol) / cell) + 1))
+    bound = features.agg(F.sum(cells * (F.size(edges(F.col("geometry"))) + 1))).first()[0]
+    return int(bound or 0)
 
 
 def locate_points(points: DataFrame, x: str, y: str, features: DataFrame, label: Column,
@@ -84,11 +93,14 @@ def locate_points(points: DataFrame, x: str, y: str, features: DataFrame, label:
     Boundary points (within ``tol``) and points in holes are not contained.
     The row count is unchanged.
     """
+    fits = index_size_bound(features, cell, tol) <= BROADCAST_EDGE_LIMIT
     index = cell_index(features, label, cell, tol)
-    if _fits_broadcast(index):
+    if fits:
         index = F.broadcast(index)
     px, py = F.col(x), F.col(y)
-    keyed = points.withColumns({"_cx": F.floor(px / cell), "_cy": F.floor(py / cell)})
+    # The polygon tests cost far more than the scan: when the points come
+    # from fewer splits than task slots, spread them first.
+    keyed = spread(points).withColumns({"_cx": F.floor(px / cell), "_cy": F.floor(py / cell)})
     joined = keyed.join(index, (F.col("_cx") == F.col("cx")) & (F.col("_cy") == F.col("cy")), "left")
     hit = F.try_element_at(F.filter("candidates", lambda c: strictly_inside(c["edges"], px, py, tol)), F.lit(1))
     return (joined.withColumn(out, F.coalesce(hit["label"], F.lit(default)))
@@ -231,5 +243,5 @@ def crossing_counts(segments: DataFrame, layer: DataFrame, key: str,
                         counts.append(n)
             yield pd.DataFrame({key: keys, "n": pd.array(counts, dtype="int64")})
 
-    partial = segments.select(x1, y1, x2, y2).mapInPandas(count, f"{key} {key_type}, n long")
+    partial = spread(segments.select(x1, y1, x2, y2)).mapInPandas(count, f"{key} {key_type}, n long")
     return partial.groupBy(key).agg(F.sum("n").alias("crossings"))

@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy per-row work over the cluster's task slots.
+
+A scan yields one task per file split.  Large inputs have far more splits
+than task slots and need nothing; a small input (one file, one row group)
+would run expensive per-row expressions (strict parsing, point-in-polygon
+tests) on a single core.  ``spread`` adds a round-robin repartition only in
+that case, so it never costs a shuffle on large inputs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

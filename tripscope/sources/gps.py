@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripscope.functions.parsing import strict_double, strict_utc_timestamp, well_formed
 
@@ -64,11 +65,23 @@ def classify(raw: DataFrame) -> DataFrame:
     return raw.withColumns({**typed, "error": error})
 
 
+def _keep(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows where ``condition`` holds, projected to ``columns``, in one operator.
+
+    A plain filter on ``error`` would be pushed below the projection and
+    every field parsed twice (once to test, once to output); emitting the
+    kept row from a generator evaluates each parse once per row.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    none = F.array().cast(T.ArrayType(df.select(row.alias("r")).schema["r"].dataType))
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(none)))
+
+
 def parse_gps_trips(raw: DataFrame) -> DataFrame:
     """Typed trips from the well-formed rows."""
-    return classify(raw).where(F.col("error").isNull()).select(*TRIP_COLUMNS)
+    return _keep(classify(raw), F.col("error").isNull(), TRIP_COLUMNS)
 
 
 def quarantine_gps_rows(raw: DataFrame) -> DataFrame:
     """The unparseable rows, all 14 raw fields unchanged, with ``error``."""
-    return classify(raw).where(F.col("error").isNotNull()).select(*RAW_COLUMNS, "error")
+    return _keep(classify(raw), F.col("error").isNotNull(), RAW_COLUMNS + ["error"])
