@@ -76,3 +76,13 @@ def test_sample_is_bernoulli_and_repeatable(spark, medium):
     for r in first:
         seen[tuple(r)] = seen.get(tuple(r), 0) + 1
     assert all(source.get(k, 0) >= v for k, v in seen.items())
+
+
+def test_keyed_sample_matches_md5_rule(spark):
+    import hashlib
+    from tripscope.operators.enrich import sample_trips
+    df = spark.range(2000).select(F.col("id").cast("string").alias("k"))
+    got = {r.k for r in sample_trips(df, 0.1, key=["k"]).collect()}
+    expected = {str(i) for i in range(2000)
+                if int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.1}
+    assert got == expected and 100 < len(got) < 300

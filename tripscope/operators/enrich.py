@@ -60,6 +60,17 @@ def with_bands(trips: DataFrame, bands=None) -> DataFrame:
     return trips.withColumn("band", F.explode(F.array_compact(names)))
 
 
-def sample_trips(trips: DataFrame, fraction: float = 0.001, seed: int | None = None) -> DataFrame:
-    """Bernoulli sample without replacement: each row kept with probability ``fraction``."""
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_trips(trips: DataFrame, fraction: float = 0.001, seed: int | None = None,
+                 key: list[str] | None = None) -> DataFrame:
+    """Bernoulli sample without replacement: each row kept with probability ``fraction``.
+
+    With ``key`` the decision is a function of the key columns alone: a row
+    is kept when the first 32 bits of the MD5 of its key text, as a fraction
+    of 2^32, fall below ``fraction``.  The same rows come back whatever the
+    partitioning, and other engines can reproduce the sample.
+    """
+    if key is None:
+        return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    text = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
+    position = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / float(1 << 32)
+    return trips.where(position < fraction)

@@ -45,15 +45,19 @@ def stage_parquet(df: DataFrame, path: str, partition_by=("pick_date",)) -> Data
 
     Only the partitions present in ``df`` are replaced, so a re-run (whole,
     or after a stop part way through) never doubles a row and leaves other
-    partitions untouched.  Rows are clustered by the partition columns first
-    so each task writes few files.
+    partitions untouched.  Rows are range-partitioned by the partition
+    columns and then a hash of the whole row: each task writes few
+    partitions, and a partition value holding a large share of the rows is
+    split over many tasks instead of landing on one.  The hash is
+    deterministic, so a retried task writes exactly the same rows.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(*partition_by).write.mode("overwrite")
-         .partitionBy(*partition_by).parquet(path))
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        (df.repartitionByRange(*[F.col(c) for c in partition_by], row_hash)
+         .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path)

@@ -137,6 +137,7 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the quoted CSV zone dimension; 'NA' and 'N/A' are not null markers."""
+    # Only empty fields are null; 'NA', 'NV' and 'N/A' stay text.
     df = (spark.read.schema(layout_schema(ZONE_LAYOUT)).option("header", True)
-          .option("enforceSchema", False).option("nullValue", None).csv(path))
+          .option("enforceSchema", False).csv(path))
     return zones_from(df)
