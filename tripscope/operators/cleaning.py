@@ -6,7 +6,7 @@ The duration rule truncates toward zero, as the whole-hour function does, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.time import whole_hours
@@ -30,13 +30,18 @@ def filter_valid_duration(trips: DataFrame, lo: int = 0, hi: int = 3) -> DataFra
     return trips.where(whole_hours(F.col("pickup_ts"), F.col("dropoff_ts")).between(lo, hi))
 
 
-def filter_nonzero_coords(trips: DataFrame) -> DataFrame:
-    """Drop trips with any coordinate equal to 0."""
+def nonzero_coords() -> Column:
+    """True when all four coordinates differ from 0."""
     cond = None
     for c in COORDS:
         term = F.col(c) != 0
         cond = term if cond is None else cond & term
-    return trips.where(cond)
+    return cond
+
+
+def filter_nonzero_coords(trips: DataFrame) -> DataFrame:
+    """Drop trips with any coordinate equal to 0."""
+    return trips.where(nonzero_coords())
 
 
 def filter_bbox(trips: DataFrame, xmin=-75.0, xmax=-65.0, ymin=35.0, ymax=45.0,

@@ -5,8 +5,9 @@ into square cells; per cell we keep, for every polygon whose box covers it,
 only the edges that reach the cell's horizontal band (all a rightward ray
 from a point in that band can cross, and all a boundary test needs).  The
 cell index is built from the polygon layer alone, so its size is bounded by
-the layer, never by the trips; it is broadcast only after its measured size
-is below a limit, and joined with a shuffle otherwise.  Points join on their
+the layer, never by the trips; it is broadcast only when a size bound
+computed from the layer is below a limit, and joined with a shuffle
+otherwise.  Points join on their
 cell with a left join, so the point rows never move between tasks and every
 point is kept; the first candidate, in priority order, whose interior holds
 the point gives the label.

@@ -105,7 +105,7 @@ def dropoff_borough_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def borough_dropoff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per dropoff borough after the duration filter and after the zero-coordinate filter."""
     valid = CL.filter_valid_duration(parsed(spark, tables_dir))
-    nonzero = (F.col("pickup_x") != 0) & (F.col("pickup_y") != 0) & (F.col("dropoff_x") != 0) & (F.col("dropoff_y") != 0)
+    nonzero = CL.nonzero_coords()
     located = SP.locate_points(valid.withColumn("_nonzero", nonzero), "dropoff_x", "dropoff_y",
                                ranked_boroughs(spark, tables_dir), F.col("borough"))
     # One pass serves both stages: every valid row counts in the first stage,
@@ -154,7 +154,7 @@ def driver_idle_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     CL.duration_histogram(good).write.mode("errorifexists").parquet(f"{out_dir}/duration_histogram")
     boroughs = ranked_boroughs(spark, tables_dir)
     valid = CL.filter_valid_duration(good)
-    nonzero = (F.col("pickup_x") != 0) & (F.col("pickup_y") != 0) & (F.col("dropoff_x") != 0) & (F.col("dropoff_y") != 0)
+    nonzero = CL.nonzero_coords()
     located = SP.locate_points(valid.withColumn("_nonzero", nonzero), "dropoff_x", "dropoff_y",
                                boroughs, F.col("borough"), out="borough")
     located.write.mode("errorifexists").parquet(f"{out_dir}/located")

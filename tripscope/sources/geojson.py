@@ -65,6 +65,7 @@ def features_from(df: DataFrame, doc: str = "feature", ordinal: str = "feature_n
                " (k, x) -> to_json(x))").alias("properties"),
         F.variant_get("_v", "$.geometry", "variant").alias("_g"),
     )
+
     def required(column: str, member: str, dtype: str) -> Column:
         return F.coalesce(F.col(column), F.raise_error(F.concat(
             F.lit(f"feature without {member}: "), F.col("feature_no").cast("string"))).cast(dtype))

@@ -37,29 +37,40 @@ STATE = ("license string, pickup_s array<long>, dropoff_s array<long>, dropoff_x
 
 def _day_update(key, batches, state):
     driver, bucket = key
-    frames = [pdf[TRIP_FIELDS] for pdf in batches]
+    cols = {f: [] for f in TRIP_FIELDS}
+    for pdf in batches:
+        for f in TRIP_FIELDS:
+            cols[f].append(pdf[f].to_numpy())
+    license_ = None
     if state.exists:
         license_, pickups, dropoffs, xs, ys, boroughs = state.get
-        frames.append(pd.DataFrame({"license": license_, "pickup_s": list(pickups), "dropoff_s": list(dropoffs),
-                                    "dropoff_x": list(xs), "dropoff_y": list(ys), "borough": list(boroughs)}))
-    day = pd.concat(frames, ignore_index=True).sort_values(
-        ["pickup_s", "dropoff_s", "dropoff_x", "dropoff_y"], kind="mergesort", ignore_index=True)
-    license_ = day["license"].iloc[0]
-    license_ = None if pd.isna(license_) else str(license_)
-    state.update((license_, day["pickup_s"].astype(np.int64).tolist(), day["dropoff_s"].astype(np.int64).tolist(),
-                  day["dropoff_x"].astype(float).tolist(), day["dropoff_y"].astype(float).tolist(),
-                  day["borough"].astype(str).tolist()))
-    n = len(day)
-    gaps = pd.DataFrame({
-        "_driver": driver, "_bucket": bucket, "kind": "gap", "license": license_,
-        "borough": day["borough"].iloc[:-1].to_numpy(),
-        "seconds": (day["pickup_s"].to_numpy()[1:] - day["dropoff_s"].to_numpy()[:-1]).astype(np.int64),
-        "first_pickup": None, "last_dropoff": None, "last_borough": None}) if n > 1 else None
-    summary = pd.DataFrame({
-        "_driver": [driver], "_bucket": [bucket], "kind": ["day"], "license": [license_], "borough": [None],
-        "seconds": [None], "first_pickup": [int(day["pickup_s"].iloc[0])],
-        "last_dropoff": [int(day["dropoff_s"].iloc[-1])], "last_borough": [day["borough"].iloc[-1]]})
-    yield summary if gaps is None else pd.concat([gaps, summary], ignore_index=True)
+        for f, values in zip(TRIP_FIELDS[1:], (pickups, dropoffs, xs, ys, boroughs)):
+            cols[f].append(np.asarray(values))
+    pickup = np.concatenate(cols["pickup_s"]).astype(np.int64)
+    dropoff = np.concatenate(cols["dropoff_s"]).astype(np.int64)
+    x = np.concatenate(cols["dropoff_x"]).astype(float)
+    y = np.concatenate(cols["dropoff_y"]).astype(float)
+    borough = np.concatenate([np.asarray(b, dtype=object) for b in cols["borough"]])
+    if cols["license"]:
+        first = cols["license"][0][0]
+        license_ = None if pd.isna(first) else str(first)
+    # Day order: pickup, then dropoff, then the dropoff point; the last key is primary.
+    order = np.lexsort((y, x, dropoff, pickup))
+    pickup, dropoff, x, y, borough = pickup[order], dropoff[order], x[order], y[order], borough[order]
+    state.update((license_, pickup.tolist(), dropoff.tolist(), x.tolist(), y.tolist(), borough.tolist()))
+    n = len(pickup)
+    gaps = max(n - 1, 0)
+    yield pd.DataFrame({
+        "_driver": [driver] * (gaps + 1),
+        "_bucket": [bucket] * (gaps + 1),
+        "kind": ["gap"] * gaps + ["day"],
+        "license": [license_] * (gaps + 1),
+        "borough": list(borough[:-1]) + [None],
+        "seconds": pd.array(list(pickup[1:] - dropoff[:-1]) + [None], dtype="Int64"),
+        "first_pickup": pd.array([None] * gaps + [int(pickup[0])], dtype="Int64"),
+        "last_dropoff": pd.array([None] * gaps + [int(dropoff[-1])], dtype="Int64"),
+        "last_borough": [None] * gaps + [borough[-1]],
+    })
 
 
 def streaming_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
