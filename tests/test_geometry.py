@@ -183,3 +183,24 @@ def test_missing_required_property_fails(spark):
     feats = feature_rows(spark, [rect(0, 0, 1, 1)], [{"borough": "B"}])
     with pytest.raises(Exception):
         feats.select(GJ.property_value(F.col("properties"), "boroughCode", "int", required=True)).collect()
+
+
+def test_crossing_pairs_agree_with_counts(spark):
+    layer = SP.shapes(feature_rows(spark, [rect(0, 0, 4, 4), rect(10, 0, 12, 2)]), "feature_no")
+    # Made-up segments: through the first square, inside it, along its edge, through both, far away.
+    segs = spark.createDataFrame([(1, -1.0, 2.0, 5.0, 2.0), (2, 1.0, 1.0, 3.0, 3.0), (3, 0.0, 0.0, 4.0, 0.0),
+                                  (4, -1.0, 1.0, 13.0, 1.0), (5, 20.0, 20.0, 21.0, 21.0)],
+                                 "trip int, pickup_x double, pickup_y double, dropoff_x double, dropoff_y double")
+    pairs = sorted((r.trip, r.feature_no) for r in SP.crossing_pairs(segs, ["trip"], layer, "feature_no").collect())
+    assert pairs == [(1, 0), (4, 0), (4, 1)]
+    counts = {r.feature_no: r.crossings for r in SP.crossing_counts(segs, layer, "feature_no").collect()}
+    assert counts == {0: 2, 1: 1}
+
+
+def test_select_properties_and_line_delimited_features(spark, tmp_path):
+    feats = feature_rows(spark, [rect(0, 0, 1, 1)] * 2, [{"code": 1, "name": "a"}, {"code": 2}], ids=[1, None])
+    typed = GJ.select_properties(feats, {"code": "int", "name": "string"}, required=("code",))
+    assert sorted((r.code, r.name) for r in typed.collect()) == [(1, "a"), (2, None)]
+    GJ.write_features(feats, str(tmp_path / "lines"))
+    docs = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "lines")).collect()]
+    assert sorted(d.get("id", 0) for d in docs) == [0, 1]

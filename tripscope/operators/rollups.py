@@ -78,3 +78,13 @@ def by_band_zone(trips: DataFrame, side: str = "pickup", bands=None) -> DataFram
 def record_count(df: DataFrame) -> DataFrame:
     """One row holding the number of input rows."""
     return df.agg(F.count(F.lit(1)).alias("record_count"))
+
+
+def ordered_report(df: DataFrame, keys: list[str], limit: int | None = None) -> DataFrame:
+    """A report sorted ascending by ``keys``; with ``limit``, only its first rows.
+
+    With a limit Spark plans a top-k (each task keeps its first rows), so no
+    full sort of the report is needed.
+    """
+    ordered = df.orderBy(*keys)
+    return ordered.limit(limit) if limit is not None else ordered

@@ -208,41 +208,71 @@ def touch_pairs(rel: Column) -> Column:
 BROADCAST_SHAPE_EDGE_LIMIT = 1_000_000
 
 
-def crossing_counts(segments: DataFrame, layer: DataFrame, key: str,
-                    x1="pickup_x", y1="pickup_y", x2="dropoff_x", y2="dropoff_y",
-                    tol: float = TOLERANCE) -> DataFrame:
-    """Per layer shape ``key``: how many segments cross its boundary.
-
-    The layer (``key``, flat ``edges``, ``box``) is a shape layer: its total
-    edge count is measured and must stay under a limit before it is shipped
-    to the tasks.  The segments never move: each task tests its Arrow batches
-    against every shape whose box meets a segment's box, and emits one
-    partial count per shape, which a small aggregation sums.
-    """
-    measured = layer.agg(F.sum(F.size("edges")).alias("n"), F.count(F.lit(1)).alias("k")).first()
+def _ship_layer(layer: DataFrame, key: str):
+    """The layer's (key, edges, box) as local arrays, after checking its size."""
+    measured = layer.agg(F.sum(F.size("edges")).alias("n")).first()
     if (measured["n"] or 0) // 4 > BROADCAST_SHAPE_EDGE_LIMIT:
         raise ValueError("shape layer too large to ship to every task; split it by region first")
     rows = layer.select(key, "edges", "box").collect()
-    shapes_ = [(r[key], np.asarray(r["edges"], float).reshape(-1, 4),
-                (r["box"]["xmin"], r["box"]["ymin"], r["box"]["xmax"], r["box"]["ymax"])) for r in rows]
-    key_type = layer.schema[key].dataType.simpleString()
+    return [(r[key], np.asarray(r["edges"], float).reshape(-1, 4),
+             (r["box"]["xmin"], r["box"]["ymin"], r["box"]["xmax"], r["box"]["ymax"])) for r in rows]
 
-    ship_by_value()
 
-    def count(batches):
+def _crossing_batches(shapes_, ids, coords, tol, pairs):
+    x1, y1, x2, y2 = coords
+
+    def run(batches):
         for pdf in batches:
             segs = pdf[[x1, y1, x2, y2]].to_numpy(dtype=float)
             lo_x, hi_x = np.minimum(segs[:, 0], segs[:, 2]), np.maximum(segs[:, 0], segs[:, 2])
             lo_y, hi_y = np.minimum(segs[:, 1], segs[:, 3]), np.maximum(segs[:, 1], segs[:, 3])
-            keys, counts = [], []
+            out = []
             for k, e, (bx0, by0, bx1, by1) in shapes_:
-                near = (lo_x <= bx1 + tol) & (hi_x >= bx0 - tol) & (lo_y <= by1 + tol) & (hi_y >= by0 - tol)
-                if near.any():
-                    n = int(segments_cross(segs[near], e, tol).sum())
-                    if n:
-                        keys.append(k)
-                        counts.append(n)
-            yield pd.DataFrame({key: keys, "n": pd.array(counts, dtype="int64")})
-
-    partial = spread(segments.select(x1, y1, x2, y2)).mapInPandas(count, f"{key} {key_type}, n long")
-    return partial.groupBy(key).agg(F.sum("n").alias("crossings"))
+                near = np.nonzero((lo_x <= bx1 + tol) & (hi_x >= bx0 - tol)
+                                  & (lo_y <= by1 + tol) & (hi_y >= by0 - tol))[0]
+                if len(near) == 0:
+                    continue
+                hit = near[segments_cross(segs[near], e, tol)]
+                if pairs:
+                    part = pdf.iloc[hit][ids].copy()
+                    part["_key"] = k
+                    out.append(part)
+                elif len(hit):
+                    out.append(pd.DataFrame({"_key": [k], "n": pd.array([len(hit)], dtype="int64")}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+    return run
+
+
+def crossing_counts(segments: DataFrame, layer: DataFrame, key: str,
+                    x1="pickup_x", y1="pickup_y", x2="dropoff_x", y2="dropoff_y",
+                    tol: float = TOLERANCE) -> DataFrame:
+    """Per layer shape ``key``: how many segments cross its boundary.
+
+    A segment crosses a shape when its interior meets both the shape's
+    interior and its exterior.  The layer (``key``, flat ``edges``, ``box``)
+    is a shape layer: its total edge count must stay under a limit before it
+    is shipped to the tasks.  The segments never move: each task tests its
+    Arrow batches against every shape whose box meets a segment's box and
+    emits one partial count per shape, which a small aggregation sums.
+    """
+    shapes_ = _ship_layer(layer, key)
+    ship_by_value()
+    key_type = layer.schema[key].dataType.simpleString()
+    run = _crossing_batches(shapes_, [], (x1, y1, x2, y2), tol, pairs=False)
+    partial = spread(segments.select(x1, y1, x2, y2)).mapInPandas(run, f"_key {key_type}, n long")
+    return partial.groupBy(F.col("_key").alias(key)).agg(F.sum("n").alias("crossings"))
+
+
+def crossing_pairs(segments: DataFrame, ids: list[str], layer: DataFrame, key: str,
+                   x1="pickup_x", y1="pickup_y", x2="dropoff_x", y2="dropoff_y",
+                   tol: float = TOLERANCE) -> DataFrame:
+    """One row per (segment, shape) where the segment crosses the shape: the
+    segment's ``ids`` columns and the shape's ``key``."""
+    shapes_ = _ship_layer(layer, key)
+    ship_by_value()
+    key_type = layer.schema[key].dataType.simpleString()
+    id_schema = ", ".join(f"`{c}` {segments.schema[c].dataType.simpleString()}" for c in ids)
+    run = _crossing_batches(shapes_, ids, (x1, y1, x2, y2), tol, pairs=True)
+    out = spread(segments.select(*ids, x1, y1, x2, y2)).mapInPandas(run, f"{id_schema}, _key {key_type}")
+    return out.withColumnRenamed("_key", key)

@@ -73,7 +73,7 @@ def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_daily_first_rows(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
     """The daily pickup report in date order, first ``limit`` rows (a console view)."""
-    return daily_pickups(spark, tables_dir).orderBy("pick_date").limit(limit)
+    return R.ordered_report(daily_pickups(spark, tables_dir), ["pick_date"], limit)
 
 
 def week_daily_slice(spark: SparkSession, tables_dir: str, start="2020-02-03", end="2020-02-09") -> DataFrame:

@@ -186,3 +186,29 @@ def property_value(properties: Column, name: str, dtype: str = "string", require
         missing = F.raise_error(F.lit(f"feature without required property {name}")).cast(dtype)
         return F.when(F.map_contains_key(properties, F.lit(name)), value).otherwise(missing)
     return value
+
+
+def select_properties(features: DataFrame, types: dict[str, str], required=()) -> DataFrame:
+    """Lift properties into typed columns named like the properties.
+
+    A property listed in ``required`` that a feature lacks fails the query;
+    any other missing or JSON-null property gives null.
+    """
+    props = F.col("properties")
+    return features.withColumns({name: property_value(props, name, dtype, required=name in required)
+                                 for name, dtype in types.items()})
+
+
+def write_features(features: DataFrame, path: str, group_by: str | None = None,
+                   mode: str = "errorifexists") -> None:
+    """Write feature rows as GeoJSON.
+
+    Without ``group_by``: one Feature document per line (line-delimited
+    GeoJSON), written in parallel.  With it: one FeatureCollection per group
+    value, features in ``feature_no`` order.
+    """
+    docs = features.select("*", feature_json(F.col("id"), F.col("properties"), F.col("geometry")).alias("_doc"))
+    if group_by is None:
+        docs.select("_doc").write.mode(mode).text(path)
+        return
+    write_documents(feature_collections(docs, group_by, "_doc"), path, group_by, mode=mode)
