@@ -204,3 +204,13 @@ def test_select_properties_and_line_delimited_features(spark, tmp_path):
     GJ.write_features(feats, str(tmp_path / "lines"))
     docs = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "lines")).collect()]
     assert sorted(d.get("id", 0) for d in docs) == [0, 1]
+
+
+def test_crossing_join_path_equals_broadcast_path(spark, small, monkeypatch):
+    cleaned = GR.cleaned(spark, small).withColumn("trip", F.monotonically_increasing_id())
+    layer = SPR._boroughs(spark, small)
+    broadcast = sorted((r.trip, r.feature_no) for r in SP.crossing_pairs(cleaned, ["trip"], layer, "feature_no").collect())
+    monkeypatch.setattr(SP, "BROADCAST_SHAPE_EDGE_LIMIT", 0)
+    joined = sorted((r.trip, r.feature_no) for r in SP.crossing_pairs(cleaned, ["trip"], layer, "feature_no").collect())
+    counts = {r.feature_no: r.crossings for r in SP.crossing_counts(cleaned, layer, "feature_no").collect()}
+    assert broadcast == joined and len(joined) == sum(counts.values())

@@ -208,20 +208,24 @@ def touch_pairs(rel: Column) -> Column:
 BROADCAST_SHAPE_EDGE_LIMIT = 1_000_000
 
 
-def _ship_layer(layer: DataFrame, key: str):
-    """The layer's (key, edges, box) as local arrays, after checking its size."""
-    measured = layer.agg(F.sum(F.size("edges")).alias("n")).first()
-    if (measured["n"] or 0) // 4 > BROADCAST_SHAPE_EDGE_LIMIT:
-        raise ValueError("shape layer too large to ship to every task; split it by region first")
+def _layer_edges(layer: DataFrame) -> int:
+    return int(layer.agg(F.sum(F.size("edges"))).first()[0] or 0) // 4
+
+
+def _broadcast_layer(layer: DataFrame, key: str):
+    """The layer's (key, edges, box) as a broadcast variable: sent once per
+    executor, not with every task.  Only called under the edge limit."""
     rows = layer.select(key, "edges", "box").collect()
-    return [(r[key], np.asarray(r["edges"], float).reshape(-1, 4),
-             (r["box"]["xmin"], r["box"]["ymin"], r["box"]["xmax"], r["box"]["ymax"])) for r in rows]
+    shapes_ = [(r[key], np.asarray(r["edges"], float).reshape(-1, 4),
+                (r["box"]["xmin"], r["box"]["ymin"], r["box"]["xmax"], r["box"]["ymax"])) for r in rows]
+    return layer.sparkSession.sparkContext.broadcast(shapes_)
 
 
-def _crossing_batches(shapes_, ids, coords, tol, pairs):
+def _crossing_batches(layer_bc, ids, coords, tol, pairs):
     x1, y1, x2, y2 = coords
 
     def run(batches):
+        shapes_ = layer_bc.value
         for pdf in batches:
             segs = pdf[[x1, y1, x2, y2]].to_numpy(dtype=float)
             lo_x, hi_x = np.minimum(segs[:, 0], segs[:, 2]), np.maximum(segs[:, 0], segs[:, 2])
@@ -244,35 +248,96 @@ def _crossing_batches(shapes_, ids, coords, tol, pairs):
     return run
 
 
+def _segment_cross_flags(x1, y1, x2, y2, e):
+    flags = [bool(segments_cross(np.array([[a, b, c, d]], float), planar.as_edges(edges))[0])
+             for a, b, c, d, edges in zip(x1, y1, x2, y2, e)]
+    return pd.Series(flags, dtype=bool)
+
+
+_segment_cross_flags.__annotations__ = {"x1": pd.Series, "y1": pd.Series, "x2": pd.Series, "y2": pd.Series,
+                                        "e": pd.Series, "return": pd.Series}
+
+
+def _crossing_candidates(segments: DataFrame, layer: DataFrame, key: str, coords, cell: float,
+                         tol: float) -> DataFrame:
+    """(segment, shape) pairs whose boxes meet, from a grid-cell equi-join.
+
+    Segment boxes are clipped to the layer's extent first, so a segment
+    reaching far outside the mapped area enters only the cells it can share
+    with a shape.  Each pair is kept in the one cell holding the lower-left
+    corner of the two boxes' overlap.
+    """
+    x1, y1, x2, y2 = coords
+    ext = layer.agg(F.min("box.xmin").alias("x0"), F.min("box.ymin").alias("y0"),
+                    F.max("box.xmax").alias("x1"), F.max("box.ymax").alias("y1")).first()
+    seg_box = F.struct(F.least(x1, x2).alias("xmin"), F.least(y1, y2).alias("ymin"),
+                       F.greatest(x1, x2).alias("xmax"), F.greatest(y1, y2).alias("ymax"))
+    segs = segments.withColumn("a_box", seg_box).where(
+        (F.col("a_box.xmax") >= ext["x0"] - tol) & (F.col("a_box.xmin") <= ext["x1"] + tol)
+        & (F.col("a_box.ymax") >= ext["y0"] - tol) & (F.col("a_box.ymin") <= ext["y1"] + tol))
+    clipped = F.struct(F.greatest(F.col("a_box.xmin"), F.lit(ext["x0"] - tol)).alias("xmin"),
+                       F.greatest(F.col("a_box.ymin"), F.lit(ext["y0"] - tol)).alias("ymin"),
+                       F.least(F.col("a_box.xmax"), F.lit(ext["x1"] + tol)).alias("xmax"),
+                       F.least(F.col("a_box.ymax"), F.lit(ext["y1"] + tol)).alias("ymax"))
+    segs = _cells(segs.withColumn("a_box", clipped), "a_", cell, tol)
+    shapes_ = layer.select(F.col(key).alias("b_key"), F.col("edges").alias("b_edges"), F.col("box").alias("b_box"))
+    pairs = segs.join(_cells(shapes_, "b_", cell, 0.0), ["cx", "cy"])
+    ab, bb = F.col("a_box"), F.col("b_box")
+    overlap = ((ab["xmin"] <= bb["xmax"] + tol) & (bb["xmin"] - tol <= ab["xmax"])
+               & (ab["ymin"] <= bb["ymax"] + tol) & (bb["ymin"] - tol <= ab["ymax"]))
+    corner_x = F.floor(F.greatest(ab["xmin"], bb["xmin"] - tol) / cell)
+    corner_y = F.floor(F.greatest(ab["ymin"], bb["ymin"] - tol) / cell)
+    return pairs.where(overlap & (F.col("cx") == corner_x) & (F.col("cy") == corner_y)).drop("cx", "cy", "a_box")
+
+
+def _crossing_pairs_by_join(segments: DataFrame, ids: list[str], layer: DataFrame, key: str,
+                            coords, cell: float, tol: float) -> DataFrame:
+    ship_by_value()
+    flag = F.pandas_udf(_segment_cross_flags, "boolean")
+    cands = _crossing_candidates(segments.select(*ids, *coords), layer, key, coords, cell, tol)
+    return (cands.where(flag(*[F.col(c) for c in coords], F.col("b_edges")))
+            .select(*ids, F.col("b_key").alias(key)))
+
+
 def crossing_counts(segments: DataFrame, layer: DataFrame, key: str,
                     x1="pickup_x", y1="pickup_y", x2="dropoff_x", y2="dropoff_y",
-                    tol: float = TOLERANCE) -> DataFrame:
+                    tol: float = TOLERANCE, cell: float = 0.05) -> DataFrame:
     """Per layer shape ``key``: how many segments cross its boundary.
 
     A segment crosses a shape when its interior meets both the shape's
     interior and its exterior.  The layer (``key``, flat ``edges``, ``box``)
-    is a shape layer: its total edge count must stay under a limit before it
-    is shipped to the tasks.  The segments never move: each task tests its
-    Arrow batches against every shape whose box meets a segment's box and
-    emits one partial count per shape, which a small aggregation sums.
+    is measured first.  Under the edge limit it is broadcast once per
+    executor and the segments never move: each task tests its Arrow batches
+    against every shape whose box meets a segment's box and emits one
+    partial count per shape, which a small aggregation sums.  Above the limit
+    candidate (segment, shape) pairs come from a grid-cell join and each is
+    tested on its own.
     """
-    shapes_ = _ship_layer(layer, key)
+    coords = (x1, y1, x2, y2)
+    if _layer_edges(layer) > BROADCAST_SHAPE_EDGE_LIMIT:
+        pairs = _crossing_pairs_by_join(segments, [], layer, key, coords, cell, tol)
+        return pairs.groupBy(key).agg(F.count(F.lit(1)).alias("crossings"))
+    layer_bc = _broadcast_layer(layer, key)
     ship_by_value()
     key_type = layer.schema[key].dataType.simpleString()
-    run = _crossing_batches(shapes_, [], (x1, y1, x2, y2), tol, pairs=False)
-    partial = spread(segments.select(x1, y1, x2, y2)).mapInPandas(run, f"_key {key_type}, n long")
+    run = _crossing_batches(layer_bc, [], coords, tol, pairs=False)
+    partial = spread(segments.select(*coords)).mapInPandas(run, f"_key {key_type}, n long")
     return partial.groupBy(F.col("_key").alias(key)).agg(F.sum("n").alias("crossings"))
 
 
 def crossing_pairs(segments: DataFrame, ids: list[str], layer: DataFrame, key: str,
                    x1="pickup_x", y1="pickup_y", x2="dropoff_x", y2="dropoff_y",
-                   tol: float = TOLERANCE) -> DataFrame:
+                   tol: float = TOLERANCE, cell: float = 0.05) -> DataFrame:
     """One row per (segment, shape) where the segment crosses the shape: the
-    segment's ``ids`` columns and the shape's ``key``."""
-    shapes_ = _ship_layer(layer, key)
+    segment's ``ids`` columns and the shape's ``key``.  Same strategy as
+    ``crossing_counts``."""
+    coords = (x1, y1, x2, y2)
+    if _layer_edges(layer) > BROADCAST_SHAPE_EDGE_LIMIT:
+        return _crossing_pairs_by_join(segments, ids, layer, key, coords, cell, tol)
+    layer_bc = _broadcast_layer(layer, key)
     ship_by_value()
     key_type = layer.schema[key].dataType.simpleString()
     id_schema = ", ".join(f"`{c}` {segments.schema[c].dataType.simpleString()}" for c in ids)
-    run = _crossing_batches(shapes_, ids, (x1, y1, x2, y2), tol, pairs=True)
-    out = spread(segments.select(*ids, x1, y1, x2, y2)).mapInPandas(run, f"{id_schema}, _key {key_type}")
+    run = _crossing_batches(layer_bc, ids, coords, tol, pairs=True)
+    out = spread(segments.select(*ids, *coords)).mapInPandas(run, f"{id_schema}, _key {key_type}")
     return out.withColumnRenamed("_key", key)
