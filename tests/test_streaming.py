@@ -61,3 +61,15 @@ def test_idle_gaps_stream_equals_batch(spark, small, tmp_path, parts):
     copy_table(spark, small, tables, "borough_features")
     streamed = SIG.streaming_driver_idle_gaps(spark, tables, out_dir=str(tmp_path / "out"))
     assert rows_of(streamed.collect()) == rows_of(GR.driver_idle_gaps(spark, tables).collect())
+
+
+def test_idle_gaps_stream_resumes_with_late_files(spark, small, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    copy_table(spark, small, tables, "borough_features")
+    split_tables(spark, small, tables, "gps_trips", 4, first=2)
+    SIG.streaming_driver_idle_gaps(spark, tables, out_dir=out).collect()
+    df = spark.read.parquet(f"{small}/gps_trips.parquet")
+    for chunk in df.randomSplit([1.0] * 4, seed=11)[2:]:
+        chunk.coalesce(1).write.mode("append").parquet(f"{tables}/gps_trips.parquet")
+    resumed = SIG.streaming_driver_idle_gaps(spark, tables, out_dir=out)
+    assert rows_of(resumed.collect()) == rows_of(GR.driver_idle_gaps(spark, tables).collect())

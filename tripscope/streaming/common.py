@@ -1,10 +1,15 @@
-"""Stream sources and an idempotent, versioned result table for foreachBatch sinks.
-
-A result table is a folder of versions ``v=<batch id>``.  Each micro-batch
-writes a new version holding the previous version's rows whose keys did not
-change plus the batch's changed rows.  Re-running a batch after a stop
-rewrites the same version from the same inputs, so nothing is lost or
-counted twice, and readers always use the highest complete version.
+"""Stream sources and idempotent result tables for foreachBatch sinks.
+
+Two layouts, both safe to replay after a stop:
+
+* a versioned table (``merge_batch`` / ``read_result``) for results bounded
+  by their key space (hours, zones): each micro-batch writes version
+  ``v=<batch id>`` = the previous version's unchanged rows plus the changed
+  rows, and readers use the highest complete version;
+* a batch log (``append_batch`` / ``read_latest``) for results that grow
+  with the stream: each micro-batch writes only the rows of the keys it
+  touched into ``batch=<batch id>``, and readers keep, per key, the rows of
+  the latest batch that touched it.  A write costs the batch, not the table.
 """
 
 from __future__ import annotations
@@ -72,3 +77,20 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def append_batch(rows: DataFrame, store: str, batch_id: int) -> None:
+    """Write the rows of the keys touched by one micro-batch to its own folder."""
+    rows.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+
+
+def read_latest(spark: SparkSession, store: str, keys: list[str], empty: DataFrame) -> DataFrame:
+    """Per key, the rows written by the latest batch that touched it."""
+    from pyspark.sql import functions as F
+
+    jvm, p, fs = _fs(spark, store)
+    if not fs.exists(p):
+        return empty
+    log = spark.read.parquet(store)
+    latest = log.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return log.join(latest, keys + ["batch"], "left_semi").drop("batch")

@@ -3,7 +3,8 @@
 State is kept per (driver, UTC pickup day): that day's cleaned trips.  When
 a batch brings trips for a day, the day's trips are re-sorted (so a late
 trip slots into its place) and the day's gaps and its first pickup and last
-dropoff are emitted; the sink replaces that day's rows.  Gaps that cross a
+dropoff are emitted; the sink logs them under the batch, and readers keep
+each day's rows from the latest batch that touched it.  Gaps that cross a
 day edge come from the per-day summaries: the last dropoff of one busy day
 pairs with the first pickup of the driver's next busy day.  One state entry
 thus holds at most one driver-day, however busy a licence is.
@@ -24,7 +25,7 @@ from tripscope.operators import cleaning as CL
 from tripscope.operators import spatial as SP
 from tripscope.session import run_dir
 from tripscope.sources import gps as G
-from tripscope.streaming.common import merge_batch, read_result, run_to_end, stream_table
+from tripscope.streaming.common import append_batch, read_latest, run_to_end, stream_table
 
 DAY = 86400
 TRIP_FIELDS = ["license", "pickup_s", "dropoff_s", "dropoff_x", "dropoff_y", "borough"]
@@ -92,11 +93,11 @@ def streaming_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: st
         _day_update, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
     store = f"{out_dir}/result"
     query = (days.writeStream.outputMode("update")
-             .foreachBatch(lambda batch, batch_id: merge_batch(batch, store, ["_driver", "_bucket"], batch_id))
+             .foreachBatch(lambda batch, batch_id: append_batch(batch, store, batch_id))
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    result = read_result(spark, store, spark.createDataFrame([], OUTPUT))
+    result = read_latest(spark, store, ["_driver", "_bucket"], spark.createDataFrame([], OUTPUT))
     within = result.where(F.col("kind") == "gap").select("license", "borough", "seconds")
     per_day = result.where(F.col("kind") == "day")
     following = Window.partitionBy("_driver").orderBy("_bucket")
