@@ -218,10 +218,12 @@ def test_csv_round_trip_keeps_nulls(spark, tmp_path):
         SK.write_report_csv(df, str(tmp_path / "r"))
 
 
-def test_staging_rerun_does_not_double_rows(spark, tmp_path):
-    df = spark.createDataFrame([(1, "2020-01-01"), (2, "2020-01-02")], "v int, d string") \
+@pytest.mark.parametrize("cluster", [False, True])
+def test_staging_rerun_does_not_double_rows(spark, tmp_path, cluster):
+    df = spark.createDataFrame([(1, "2020-01-01"), (2, "2020-01-02"), (3, "2020-01-03")], "v int, d string") \
         .withColumn("pick_date", F.col("d").cast("date")).drop("d")
     out = str(tmp_path / "stage")
-    SK.stage_parquet(df.where("v = 1"), out)
-    SK.stage_parquet(df, out)
-    assert SK.stage_parquet(df, out).count() == 2
+    SK.stage_parquet(df.where("v < 3"), out, cluster=cluster)
+    SK.stage_parquet(df.where("v < 3"), out, cluster=cluster)
+    again = SK.stage_parquet(df.where("v > 1"), out, cluster=cluster)
+    assert sorted(r.v for r in again.collect()) == [1, 2, 3]
