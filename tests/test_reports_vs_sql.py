@@ -34,6 +34,7 @@ CASES = [
     (ZR.zone_pickups, ZR.ZONE_PICKUPS_SQL),
     (ZR.zone_dropoffs, ZR.ZONE_DROPOFFS_SQL),
     (ZR.zone_net_flow, ZR.ZONE_NET_FLOW_SQL),
+    (ZR.zone_pair_flows, ZR.ZONE_PAIR_FLOWS_SQL),
     (ZR.band_zone_pickups, ZR.BAND_ZONE_PICKUPS_SQL),
     (ZR.band_zone_dropoffs, ZR.BAND_ZONE_DROPOFFS_SQL),
     (ZR.band_net_flow, ZR.BAND_NET_FLOW_SQL),

@@ -75,6 +75,18 @@ def by_band_zone(trips: DataFrame, side: str = "pickup", bands=None) -> DataFram
     return M.finish(grouped, ["band", "zone_id"])
 
 
+def by_zone_pair(trips: DataFrame) -> DataFrame:
+    """Six metrics per (pickup zone, dropoff zone): the origin-destination matrix.
+
+    Groups are bounded by the number of zone pairs, so partial aggregation
+    leaves at most one row per pair and task for the shuffle.
+    """
+    grouped = (_with_duration(trips)
+               .groupBy(F.col("pickup_zone"), F.col("dropoff_zone"))
+               .agg(*M.partial_aggs()))
+    return M.finish(grouped, ["pickup_zone", "dropoff_zone"])
+
+
 def record_count(df: DataFrame) -> DataFrame:
     """One row holding the number of input rows."""
     return df.agg(F.count(F.lit(1)).alias("record_count"))

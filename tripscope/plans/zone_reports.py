@@ -29,6 +29,11 @@ def zone_net_flow(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF)
     return FL.zone_net_flow(green_after(spark, tables_dir, cutoff))
 
 
+def zone_pair_flows(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
+    """Origin-destination matrix: six metrics per pickup zone and dropoff zone."""
+    return R.by_zone_pair(green_after(spark, tables_dir, cutoff))
+
+
 def band_zone_pickups(spark: SparkSession, tables_dir: str, bands=None) -> DataFrame:
     """Six metrics per pickup-hour band and pickup zone."""
     return R.by_band_zone(green_after(spark, tables_dir), "pickup", bands)
@@ -108,6 +113,10 @@ _SIX = """count(fare_amount) AS trip_count, CAST(sum(passenger_count) AS BIGINT)
 ZONE_PICKUPS_SQL = _KEPT + f"\nSELECT pulocationid AS zone_id, {_SIX} FROM t GROUP BY pulocationid"
 ZONE_DROPOFFS_SQL = _KEPT + f"\nSELECT dolocationid AS zone_id, {_SIX} FROM t GROUP BY dolocationid"
 
+ZONE_PAIR_FLOWS_SQL = _KEPT + f"""
+SELECT pulocationid AS pickup_zone, dolocationid AS dropoff_zone, {_SIX}
+FROM t GROUP BY pulocationid, dolocationid"""
+
 _SIDES = _KEPT + """,
 p AS (SELECT pulocationid AS zone_id, count(fare_amount) AS tc, sum(passenger_count) AS pc,
              sum(fare_c) AS fc, sum(tip_c) AS tpc, sum(total_c) AS toc FROM t GROUP BY 1),
