@@ -46,6 +46,8 @@ CASES = [
     (BR.occupancy_change, BR.OCCUPANCY_CHANGE_SQL),
     (BR.borough_hour_density, BR.BOROUGH_HOUR_DENSITY_SQL),
     (BR.same_days_year_over_year, BR.SAME_DAYS_YEAR_OVER_YEAR_SQL),
+    (BR.monthly_borough_trends, BR.MONTHLY_BOROUGH_TRENDS_SQL),
+    (BR.borough_pair_flows, BR.BOROUGH_PAIR_FLOWS_SQL),
     (GR.parse_gps_trips, GR.PARSE_GPS_TRIPS_SQL),
     (GR.valid_duration_trips, GR.VALID_DURATION_TRIPS_SQL),
     (GR.nonzero_coordinate_trips, GR.NONZERO_COORDINATE_TRIPS_SQL),
