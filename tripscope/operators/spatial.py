@@ -183,8 +183,9 @@ def relate_pairs(pairs: DataFrame) -> DataFrame:
     ``rel.shared_length``: length of boundary in common; ``rel.distance``.
     """
     # Candidate pairs are few but each costs real work: spread them over the
-    # cluster's task slots before the Arrow UDF.
-    slots = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # task slots (at most 256 tasks: shape layers yield thousands of pairs,
+    # not millions) before the Arrow UDF.
+    slots = min(pairs.sparkSession.sparkContext.defaultParallelism, 256)
     return (pairs.repartition(slots)
             .withColumn("rel", _relate_udf()(F.col("a_edges"), F.col("b_edges"))))
 
