@@ -41,6 +41,15 @@ def medium():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
 def duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

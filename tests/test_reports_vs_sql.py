@@ -70,6 +70,11 @@ def test_matches_sql(spark, small, job, sql):
     assert_matches_sql(job(spark, small), small, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_matches_sql(job(spark, odd), odd, sql)
+
+
 @pytest.mark.parametrize("job,sql", [
     (ZR.zone_net_flow, ZR.ZONE_NET_FLOW_SQL),
     (TR.daily_pickups, TR.DAILY_PICKUPS_SQL),
