@@ -227,3 +227,18 @@ def test_staging_rerun_does_not_double_rows(spark, tmp_path, cluster):
     SK.stage_parquet(df.where("v < 3"), out, cluster=cluster)
     again = SK.stage_parquet(df.where("v > 1"), out, cluster=cluster)
     assert sorted(r.v for r in again.collect()) == [1, 2, 3]
+
+
+def test_write_once_skips_replays_and_ignores_unfinished_attempts(spark, tmp_path):
+    from tripscope.sources import attempts as A
+    store = str(tmp_path / "log")
+    rows = spark.createDataFrame([(1, "a")], "k int, v string")
+    # An attempt stopped before it finished: files present, no _SUCCESS marker.
+    rows.write.parquet(f"{store}/batch=0/attempt=stopped")
+    (tmp_path / "log" / "batch=0" / "attempt=stopped" / "_SUCCESS").unlink()
+    assert A.finished(spark, store, "batch") == {}
+    assert A.write_once(rows, store, "batch", 0) is True
+    assert A.write_once(rows, store, "batch", 0) is False
+    empty = spark.createDataFrame([], rows.schema)
+    assert [tuple(r) for r in A.read_finished(spark, store, "batch", empty).collect()] == [(1, "a", 0)]
+    assert (tmp_path / "log" / "batch=0" / "attempt=stopped").exists()

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripscope.sources.attempts import finished, known, read_latest_version, write_once
+
 # ---------------------------------------------------------------------------
 # CSV reports
 
@@ -131,42 +133,25 @@ def upsert_cells(store: str, cells: DataFrame, spark: SparkSession) -> DataFrame
 
     The store is a folder of versions ``v=<n>``; a load writes version n+1
     holding the old cells not replaced plus the new ones, with one cell per
-    (row_key, family, qualifier), then readers use the highest complete
-    version.  A load stopped part way leaves an incomplete folder that is
-    ignored, and loading the same cells again gives the same content.
+    (row_key, family, qualifier), and readers use the highest finished
+    version.  A load stopped part way leaves an unfinished version that is
+    ignored and never reused, and loading the same cells again gives the
+    same content.  Nothing written earlier is removed.
     """
-    versions = _complete_versions(spark, store)
+    done = finished(spark, store, "v")
     new = cells.dropDuplicates(["row_key", "family", "qualifier"])
-    if versions:
-        old = spark.read.parquet(f"{store}/v={versions[-1]}")
+    if done:
+        old = spark.read.parquet(done[max(done)])
         merged = old.join(new.select("row_key", "family", "qualifier"),
                           ["row_key", "family", "qualifier"], "left_anti").unionByName(new)
     else:
         merged = new
-    target = f"{store}/v={(versions[-1] + 1) if versions else 0}"
-    write_cells_sorted(merged, target, mode="overwrite")
-    return spark.read.parquet(target)
-
-
-def _complete_versions(spark: SparkSession, store: str) -> list[int]:
-    # Listed through Hadoop's FileSystem, so any shared store Spark can reach works.
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+    version = max(known(spark, store, "v") | {-1}) + 1
+    sorted_cells = merged.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
+    write_once(sorted_cells, store, "v", version)
+    return read_cells(spark, store)
 
 
 def read_cells(spark: SparkSession, store: str) -> DataFrame:
     """The current content of a cell store."""
-    versions = _complete_versions(spark, store)
-    if not versions:
-        return spark.createDataFrame([], CELL_SCHEMA)
-    return spark.read.parquet(f"{store}/v={versions[-1]}")
+    return read_latest_version(spark, store, "v", spark.createDataFrame([], CELL_SCHEMA))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripscope.sources.attempts import finished, read_finished, read_latest_version, write_once
 from tripscope.sources.tables import table_path
 
 
@@ -43,33 +44,25 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return reader.option("pathGlobFilter", p.getName()).parquet(tables_dir)
 
 
-def complete_versions(spark: SparkSession, store: str) -> list[int]:
-    jvm, p, fs = _fs(spark, store)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
 def merge_batch(changed: DataFrame, store: str, keys: list[str], batch_id: int) -> None:
-    """Write version ``batch_id``: earlier rows with unchanged keys plus ``changed``."""
+    """Write version ``batch_id``: the latest earlier version's rows with
+    unchanged keys plus ``changed``.  A replayed batch whose version is
+    already written is skipped."""
     spark = changed.sparkSession
-    earlier = [v for v in complete_versions(spark, store) if v < batch_id]
+    done = finished(spark, store, "v")
+    if batch_id in done:
+        return
+    earlier = [v for v in done if v < batch_id]
     merged = changed
     if earlier:
-        old = spark.read.parquet(f"{store}/v={earlier[-1]}")
+        old = spark.read.parquet(done[max(earlier)])
         merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
+    write_once(merged, store, "v", batch_id)
 
 
 def read_result(spark: SparkSession, store: str, empty: DataFrame) -> DataFrame:
-    """The latest complete version of a result table, or ``empty`` before any batch."""
-    versions = complete_versions(spark, store)
-    return spark.read.parquet(f"{store}/v={versions[-1]}") if versions else empty
+    """The latest finished version of a result table, or ``empty`` before any batch."""
+    return read_latest_version(spark, store, "v", empty)
 
 
 def run_to_end(query) -> None:
@@ -80,17 +73,14 @@ def run_to_end(query) -> None:
 
 
 def append_batch(rows: DataFrame, store: str, batch_id: int) -> None:
-    """Write the rows of the keys touched by one micro-batch to its own folder."""
-    rows.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    """Write the rows of the keys touched by one micro-batch, once."""
+    write_once(rows, store, "batch", batch_id)
 
 
 def read_latest(spark: SparkSession, store: str, keys: list[str], empty: DataFrame) -> DataFrame:
     """Per key, the rows written by the latest batch that touched it."""
     from pyspark.sql import functions as F
 
-    jvm, p, fs = _fs(spark, store)
-    if not fs.exists(p):
-        return empty
-    log = spark.read.parquet(store)
+    log = read_finished(spark, store, "batch", empty)
     latest = log.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return log.join(latest, keys + ["batch"], "left_semi").drop("batch")

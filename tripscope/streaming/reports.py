@@ -21,6 +21,7 @@ from tripscope.plans.time_reports import HOURLY_PICKUPS_SQL
 from tripscope.session import run_dir
 from tripscope.sources import gps as G
 from tripscope.sources.trips import green_from
+from tripscope.sources.attempts import read_finished, write_once
 from tripscope.streaming.common import merge_batch, read_result, run_to_end, stream_table
 
 
@@ -66,10 +67,9 @@ def streaming_zone_net_flow(spark: SparkSession, tables_dir: str, out_dir: str |
 def _write_sinks(batch: DataFrame, batch_id: int, good: str, quarantine: str) -> None:
     batch.persist()
     try:
-        (batch.where(F.col("error").isNull()).select(*G.TRIP_COLUMNS)
-         .write.mode("overwrite").parquet(f"{good}/batch={batch_id}"))
-        (batch.where(F.col("error").isNotNull()).select(*G.RAW_COLUMNS, "error")
-         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        write_once(batch.where(F.col("error").isNull()).select(*G.TRIP_COLUMNS), good, "batch", batch_id)
+        write_once(batch.where(F.col("error").isNotNull()).select(*G.RAW_COLUMNS, "error"),
+                   quarantine, "batch", batch_id)
     finally:
         batch.unpersist()
 
@@ -78,8 +78,8 @@ def streaming_gps_quarantine(spark: SparkSession, tables_dir: str, out_dir: str
     """Parse the GPS feed as a stream: typed trips to one sink, malformed rows
     with the first failing field to a quarantine sink; returns the good sink.
 
-    Each micro-batch writes its own folder in both sinks, overwritten if the
-    batch is replayed, so every input row lands in exactly one sink once.
+    Each micro-batch writes its own folder in both sinks once (a replay of a
+    finished batch is skipped), so every input row lands in exactly one sink once.
     """
     out_dir = out_dir or run_dir(spark, "stream-gps")
     good, quarantine = f"{out_dir}/good", f"{out_dir}/quarantine"
@@ -89,7 +89,8 @@ def streaming_gps_quarantine(spark: SparkSession, tables_dir: str, out_dir: str
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(good).select(*G.TRIP_COLUMNS)
+    empty = spark.createDataFrame([], classified.select(*G.TRIP_COLUMNS).schema)
+    return read_finished(spark, good, "batch", empty).select(*G.TRIP_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
