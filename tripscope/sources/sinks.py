@@ -42,7 +42,7 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 # Parquet staging
 
 
-def stage_parquet(df: DataFrame, path: str, partition_by=("pick_date",), cluster: bool = False) -> DataFrame:
+def stage_parquet(df: DataFrame, path: str, partition_by=("pick_date",), cluster: bool | None = None) -> DataFrame:
     """Write ``df`` to Parquet partitioned by ``partition_by`` and read it back.
 
     Only the partitions present in ``df`` are replaced, so a re-run (whole,
@@ -56,9 +56,13 @@ def stage_parquet(df: DataFrame, path: str, partition_by=("pick_date",), cluster
     row: fewer files per partition, at the cost of a shuffle, and a partition
     value holding a large share of the rows is still split over many tasks.
     The hash is deterministic, so a retried task writes the same rows.
+    By default (``None``) clustering is used only when the input has fewer
+    splits than task slots, where the shuffle is small and buys parallelism.
     """
     spark = df.sparkSession
     keys = [F.col(c) for c in partition_by]
+    if cluster is None:
+        cluster = df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
     if cluster:
         laid_out = df.repartitionByRange(*keys, F.xxhash64(*[F.col(c) for c in df.columns]))
     else:
