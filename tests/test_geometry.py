@@ -214,3 +214,19 @@ def test_crossing_join_path_equals_broadcast_path(spark, small, monkeypatch):
     joined = sorted((r.trip, r.feature_no) for r in SP.crossing_pairs(cleaned, ["trip"], layer, "feature_no").collect())
     counts = {r.feature_no: r.crossings for r in SP.crossing_counts(cleaned, layer, "feature_no").collect()}
     assert broadcast == joined and len(joined) == sum(counts.values())
+
+
+def test_generic_spatial_join_predicates(spark):
+    a = SP.shapes(feature_rows(spark, [rect(0, 0, 4, 4)]), "feature_no")
+    b = SP.shapes(feature_rows(spark, [rect(1, 1, 2, 2), rect(3, 3, 5, 5), rect(4, 0, 5, 1), rect(6, 0, 7, 1)]),
+                  "feature_no")
+
+    def hits(predicate, **kw):
+        return sorted(r.b_feature_no for r in SP.spatial_join(a, b, predicate, **kw).collect())
+
+    assert hits("contains") == [0]
+    assert hits("overlaps") == [1]
+    assert hits("touches") == [2]
+    assert hits("intersects") == [0, 1, 2]
+    assert hits("distance", max_distance=2.0) == [0, 1, 2, 3]
+    assert sorted(r.a_feature_no for r in SP.spatial_join(b, a, "within").collect()) == [0]

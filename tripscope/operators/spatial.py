@@ -203,6 +203,37 @@ def touch_pairs(rel: Column) -> Column:
     return rel["meets"] & ~rel["interiors"]
 
 
+PREDICATES = ("intersects", "contains", "within", "overlaps", "touches", "distance")
+
+
+def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance: float = 0.0,
+                 cell: float = 0.02) -> DataFrame:
+    """Pairs of shapes (``shapes()`` tables) satisfying ``predicate``.
+
+    ``contains``: right lies in left and the interiors meet; ``within``: left
+    lies in right; ``overlaps``: interiors share area and each has interior
+    outside the other; ``touches``: they meet but the interiors do not;
+    ``intersects``: they share a point; ``distance``: within
+    ``max_distance``, with the distance.  Columns are prefixed ``a_`` (left)
+    and ``b_`` (right), plus ``rel``.  Shapes disjoint from a whole layer are
+    ``left.join(spatial_join(left, right, "intersects"), ..., "left_anti")``.
+    """
+    if predicate not in PREDICATES:
+        raise ValueError(f"predicate must be one of {PREDICATES}")
+    within = max_distance if predicate == "distance" else 0.0
+    pairs = relate_pairs(candidate_pairs(left, right, cell=cell, within=within))
+    rel = F.col("rel")
+    keep = {
+        "intersects": rel["meets"],
+        "contains": rel["interiors"] & ~rel["b_outside"],
+        "within": within_pairs(rel),
+        "overlaps": overlap_pairs(rel),
+        "touches": touch_pairs(rel),
+        "distance": rel["distance"] <= max_distance,
+    }[predicate]
+    return pairs.where(keep)
+
+
 # ---------------------------------------------------------------------------
 # Lines against a polygon layer
 
