@@ -73,3 +73,15 @@ def test_idle_gaps_stream_resumes_with_late_files(spark, small, tmp_path):
         chunk.coalesce(1).write.mode("append").parquet(f"{tables}/gps_trips.parquet")
     resumed = SIG.streaming_driver_idle_gaps(spark, tables, out_dir=out)
     assert rows_of(resumed.collect()) == rows_of(GR.driver_idle_gaps(spark, tables).collect())
+
+
+def test_long_running_stream_with_processing_time_trigger(spark, small, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    split_tables(spark, small, tables, "green_trips", 2)
+    query = ST.start_hourly_pickups(spark, tables, out, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(ST.hourly_pickups_result(spark, out).collect()) == rows_of(
+        TR.hourly_pickups(spark, tables).collect())

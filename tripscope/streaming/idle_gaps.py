@@ -74,12 +74,12 @@ def _day_update(key, batches, state):
     })
 
 
-def streaming_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per pair of a driver's consecutive cleaned trips: licence, dropoff borough of the earlier trip, wait."""
+def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None):
+    """Start the idle-gap stream; ``trigger`` as for ``DataStreamWriter.trigger``,
+    by default available-now.  Read the result with ``driver_idle_gaps_result``."""
     from tripscope.plans.gps_reports import ranked_boroughs
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    out_dir = out_dir or run_dir(spark, "stream-idle-gaps")
     trips = CL.filter_nonzero_coords(CL.filter_valid_duration(
         G.parse_gps_trips(stream_table(spark, tables_dir, "gps_trips"))))
     located = SP.locate_points(trips, "dropoff_x", "dropoff_y", ranked_boroughs(spark, tables_dir),
@@ -92,12 +92,16 @@ def streaming_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: st
     days = keyed.groupBy("_driver", "_bucket").applyInPandasWithState(
         _day_update, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
     store = f"{out_dir}/result"
-    query = (days.writeStream.outputMode("update")
-             .foreachBatch(lambda batch, batch_id: append_batch(batch, store, batch_id))
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    result = read_latest(spark, store, ["_driver", "_bucket"], spark.createDataFrame([], OUTPUT))
+    return (days.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: append_batch(batch, store, batch_id))
+            .option("checkpointLocation", f"{out_dir}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def driver_idle_gaps_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current gaps of a stream started in ``out_dir``: within-day pairs
+    plus the pairs bridging a driver's consecutive busy days."""
+    result = read_latest(spark, f"{out_dir}/result", ["_driver", "_bucket"], spark.createDataFrame([], OUTPUT))
     within = result.where(F.col("kind") == "gap").select("license", "borough", "seconds")
     per_day = result.where(F.col("kind") == "day")
     following = Window.partitionBy("_driver").orderBy("_bucket")
@@ -105,3 +109,10 @@ def streaming_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: st
                               (F.lead("first_pickup").over(following) - F.col("last_dropoff")).alias("seconds"))
                .where(F.col("seconds").isNotNull()))
     return within.unionByName(bridges)
+
+
+def streaming_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per pair of a driver's consecutive cleaned trips: licence, dropoff borough of the earlier trip, wait."""
+    out_dir = out_dir or run_dir(spark, "stream-idle-gaps")
+    run_to_end(start_driver_idle_gaps(spark, tables_dir, out_dir))
+    return driver_idle_gaps_result(spark, out_dir)
