@@ -26,7 +26,8 @@ def available() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
+            runs_to_end = not name.startswith(("_", "start_"))
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and runs_to_end:
                 found.setdefault(name, fn)
     return found
 
