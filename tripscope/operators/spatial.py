@@ -56,8 +56,10 @@ def cell_index(features: DataFrame, label: Column, cell: float = DEFAULT_CELL,
     ``features`` needs ``priority`` and ``geometry``; ``candidates`` is the
     priority-sorted array of (priority, label, edges in the cell's band).
     """
-    f = features.select("priority", label.alias("label"), edges(F.col("geometry")).alias("edges"),
-                        bbox(F.col("geometry")).alias("box"))
+    # Only areas can contain a point: points and lines in the layer are skipped.
+    areal = features.where(F.col("geometry.type").isin("Polygon", "MultiPolygon"))
+    f = areal.select("priority", label.alias("label"), edges(F.col("geometry")).alias("edges"),
+                     bbox(F.col("geometry")).alias("box"))
     f = f.where(F.size("edges") > 0)
     cells = f.select(
         "priority", "label", "edges",
