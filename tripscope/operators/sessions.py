@@ -70,8 +70,8 @@ def driver_gaps(trips: DataFrame, order=GAP_ORDER, bucket_seconds: int = DAY,
     ordered = part.orderBy(*order)
     local = keyed.withColumns({"_next": F.lead("pickup_ts").over(ordered),
                                "_rank": F.row_number().over(ordered)})
-    # The first pickup of each (driver, bucket), taken from the window's own
-    # output so both branches share one scan and one exchange of the trips.
+    # The first pickup of each (driver, bucket), a table of driver-days; with
+    # ``stage_to`` both branches read the one staged copy of the trips.
     per_bucket = local.where(F.col("_rank") == 1).select("_driver", "_bucket", F.col("pickup_ts").alias("_first"))
     following = Window.partitionBy("_driver").orderBy("_bucket")
     bridges = per_bucket.select("_driver", "_bucket", F.lead("_first").over(following).alias("_bridge"))
