@@ -1,0 +1,2 @@
+"""Structured Streaming jobs that keep reports current as tables grow:
+hourly pickups, zone flow, the GPS quarantine and drivers' idle gaps."""
