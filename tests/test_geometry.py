@@ -230,3 +230,19 @@ def test_generic_spatial_join_predicates(spark):
     assert hits("intersects") == [0, 1, 2]
     assert hits("distance", max_distance=2.0) == [0, 1, 2, 3]
     assert sorted(r.a_feature_no for r in SP.spatial_join(b, a, "within").collect()) == [0]
+
+
+def test_lines_cross_polygons(spark):
+    holed = {"type": "Polygon", "coordinates": [square(0, 0, 4, 4), square(1, 1, 3, 3)]}
+    lines = [
+        {"type": "LineString", "coordinates": [[-1, 0.5], [2, 0.5]]},         # enters from outside
+        {"type": "LineString", "coordinates": [[0.5, 0.5], [0.5, 3.5]]},       # inside only
+        {"type": "LineString", "coordinates": [[0.5, 2], [2, 2]]},             # into the hole
+        {"type": "LineString", "coordinates": [[0, 0], [4, 0]]},               # along the boundary
+        {"type": "LineString", "coordinates": [[5, 5], [6, 6], [7, 5]]},       # far away
+        {"type": "LineString", "coordinates": [[0.5, 5], [0.5, 3], [5, 3]]},   # bends through
+    ]
+    a = SP.shapes(feature_rows(spark, lines), "feature_no")
+    b = SP.shapes(feature_rows(spark, [holed]), "feature_no")
+    got = sorted(r.a_feature_no for r in SP.spatial_join(a, b, "crosses").collect())
+    assert got == [0, 2, 5]

@@ -156,6 +156,14 @@ def relate(a_flat, b_flat, tol: float = TOLERANCE) -> dict:
     }
 
 
+def line_crosses(line_flat, polygon_flat, tol: float = TOLERANCE) -> bool:
+    """A polyline crosses a polygon when its interior meets both the
+    polygon's interior and its exterior (holes are exterior)."""
+    line, poly = as_edges(line_flat), as_edges(polygon_flat)
+    loc, _, _ = classify_pieces(line, poly, tol)
+    return bool((loc == INSIDE).any() and (loc == OUTSIDE).any())
+
+
 def segments_cross(segs: np.ndarray, e: np.ndarray, tol: float = TOLERANCE, chunk: int = 512) -> np.ndarray:
     """For each segment (x1, y1, x2, y2): does its interior meet both the
     interior and the exterior of the shape with edges ``e``?"""

@@ -205,7 +205,14 @@ def touch_pairs(rel: Column) -> Column:
     return rel["meets"] & ~rel["interiors"]
 
 
-PREDICATES = ("intersects", "contains", "within", "overlaps", "touches", "distance")
+PREDICATES = ("intersects", "contains", "within", "overlaps", "touches", "distance", "crosses")
+
+
+def _crosses_edges(a, b):
+    return pd.Series([planar.line_crosses(x, y) for x, y in zip(a, b)], dtype=bool)
+
+
+_crosses_edges.__annotations__ = {"a": pd.Series, "b": pd.Series, "return": pd.Series}
 
 
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance: float = 0.0,
@@ -216,14 +223,23 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance
     lies in right; ``overlaps``: interiors share area and each has interior
     outside the other; ``touches``: they meet but the interiors do not;
     ``intersects``: they share a point; ``distance``: within
-    ``max_distance``, with the distance.  Columns are prefixed ``a_`` (left)
-    and ``b_`` (right), plus ``rel``.  Shapes disjoint from a whole layer are
+    ``max_distance``, with the distance; ``crosses``: a line of the left
+    layer runs both inside and outside a polygon of the right layer.
+    Columns are prefixed ``a_`` (left) and ``b_`` (right), plus ``rel``
+    (for ``crosses``, a boolean).  Shapes disjoint from a whole layer are
     ``left.join(spatial_join(left, right, "intersects"), ..., "left_anti")``.
     """
     if predicate not in PREDICATES:
         raise ValueError(f"predicate must be one of {PREDICATES}")
     within = max_distance if predicate == "distance" else 0.0
-    pairs = relate_pairs(candidate_pairs(left, right, cell=cell, within=within))
+    candidates = candidate_pairs(left, right, cell=cell, within=within)
+    if predicate == "crosses":
+        ship_by_value()
+        slots = min(left.sparkSession.sparkContext.defaultParallelism, 256)
+        flag = F.pandas_udf(_crosses_edges, "boolean")
+        return (candidates.repartition(slots).withColumn("rel", flag(F.col("a_edges"), F.col("b_edges")))
+                .where(F.col("rel")))
+    pairs = relate_pairs(candidates)
     rel = F.col("rel")
     keep = {
         "intersects": rel["meets"],
