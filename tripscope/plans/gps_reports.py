@@ -163,8 +163,8 @@ def driver_idle_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     (located.withColumn("stage", F.explode(F.array_compact(stages)))
      .groupBy("stage", "borough").agg(F.count(F.lit(1)).alias("trips"))
      .write.mode("errorifexists").parquet(f"{out_dir}/borough_counts"))
-    gaps = SE.driver_gaps(located.where(F.col("_nonzero")).drop("_nonzero"),
-                          stage_to=f"{out_dir}/driver_trips")
+    # ``located`` is already a staged typed copy, so both window passes read it.
+    gaps = SE.driver_gaps(located.where(F.col("_nonzero")).drop("_nonzero"))
     SE.idle_stats(gaps).write.mode("errorifexists").parquet(f"{out_dir}/idle_stats")
     return spark.read.parquet(f"{out_dir}/idle_stats")
 
