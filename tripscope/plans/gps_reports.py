@@ -201,8 +201,8 @@ c AS (
 ),
 p AS (
   SELECT hack_license AS license,
-    timezone('UTC', coalesce(pt, TIMESTAMP '1970-01-01 00:00:00')) AS pickup_ts,
-    timezone('UTC', coalesce(dt, TIMESTAMP '1970-01-01 00:00:00')) AS dropoff_ts,
+    coalesce(pt, TIMESTAMP '1970-01-01 00:00:00') AS pickup_ts,
+    coalesce(dt, TIMESTAMP '1970-01-01 00:00:00') AS dropoff_ts,
     coalesce(px, 0.0) AS pickup_x, coalesce(py, 0.0) AS pickup_y,
     coalesce(dx, 0.0) AS dropoff_x, coalesce(dy, 0.0) AS dropoff_y,
     (epoch_ms(coalesce(dt, TIMESTAMP '1970-01-01 00:00:00')) - epoch_ms(coalesce(pt, TIMESTAMP '1970-01-01 00:00:00'))) AS ms

@@ -190,4 +190,7 @@ SELECT f.band, f.zone_id, z.borough, z.zone, f.* EXCLUDE (band, zone_id)
 FROM f LEFT JOIN zone_lookup z ON z.locationid = f.zone_id"""
 
 STAGE_TRIPS_PARQUET_SQL = """
-SELECT *, CAST(lpep_pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS pick_date FROM green_trips"""
+SELECT * REPLACE (lpep_pickup_datetime AT TIME ZONE 'UTC' AS lpep_pickup_datetime,
+                  lpep_dropoff_datetime AT TIME ZONE 'UTC' AS lpep_dropoff_datetime),
+       CAST(lpep_pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS pick_date
+FROM green_trips"""

@@ -228,7 +228,7 @@ SELECT pick_date, {_ROLLUP_CENTS} FROM h
 WHERE pick_date BETWEEN DATE '2020-02-03' AND DATE '2020-02-09' GROUP BY pick_date"""
 
 TRIP_TIME_PARTS_SQL = """
-SELECT lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts,
+SELECT lpep_pickup_datetime AT TIME ZONE 'UTC' AS pickup_ts, lpep_dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_ts,
        pulocationid AS pickup_zone, dolocationid AS dropoff_zone,
        CAST(lpep_pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS pick_date,
        CAST(hour(lpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS pick_hour,
@@ -237,19 +237,19 @@ SELECT lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts,
 FROM green_trips"""
 
 TRIP_DURATIONS_SQL = """
-SELECT lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts,
+SELECT lpep_pickup_datetime AT TIME ZONE 'UTC' AS pickup_ts, lpep_dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_ts,
        pulocationid AS pickup_zone, dolocationid AS dropoff_zone,
        CAST(epoch(lpep_dropoff_datetime) AS BIGINT) - CAST(epoch(lpep_pickup_datetime) AS BIGINT) AS duration
 FROM green_trips"""
 
 TRIPS_AFTER_CUTOFF_SQL = """
-SELECT lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts,
+SELECT lpep_pickup_datetime AT TIME ZONE 'UTC' AS pickup_ts, lpep_dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_ts,
        pulocationid AS pickup_zone, dolocationid AS dropoff_zone, passenger_count,
        fare_amount, tip_amount, total_amount
 FROM green_trips WHERE lpep_pickup_datetime > TIMESTAMPTZ '2020-01-01 00:00:00+00'"""
 
 HOUR_BAND_TRIPS_SQL = """
-SELECT lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts,
+SELECT lpep_pickup_datetime AT TIME ZONE 'UTC' AS pickup_ts, lpep_dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_ts,
        pulocationid AS pickup_zone, dolocationid AS dropoff_zone, passenger_count, fare_amount,
        CAST(hour(lpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS pick_hour
 FROM green_trips
@@ -257,7 +257,7 @@ WHERE lpep_pickup_datetime > TIMESTAMPTZ '2020-01-01 00:00:00+00'
   AND hour(lpep_pickup_datetime AT TIME ZONE 'UTC') BETWEEN 6 AND 9"""
 
 READ_GREEN_TRIPS_SQL = """
-SELECT lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts,
+SELECT lpep_pickup_datetime AT TIME ZONE 'UTC' AS pickup_ts, lpep_dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_ts,
        pulocationid AS pickup_zone, dolocationid AS dropoff_zone, vendorid, store_and_fwd_flag,
        ratecodeid, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
        tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type,
@@ -265,7 +265,7 @@ SELECT lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts,
 FROM green_trips"""
 
 READ_YELLOW_TRIPS_SQL = """
-SELECT tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
+SELECT tpep_pickup_datetime AT TIME ZONE 'UTC' AS pickup_ts, tpep_dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_ts,
        pulocationid AS pickup_zone, dolocationid AS dropoff_zone, vendorid, store_and_fwd_flag,
        ratecodeid, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
        tolls_amount, CAST(NULL AS DOUBLE) AS ehail_fee, improvement_surcharge, total_amount,
