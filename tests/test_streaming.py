@@ -85,3 +85,13 @@ def test_long_running_stream_with_processing_time_trigger(spark, small, tmp_path
         query.stop()
     assert rows_of(ST.hourly_pickups_result(spark, out).collect()) == rows_of(
         TR.hourly_pickups(spark, tables).collect())
+
+
+def test_idle_gaps_stream_with_state_eviction(spark, small, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    copy_table(spark, small, tables, "borough_features")
+    split_tables(spark, small, tables, "gps_trips", 3)
+    # A bound longer than the data's span: every trip counts, and days are evicted as the watermark passes.
+    SIG.run_to_end(SIG.start_driver_idle_gaps(spark, tables, out, lateness="100000 days"))
+    got = SIG.driver_idle_gaps_result(spark, out)
+    assert rows_of(got.collect()) == rows_of(GR.driver_idle_gaps(spark, tables).collect())

@@ -36,8 +36,28 @@ STATE = ("license string, pickup_s array<long>, dropoff_s array<long>, dropoff_x
          "dropoff_y array<double>, borough array<string>")
 
 
+def _watermark_ms(state):
+    # Only queries started with a lateness bound have a watermark.
+    try:
+        return state.getCurrentWatermarkMs()
+    except Exception:
+        return None
+
+
 def _day_update(key, batches, state):
     driver, bucket = key
+    if state.hasTimedOut:
+        # The watermark has passed the end of this day: its rows are already
+        # in the result log, so only the state is dropped.
+        state.remove()
+        return
+    watermark = _watermark_ms(state)
+    day_end_ms = (int(bucket) + 1) * DAY * 1000
+    past = watermark is not None and day_end_ms <= watermark
+    if past and not state.exists:
+        # Trips for a day already behind the watermark whose state is gone:
+        # later than the lateness bound, so they are ignored.
+        return
     cols = {f: [] for f in TRIP_FIELDS}
     for pdf in batches:
         for f in TRIP_FIELDS:
@@ -58,7 +78,13 @@ def _day_update(key, batches, state):
     # Day order: pickup, then dropoff, then the dropoff point; the last key is primary.
     order = np.lexsort((y, x, dropoff, pickup))
     pickup, dropoff, x, y, borough = pickup[order], dropoff[order], x[order], y[order], borough[order]
-    state.update((license_, pickup.tolist(), dropoff.tolist(), x.tolist(), y.tolist(), borough.tolist()))
+    if past:
+        # The last update this day will get: emit it and drop the state.
+        state.remove()
+    else:
+        state.update((license_, pickup.tolist(), dropoff.tolist(), x.tolist(), y.tolist(), borough.tolist()))
+        if watermark is not None:
+            state.setTimeoutTimestamp(day_end_ms)
     n = len(pickup)
     gaps = max(n - 1, 0)
     yield pd.DataFrame({
@@ -74,9 +100,17 @@ def _day_update(key, batches, state):
     })
 
 
-def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None):
+def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None,
+                           lateness: str | None = None):
     """Start the idle-gap stream; ``trigger`` as for ``DataStreamWriter.trigger``,
-    by default available-now.  Read the result with ``driver_idle_gaps_result``."""
+    by default available-now.  Read the result with ``driver_idle_gaps_result``.
+
+    Without ``lateness`` every trip counts however late it arrives, and the
+    state keeps every driver-day.  With a bound such as ``"14 days"`` a
+    watermark trails the latest pickup by that much; a driver-day's state
+    is dropped once the watermark passes the end of the day (its rows stay
+    in the result), and trips arriving later than the bound are ignored.
+    """
     from tripscope.plans.gps_reports import ranked_boroughs
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,8 +123,12 @@ def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, t
         F.floor(F.unix_seconds("pickup_ts") / DAY).alias("_bucket"),
         "license", F.unix_seconds("pickup_ts").alias("pickup_s"), F.unix_seconds("dropoff_ts").alias("dropoff_s"),
         "dropoff_x", "dropoff_y", "borough")
+    timeout = GroupStateTimeout.NoTimeout
+    if lateness:
+        keyed = keyed.withColumn("_event_ts", F.timestamp_seconds("pickup_s")).withWatermark("_event_ts", lateness)
+        timeout = GroupStateTimeout.EventTimeTimeout
     days = keyed.groupBy("_driver", "_bucket").applyInPandasWithState(
-        _day_update, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+        _day_update, OUTPUT, STATE, "update", timeout)
     store = f"{out_dir}/result"
     return (days.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: append_batch(batch, store, batch_id))
