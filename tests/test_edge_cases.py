@@ -242,3 +242,43 @@ def test_write_once_skips_replays_and_ignores_unfinished_attempts(spark, tmp_pat
     empty = spark.createDataFrame([], rows.schema)
     assert [tuple(r) for r in A.read_finished(spark, store, "batch", empty).collect()] == [(1, "a", 0)]
     assert (tmp_path / "log" / "batch=0" / "attempt=stopped").exists()
+
+
+def test_quantile_classes_share_ties_and_keep_nulls(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([1, 1, 1, 1, 5, 9, 9, None])], "zone_id int, v long")
+    got = {r.zone_id: r["class"] for r in FL.zone_quantile_classes(df, "v", k=5).collect()}
+    assert got[0] == got[1] == got[2] == got[3] and got[5] == got[6] and got[7] is None
+    assert got[0] < got[4] <= got[5] <= 5 and min(v for v in got.values() if v) >= 1
+
+
+def test_intensity_of_constant_and_null_values(spark):
+    df = spark.createDataFrame([(1, 3), (2, 3), (3, None)], "zone_id int, v long")
+    assert {r.zone_id: r.intensity for r in FL.zone_intensity(df, "v").collect()} == {1: None, 2: None, 3: None}
+    df = spark.createDataFrame([(1, -2), (2, 0), (3, 6)], "zone_id int, v long")
+    assert {r.zone_id: r.intensity for r in FL.zone_intensity(df, "v").collect()} == {1: 0.0, 2: 0.25, 3: 1.0}
+
+
+def test_period_change_with_empty_base_and_null_passengers(spark):
+    from tripscope.operators import compare as C
+    zones = spark.createDataFrame([(1, "A", "a", "s"), (2, "B", "b", "s")],
+                                  "zone_id int, borough string, zone string, service_zone string")
+    df = trips(spark, [trip("2020-02-01 08:00:00", "2020-02-01 08:10:00", pz=1, pc=2),
+                       trip("2019-02-01 08:00:00", "2019-02-01 08:10:00", pz=2, pc=None),
+                       trip("2020-02-02 08:00:00", "2020-02-02 08:10:00", pz=2, pc=4)])
+    change = {r.borough: r for r in C.borough_period_change(df, zones).collect()}
+    assert change["A"].base_trips == 0 and change["A"].trip_change is None and change["A"].current_trips == 1
+    assert change["B"].base_passengers == 0 and change["B"].trip_change == 0.0
+    occupancy = {r.borough: r for r in C.occupancy_change(df, zones).collect()}
+    assert occupancy["B"].base_occupancy is None and occupancy["B"].current_occupancy == 4.0
+    assert occupancy["B"].occupancy_change is None and occupancy["A"].current_occupancy == 2.0
+
+
+def test_hour_density_ends_at_exactly_one(spark):
+    from tripscope.operators import compare as C
+    zones = spark.createDataFrame([(1, "A", "a", "s")], "zone_id int, borough string, zone string, service_zone string")
+    df = trips(spark, [trip(f"2020-02-01 {h:02d}:00:00", f"2020-02-01 {h:02d}:10:00") for h in (1, 1, 5, 7, 7, 7, 23)]
+               + [trip("2020-02-01 03:00:00", "2020-02-01 03:10:00", pz=9)])
+    rows = {(r.borough, r.hour): r for r in C.borough_hour_density(df, zones).collect()}
+    a = sorted((h, r.pdf, r.cdf) for (b, h), r in rows.items() if b == "A")
+    assert [h for h, _, _ in a] == [1, 5, 7, 23] and a[-1][2] == 1.0
+    assert abs(sum(p for _, p, _ in a) - 1.0) < 1e-12 and rows[(None, 3)].cdf == 1.0
