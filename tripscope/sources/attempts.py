@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(jvm, Path, FileSystem) for ``path``, through Hadoop so any store Spark reaches works."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -23,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def finished(spark: SparkSession, store: str, name: str) -> dict[int, str]:
     """``n -> path`` of one finished attempt for every logical output ``name=n``."""
-    jvm, root, fs = _fs(spark, store)
+    jvm, root, fs = hadoop_path(spark, store)
     if not fs.exists(root):
         return {}
     done = {}
@@ -44,7 +45,7 @@ def finished(spark: SparkSession, store: str, name: str) -> dict[int, str]:
 
 def known(spark: SparkSession, store: str, name: str) -> set[int]:
     """Every ``n`` with a folder ``name=n``, finished or not."""
-    jvm, root, fs = _fs(spark, store)
+    jvm, root, fs = hadoop_path(spark, store)
     if not fs.exists(root):
         return set()
     found = set()

@@ -16,16 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.sources.attempts import finished, read_finished, read_latest_version, write_once
+from tripscope.sources.attempts import (finished, hadoop_path, read_finished, read_latest_version,
+                                        write_once)
 from tripscope.sources.tables import table_path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = 1) -> DataFrame:
     """An append-only file stream over one Parquet table of a tables folder.
 
@@ -35,7 +30,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    jvm, p, fs = _fs(spark, path)
+    jvm, p, fs = hadoop_path(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
