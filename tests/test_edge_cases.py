@@ -282,3 +282,12 @@ def test_hour_density_ends_at_exactly_one(spark):
     a = sorted((h, r.pdf, r.cdf) for (b, h), r in rows.items() if b == "A")
     assert [h for h, _, _ in a] == [1, 5, 7, 23] and a[-1][2] == 1.0
     assert abs(sum(p for _, p, _ in a) - 1.0) < 1e-12 and rows[(None, 3)].cdf == 1.0
+
+
+def test_daily_job_rejects_an_export_in_another_layout(spark, small, tmp_path):
+    from tripscope.plans import jobs as JB
+    tables = tmp_path / "tables"
+    spark.read.parquet(f"{small}/yellow_trips.parquet").write.parquet(str(tables / "green_trips.parquet"))
+    with pytest.raises(TRP.LayoutError):
+        JB.daily_trip_report(spark, str(tables), out_dir=str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
