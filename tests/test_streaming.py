@@ -95,3 +95,16 @@ def test_idle_gaps_stream_with_state_eviction(spark, small, tmp_path):
     SIG.run_to_end(SIG.start_driver_idle_gaps(spark, tables, out, lateness="100000 days"))
     got = SIG.driver_idle_gaps_result(spark, out)
     assert rows_of(got.collect()) == rows_of(GR.driver_idle_gaps(spark, tables).collect())
+
+
+def test_idle_gaps_log_compaction_keeps_the_result(spark, small, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    copy_table(spark, small, tables, "borough_features")
+    split_tables(spark, small, tables, "gps_trips", 4, first=2)
+    SIG.streaming_driver_idle_gaps(spark, tables, out_dir=out).collect()
+    assert SIG.compact_driver_idle_gaps(spark, out) is not None
+    df = spark.read.parquet(f"{small}/gps_trips.parquet")
+    for chunk in df.randomSplit([1.0] * 4, seed=11)[2:]:
+        chunk.coalesce(1).write.mode("append").parquet(f"{tables}/gps_trips.parquet")
+    resumed = SIG.streaming_driver_idle_gaps(spark, tables, out_dir=out)
+    assert rows_of(resumed.collect()) == rows_of(GR.driver_idle_gaps(spark, tables).collect())

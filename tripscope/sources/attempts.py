@@ -67,11 +67,11 @@ def write_once(df: DataFrame, store: str, name: str, n: int) -> bool:
     return True
 
 
-def read_finished(spark: SparkSession, store: str, name: str, empty: DataFrame) -> DataFrame:
-    """All finished outputs, with ``name`` as an integer column."""
+def read_finished(spark: SparkSession, store: str, name: str, empty: DataFrame, after: int = -1) -> DataFrame:
+    """All finished outputs numbered above ``after``, with ``name`` as an integer column."""
     from pyspark.sql import functions as F
 
-    done = finished(spark, store, name)
+    done = {n: path for n, path in finished(spark, store, name).items() if n > after}
     if not done:
         return empty.withColumn(name, F.lit(None).cast("long")).where(F.lit(False))
     parts = [spark.read.parquet(path).withColumn(name, F.lit(n).cast("long")) for n, path in sorted(done.items())]

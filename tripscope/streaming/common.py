@@ -73,9 +73,31 @@ def append_batch(rows: DataFrame, store: str, batch_id: int) -> None:
 
 
 def read_latest(spark: SparkSession, store: str, keys: list[str], empty: DataFrame) -> DataFrame:
-    """Per key, the rows written by the latest batch that touched it."""
+    """Per key, the rows written by the latest batch that touched it.
+
+    Starts from the newest snapshot written by ``compact_log`` (if any) and
+    reads only the batches after it.
+    """
     from pyspark.sql import functions as F
 
-    log = read_finished(spark, store, "batch", empty)
+    bases = finished(spark, store, "base")
+    start = max(bases) if bases else -1
+    log = read_finished(spark, store, "batch", empty, after=start)
+    if bases:
+        base = spark.read.parquet(bases[start]).withColumn("batch", F.lit(start).cast("long"))
+        log = base.unionByName(log)
     latest = log.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return log.join(latest, keys + ["batch"], "left_semi").drop("batch")
+
+
+def compact_log(spark: SparkSession, store: str, keys: list[str], empty: DataFrame) -> int | None:
+    """Snapshot the latest rows per key as ``base=<n>``, n the newest finished
+    batch, so later reads skip every batch up to n.  Returns n (None when the
+    log is empty).  Nothing is removed."""
+    batches = finished(spark, store, "batch")
+    if not batches:
+        return None
+    newest = max(batches)
+    if newest not in finished(spark, store, "base"):
+        write_once(read_latest(spark, store, keys, empty), store, "base", newest)
+    return newest

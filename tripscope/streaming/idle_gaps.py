@@ -25,7 +25,7 @@ from tripscope.operators import cleaning as CL
 from tripscope.operators import spatial as SP
 from tripscope.session import run_dir
 from tripscope.sources import gps as G
-from tripscope.streaming.common import append_batch, read_latest, run_to_end, stream_table
+from tripscope.streaming.common import append_batch, compact_log, read_latest, run_to_end, stream_table
 
 DAY = 86400
 TRIP_FIELDS = ["license", "pickup_s", "dropoff_s", "dropoff_x", "dropoff_y", "borough"]
@@ -149,6 +149,11 @@ def driver_idle_gaps_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return within.unionByName(bridges)
 
 
+def compact_driver_idle_gaps(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the idle-gap result log of a stream in ``out_dir`` (safe while it runs)."""
+    return compact_log(spark, f"{out_dir}/result", ["_driver", "_bucket"], spark.createDataFrame([], OUTPUT))
+
+
 def streaming_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per pair of a driver's consecutive cleaned trips: licence, dropoff borough of the earlier trip, wait."""
     out_dir = out_dir or run_dir(spark, "stream-idle-gaps")
