@@ -1,4 +1,5 @@
-"""Feature ranking and point location against polygon layers.
+"""Spatial operators: feature ranking, point location, shape-to-shape joins
+and lines crossing shapes.
 
 Point location is a grid-cell equi-join.  Each polygon's bounding box is cut
 into square cells; per cell we keep, for every polygon whose box covers it,
@@ -7,10 +8,14 @@ from a point in that band can cross, and all a boundary test needs).  The
 cell index is built from the polygon layer alone, so its size is bounded by
 the layer, never by the trips; it is broadcast only when a size bound
 computed from the layer is below a limit, and joined with a shuffle
-otherwise.  Points join on their
-cell with a left join, so the point rows never move between tasks and every
-point is kept; the first candidate, in priority order, whose interior holds
-the point gives the label.
+otherwise.  Points join on their cell with a left join, so the point rows
+never move between tasks and every point is kept; the first candidate, in
+priority order, whose interior holds the point gives the label.
+
+Shape-to-shape joins find candidate pairs with a grid-cell equi-join of the
+two layers' boxes and test each pair exactly in an Arrow UDF.  Lines are
+tested against a broadcast shape layer inside ``mapInPandas``, or through a
+grid-cell candidate join when the layer is too large to broadcast.
 """
 
 from __future__ import annotations
