@@ -6,9 +6,11 @@ task, and a placeholder licence (or the null licence, which counts as one
 driver) can hold a large share of all rows.  So the window is split: rows are
 partitioned by (driver, time bucket of the pickup), numbered and paired
 inside each bucket, and only the bucket edges are stitched together through
-a per-(driver, bucket) table, whose size is the number of busy driver-days,
-not the number of trips.  Because the bucket is a monotone function of the
-first sort key, the result equals the unsplit window's.
+a per-(driver, bucket) table, whose size is the number of busy driver-hours,
+at most the number of trips and usually far fewer.  With hour buckets a
+licence holding a third of all rows is spread over all of its hours.
+Because the bucket is a monotone function of the first sort key, the result
+equals the unsplit window's.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 SEQUENCE_ORDER = ("pickup_ts", "dropoff_ts", "dropoff_x", "dropoff_y", "pickup_x", "pickup_y")
 GAP_ORDER = ("pickup_ts", "dropoff_ts", "dropoff_x", "dropoff_y")
-DAY = 86400
+HOUR = 3600
 
 
 def _keyed(trips: DataFrame, bucket_seconds: int, stage_to: str | None) -> DataFrame:
@@ -35,7 +37,7 @@ def _keyed(trips: DataFrame, bucket_seconds: int, stage_to: str | None) -> DataF
     return keyed
 
 
-def driver_sequence(trips: DataFrame, order=SEQUENCE_ORDER, bucket_seconds: int = DAY,
+def driver_sequence(trips: DataFrame, order=SEQUENCE_ORDER, bucket_seconds: int = HOUR,
                     stage_to: str | None = None) -> DataFrame:
     """Add ``trip_seq``: 1, 2, ... within each driver in ``order``.
 
@@ -57,7 +59,7 @@ def driver_sequence(trips: DataFrame, order=SEQUENCE_ORDER, bucket_seconds: int
             .drop("_driver", "_bucket", "_local", "_n", "_offset"))
 
 
-def driver_gaps(trips: DataFrame, order=GAP_ORDER, bucket_seconds: int = DAY,
+def driver_gaps(trips: DataFrame, order=GAP_ORDER, bucket_seconds: int = HOUR,
                 stage_to: str | None = None) -> DataFrame:
     """Pair each trip with the driver's next trip in ``order``.
 
