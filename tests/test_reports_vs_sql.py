@@ -87,3 +87,18 @@ def test_matches_sql_medium(spark, medium, job, sql):
 
 def test_quarantine_matches_sql(spark, small):
     assert_matches_sql(GR.quarantine_gps_rows(spark, small), small, GR.QUARANTINE_GPS_ROWS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (TR.hourly_pickups, TR.HOURLY_PICKUPS_SQL),
+    (TR.trip_time_parts, TR.TRIP_TIME_PARTS_SQL),
+    (BR.borough_hour_density, BR.BOROUGH_HOUR_DENSITY_SQL),
+    (GR.parse_gps_trips, GR.PARSE_GPS_TRIPS_SQL),
+], ids=["hourly_pickups", "trip_time_parts", "borough_hour_density", "parse_gps_trips"])
+def test_results_do_not_depend_on_the_session_zone(spark, small, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(job(spark, small), small, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
