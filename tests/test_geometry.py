@@ -246,3 +246,19 @@ def test_lines_cross_polygons(spark):
     b = SP.shapes(feature_rows(spark, [holed]), "feature_no")
     got = sorted(r.a_feature_no for r in SP.spatial_join(a, b, "crosses").collect())
     assert got == [0, 2, 5]
+
+
+def test_lines_cross_lines(spark):
+    def line(*pts):
+        return {"type": "LineString", "coordinates": [list(p) for p in pts]}
+
+    base = [line((0, 0), (4, 4))]
+    others = [line((0, 4), (4, 0)),            # X through the middle
+              line((4, 4), (6, 0)),            # meets at an end point only
+              line((1, 1), (3, 3)),            # runs along it
+              line((0, 1), (1, 2)),            # parallel, apart
+              line((2, 0), (2, 2), (5, 2))]    # touches at (2, 2) on a vertex of its own path, crossing through
+    a = SP.shapes(feature_rows(spark, base), "feature_no")
+    b = SP.shapes(feature_rows(spark, others), "feature_no")
+    got = sorted(r.b_feature_no for r in SP.spatial_join(a, b, "crosses").collect())
+    assert got == [0, 4]

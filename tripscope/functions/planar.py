@@ -164,6 +164,30 @@ def line_crosses(line_flat, polygon_flat, tol: float = TOLERANCE) -> bool:
     return bool((loc == INSIDE).any() and (loc == OUTSIDE).any())
 
 
+def lines_cross(a_flat, b_flat, tol: float = TOLERANCE) -> bool:
+    """Two polylines cross when their interiors meet in isolated points: they
+    share a point that is an end of neither line, and no piece of one runs
+    along the other."""
+    a, b = as_edges(a_flat), as_edges(b_flat)
+    if len(a) == 0 or len(b) == 0:
+        return False
+    loc, _, _ = classify_pieces(a, b, tol)
+    if (loc == BOUNDARY).any():
+        # A piece of one line lies on the other: they share a segment.
+        return False
+    ends = np.array([a[0, :2], a[-1, 2:], b[0, :2], b[-1, 2:]])
+    for seg in a:
+        for t in _split_points(seg[None, :], b, tol)[0]:
+            if np.isnan(t):
+                continue
+            px, py = seg[0] + t * (seg[2] - seg[0]), seg[1] + t * (seg[3] - seg[1])
+            near_b = point_segment_d2([px], [py], b).min() <= tol * tol
+            at_end = (np.hypot(ends[:, 0] - px, ends[:, 1] - py) <= tol).any()
+            if near_b and not at_end:
+                return True
+    return False
+
+
 def segments_cross(segs: np.ndarray, e: np.ndarray, tol: float = TOLERANCE, chunk: int = 512) -> np.ndarray:
     """For each segment (x1, y1, x2, y2): does its interior meet both the
     interior and the exterior of the shape with edges ``e``?"""

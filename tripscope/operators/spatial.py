@@ -127,9 +127,9 @@ def _flat_edges(geometry: Column) -> Column:
 
 
 def shapes(features: DataFrame, *keep: str) -> DataFrame:
-    """Feature rows reduced to ``keep`` columns, flat ``edges`` and ``box``."""
-    return features.select(*keep, _flat_edges(F.col("geometry")).alias("edges"),
-                           bbox(F.col("geometry")).alias("box"))
+    """Feature rows reduced to ``keep`` columns, ``type``, flat ``edges`` and ``box``."""
+    return features.select(*keep, F.col("geometry.type").alias("type"),
+                           _flat_edges(F.col("geometry")).alias("edges"), bbox(F.col("geometry")).alias("box"))
 
 
 def _cells(df: DataFrame, prefix: str, cell: float, grow: float) -> DataFrame:
@@ -213,11 +213,26 @@ def touch_pairs(rel: Column) -> Column:
 PREDICATES = ("intersects", "contains", "within", "overlaps", "touches", "distance", "crosses")
 
 
-def _crosses_edges(a, b):
-    return pd.Series([planar.line_crosses(x, y) for x, y in zip(a, b)], dtype=bool)
+_LINES = ("LineString", "MultiLineString")
+_AREAS = ("Polygon", "MultiPolygon")
 
 
-_crosses_edges.__annotations__ = {"a": pd.Series, "b": pd.Series, "return": pd.Series}
+def _crosses(a_type, a, b_type, b) -> bool:
+    if a_type in _LINES and b_type in _AREAS:
+        return planar.line_crosses(a, b)
+    if a_type in _AREAS and b_type in _LINES:
+        return planar.line_crosses(b, a)
+    if a_type in _LINES and b_type in _LINES:
+        return planar.lines_cross(a, b)
+    return False
+
+
+def _crosses_edges(at, a, bt, b):
+    return pd.Series([_crosses(*row) for row in zip(at, a, bt, b)], dtype=bool)
+
+
+_crosses_edges.__annotations__ = {"at": pd.Series, "a": pd.Series, "bt": pd.Series, "b": pd.Series,
+                                  "return": pd.Series}
 
 
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance: float = 0.0,
@@ -228,8 +243,9 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance
     lies in right; ``overlaps``: interiors share area and each has interior
     outside the other; ``touches``: they meet but the interiors do not;
     ``intersects``: they share a point; ``distance``: within
-    ``max_distance``, with the distance; ``crosses``: a line of the left
-    layer runs both inside and outside a polygon of the right layer.
+    ``max_distance``, with the distance; ``crosses``: a line runs both
+    inside and outside a polygon, or two lines meet in isolated points that
+    end neither of them.
     Columns are prefixed ``a_`` (left) and ``b_`` (right), plus ``rel``
     (for ``crosses``, a boolean).  Shapes disjoint from a whole layer are
     ``left.join(spatial_join(left, right, "intersects"), ..., "left_anti")``.
@@ -242,8 +258,8 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance
         ship_by_value()
         slots = min(left.sparkSession.sparkContext.defaultParallelism, 256)
         flag = F.pandas_udf(_crosses_edges, "boolean")
-        return (candidates.repartition(slots).withColumn("rel", flag(F.col("a_edges"), F.col("b_edges")))
-                .where(F.col("rel")))
+        rel = flag(F.col("a_type"), F.col("a_edges"), F.col("b_type"), F.col("b_edges"))
+        return candidates.repartition(slots).withColumn("rel", rel).where(F.col("rel"))
     pairs = relate_pairs(candidates)
     rel = F.col("rel")
     keep = {
