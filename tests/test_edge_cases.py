@@ -37,6 +37,7 @@ def trips(spark, rows):
 
 
 def trip(p, d, pz=1, dz=2, pc=1, fare=10.0, tip=0.0, total=10.0):
+    """A made-up trip row for the test."""
     return (ts(p), ts(d), pz, dz, pc, fare, tip, total)
 
 
@@ -104,6 +105,7 @@ def test_duration_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", prev)
 
 
+# Made up for the test: one well-formed GPS row, varied field by field below.
 GPS_ROW = dict(medallion="M", hack_license="D1", vendor_id="V", rate_code="1", store_and_fwd_flag=None,
                pickup_datetime="2013-01-07 08:05:00", dropoff_datetime="2013-01-07 08:15:00",
                passenger_count="1", trip_time_in_secs="600", trip_distance="1.0",

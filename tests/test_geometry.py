@@ -26,6 +26,7 @@ def square(x0, y0, x1, y1):
 
 
 def feature_rows(spark, geoms, props=None, ids=None):
+    """Made-up GeoJSON features for the test, numbered in order."""
     rows = []
     for i, g in enumerate(geoms):
         f = {"type": "Feature", "properties": (props or [{}] * len(geoms))[i], "geometry": g}

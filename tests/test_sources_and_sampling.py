@@ -14,6 +14,7 @@ from tripscope.sources import geojson as GJ
 
 
 def test_geojson_files_feature_and_collection(spark, tmp_path):
+    # Made-up GeoJSON files for the test.
     square = [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]
     collection = {"type": "FeatureCollection", "features": [
         {"type": "Feature", "id": 3, "properties": {"a": 1}, "geometry": {"type": "Polygon", "coordinates": square}},
