@@ -43,3 +43,17 @@ def test_zone_job_writes_side_tables_and_cells(spark, small, tmp_path):
     cells = SK.read_cells(spark, f"{out}/cells")
     flow = ZR.zone_net_flow(spark, small)
     assert rows_of(SK.scan_cells(cells, flow.schema, "zone_id").collect()) == rows_of(flow.collect())
+
+
+def test_staging_rerun_on_the_export(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+    out = str(tmp_path / "staged")
+    source = spark.read.parquet(f"{small}/green_trips.parquet")
+    first = JB.stage_trips_parquet(spark, small, out_dir=out).count()
+    again = JB.stage_trips_parquet(spark, small, out_dir=out)
+    assert first == again.count() == source.count()
+    # A partial run (one date) replaces that date only and leaves the others as they were.
+    one_day = source.where(F.to_date("lpep_pickup_datetime") == F.lit("2020-02-03").cast("date")) \
+        .withColumn("pick_date", F.lit("2020-02-03").cast("date"))
+    SK.stage_parquet(one_day, out)
+    assert spark.read.parquet(out).count() == source.count()
