@@ -13,9 +13,11 @@ one with the smallest id stays.
 3. In every band bucket, each member is paired with the smallest one.  Pairs
    whose sketches rule the similarity out are dropped; the rest are confirmed on
    the full sets.
-4. Members of a bucket that are still in different components are then paired
-   with each other, sketched and confirmed likewise, so that no link is missed.
-   A large group of copies is one component by then and costs nothing here.
+4. Members outside the largest component of a bucket are compared with one of
+   its members, another in each bucket and turn; nearly all of a large group of
+   copies is one component by then.
+5. Members of a bucket that are still in different components are paired with
+   each other, sketched and confirmed likewise, so that no link is missed.
 
 A pair at the threshold shares no bucket with a chance of 5 in a million, and is
 ruled out by its sketches with one of less than 1 in 1,000.
@@ -37,6 +39,8 @@ WORDS, BANDS, ROWS, SKETCH_BITS = 5, 32, 4, 512
 SAMPLES = BANDS * ROWS
 #: Sketches may show a pair this much less similar than it is.
 SLACK = 0.17
+#: Times that members outside a bucket's largest component are compared with one of its members.
+TURNS = 2
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -88,11 +92,21 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd"])
 
 
+def _pack(items: np.ndarray) -> bytes:
+    """Six bytes of each hash; sets travel between machines."""
+    return items.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(value: pa.BinaryScalar) -> np.ndarray:
+    short = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(short, ((0, 0), (0, 2))).view(np.uint64).ravel()
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in T.slices(whole):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())],
+                [batch.column("doc_id"), pa.array([_pack(s) for s in shingle_sets(batch.column("text"))], pa.binary())],
                 ["doc_id", "items"])
 
 
@@ -101,7 +115,7 @@ def _similar(threshold: int):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = _unpack(x), _unpack(y)
                 both = np.concatenate([x, y])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
@@ -128,6 +142,24 @@ def _differing(x: str, y: str) -> F.Column:
     return sum(bits[1:], bits[0])
 
 
+def _likely(pairs: DataFrame, odd: DataFrame, most: int) -> DataFrame:
+    """The pairs (a, b) whose sketches differ in at most ``most`` bits."""
+    x, y = (odd.select(F.col("doc_id").alias(c), F.col("odd").alias(f"odd_{c}")) for c in "ab")
+    return pairs.join(x, "a").join(y, "b").where(_differing("odd_a", "odd_b") <= most).select("a", "b")
+
+
+def _apart(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """Members of buckets that hold several components: bucket, doc_id, component, the bucket's largest component
+    (``main``) and one of its members there (``one``), another in each turn."""
+    placed = (members.select("bucket", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)), "doc_id")).alias("one"))
+    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component", "one")).alias("top"))
+    mixed = mixed.where("parts > 1").select("bucket", F.col("top.component").alias("main"), F.col("top.one.doc_id").alias("one"))
+    return placed.join(mixed, "bucket")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """(doc_id, text) -> doc_id, n_shingles, component_id, kept; a row for each row.
 
@@ -146,29 +178,28 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     classes = made.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     first = (made.join(classes.select(*same, F.col("first_id").alias("doc_id")), [*same, "doc_id"], "left_semi")
              .dropDuplicates(["doc_id"]))
-    spots = first.select("doc_id", "odd", F.explode("bands").alias("bucket"))
-    hubs = spots.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = spots.join(hubs, "bucket").checkpoint()
-    hub_odd = first.select(F.col("doc_id").alias("hub"), F.col("odd").alias("hub_odd"))
-    pairs = (members.where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.first("odd").alias("odd"))
-             .join(hub_odd, "hub").where(_differing("odd", "hub_odd") <= most)
-             .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
-    links = _confirmed(docs, pairs, threshold)
+    odd = first.select("doc_id", "odd")
+    spots = first.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = spots.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = spots.join(shared, "bucket").checkpoint()
+    pairs = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = _confirmed(docs, _likely(pairs, odd, most), threshold)
     found = connected_components(links)
-
-    placed = (members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.mode("component").alias("main")).where("low < high").select("bucket", "main")
-    rest = placed.join(mixed, "bucket").select("bucket", "doc_id", "odd", "component", "main")
-    few = rest.where("component <> main").select("bucket", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "odd", "component")))
-    # pairs with a hub have been looked at; those within the main component need no link
-    cross = (few.join(rest, "bucket").where("x_component <> component and (component = main or x_doc_id < doc_id)")
+    for turn in range(TURNS):
+        apart = _apart(members, found, turn)
+        pairs = (apart.where("component <> main")
+                 .select(F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b")).distinct())
+        links = links.unionByName(_confirmed(docs, _likely(pairs, odd, most), threshold))
+        found = connected_components(links)
+
+    apart = _apart(members, found, TURNS)
+    apart = apart.join(odd, "doc_id")
+    few = apart.where("component <> main").select(
+        "bucket", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "odd", "component")))
+    pairs = (few.join(apart, "bucket").where("x_component <> component and (component = main or x_doc_id < doc_id)")
              .where(_differing("x_odd", "odd") <= most)
-             .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct()
-             .join(pairs, ["a", "b"], "left_anti"))
-    more = _confirmed(docs, cross, threshold)
-    found = connected_components(links.unionByName(more))
+             .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct())
+    found = connected_components(links.unionByName(_confirmed(docs, pairs, threshold)))
 
     named = (classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))

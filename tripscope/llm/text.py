@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 _U = np.uint64
@@ -35,6 +36,11 @@ def ship(*modules: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def extended(schema: StructType, more: str) -> StructType:
+    """The schema with the columns of a schema text added."""
+    return StructType([*schema.fields, *StructType.fromDDL(more).fields])
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the 64 bits of the result."""
     h = h ^ (h >> _U(33))
