@@ -64,7 +64,7 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each starts, with the end; null counts as empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column.cast(pa.binary()), b"").cast(pa.large_binary())
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None else np.zeros(0, np.uint8)
@@ -95,12 +95,20 @@ def words(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, at)
 
 
+class Ranges:
+    """Hashes of byte ranges, each in constant time; equal bytes have equal hashes wherever they stand."""
+
+    def __init__(self, raw: np.ndarray):
+        self.total = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_BYTE[raw] * _power(_BASE, len(raw)), out=self.total[1:])
+        self.back = _power(pow(_BASE, -1, 1 << 64), len(raw) + 1)
+
+    def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
 def hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, the same wherever the bytes stand."""
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE[raw] * _power(_BASE, len(raw)), out=total[1:])
-    back = _power(pow(_BASE, -1, 1 << 64), len(raw) + 1)
-    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    return Ranges(raw).hash(starts, ends)
 
 
 def joined(h: np.ndarray, n: int) -> np.ndarray:
