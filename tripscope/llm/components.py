@@ -1,6 +1,6 @@
 """Connected components of a link table, as joins and aggregations.
 
-Alternates two steps until nothing changes: every node points its larger
+Alternates two steps until every node points to the smallest one: every node points its larger
 neighbours, then its smaller ones, to the smallest node it knows.  The link
 table never grows, and each round ends in ``checkpoint()``, so a lost executor
 costs one round at most.
@@ -23,7 +23,15 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     else:
         own = least.select("a", F.col("m").alias("b"))
         moved = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(own)
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points to one other, which points to none."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                                          F.struct(F.col("b").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("end"))
+    nodes = ends.groupBy("end.id").agg(F.sum("end.out").alias("out"), F.max("end.into").alias("into"))
+    return nodes.where("out > 1 or (out = 1 and into = 1)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,11 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     now = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.expr("a + b").alias("both"))
            .where("both is not null and a <> b").drop("both").distinct().checkpoint())
-    before = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        before = state
-        now = _star(_star(now, True), False).checkpoint()
+    while not _settled(now):
+        now = _star(_star(now, True), False).distinct().checkpoint()
+    return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

@@ -5,8 +5,8 @@ similarity of at least 0.75; linked documents form a component, of which the
 one with the smallest id stays.
 
 1. One pass over the texts makes, for each document, the size and a 128-bit
-   fingerprint of its shingle set, MinHash samples folded into 32 bands of four,
-   and an odd sketch: every sample flips one bit of a 512-bit map, so that the
+   fingerprint of its shingle set, 32 bands of four MinHash samples, and an odd
+   sketch: each of 256 samples flips one bit of a 1024-bit map, so that the
    bits in which two maps differ tell how many samples differ, and tell high
    similarities apart best.
 2. Documents with equal sets become one class, and only its smallest id goes on.
@@ -20,7 +20,7 @@ one with the smallest id stays.
    each other, sketched and confirmed likewise, so that no link is missed.
 
 A pair at the threshold shares no bucket with a chance of 5 in a million, and is
-ruled out by its sketches with one of less than 1 in 1,000.
+ruled out by its sketches with one of about 1 in 1,000.
 """
 
 from __future__ import annotations
@@ -35,10 +35,11 @@ from pyspark.sql import functions as F
 from tripscope.llm import text as T
 from tripscope.llm.components import connected_components
 
-WORDS, BANDS, ROWS, SKETCH_BITS = 5, 32, 4, 512
-SAMPLES = BANDS * ROWS
+WORDS, BANDS, ROWS = 5, 32, 4
+#: The sketches use more samples than the bands, which makes them more exact.
+SAMPLES, SKETCH_BITS = 256, 1024
 #: Sketches may show a pair this much less similar than it is.
-SLACK = 0.17
+SLACK = 0.1
 #: Times that members outside a bucket's largest component are compared with one of its members.
 TURNS = 2
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,7 +83,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((0, 0, 0, None, None))
                     continue
                 samples = minhash(items)
-                bands = T.mix(T.joined(samples, ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64))
+                bands = T.mix(T.joined(samples[:BANDS * ROWS], ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64))
                 prints = [int(f(T.mix(items)).view(np.int64)) for f in (np.sum, np.bitwise_xor.reduce)]
                 rows.append((len(items), *prints, bands.view(np.int64), odd_sketch(samples)))
             size, a, b, bands, odd = zip(*rows)
@@ -128,9 +129,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) that are linked, by their full sets."""
     T.ship(__name__)
     pairs = pairs.checkpoint()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (docs.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items binary")
-            .dropDuplicates(["doc_id"]).checkpoint())
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = docs.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items binary").checkpoint()
     x = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
@@ -160,12 +160,17 @@ def _apart(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
     return placed.join(mixed, "bucket")
 
 
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links."""
+    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """(doc_id, text) -> doc_id, n_shingles, component_id, kept; a row for each row.
 
     ``threshold`` is the least similarity in percent.  A document without words
-    is linked with nothing.  Rows of one id count as one document with the text
-    of any of them; a row whose id is null is linked with nothing and kept.
+    is linked with nothing.  Rows of one id count as one document with any
+    of their texts; a row whose id is null is linked with nothing and kept.
     Other columns are ignored.
     """
     T.ship(__name__)
@@ -183,23 +188,22 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     shared = spots.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = spots.join(shared, "bucket").checkpoint()
     pairs = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(docs, _likely(pairs, odd, most), threshold)
-    found = connected_components(links)
+    found = connected_components(_confirmed(docs, _likely(pairs, odd, most), threshold))
     for turn in range(TURNS):
         apart = _apart(members, found, turn)
         pairs = (apart.where("component <> main")
                  .select(F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b")).distinct())
-        links = links.unionByName(_confirmed(docs, _likely(pairs, odd, most), threshold))
-        found = connected_components(links)
+        found = _joined(found, _confirmed(docs, _likely(pairs, odd, most), threshold))
 
     apart = _apart(members, found, TURNS)
-    apart = apart.join(odd, "doc_id")
+    apart = apart.join(first.select("doc_id", "odd", "bands"), "doc_id")
     few = apart.where("component <> main").select(
-        "bucket", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "odd", "component")))
+        "bucket", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "odd", "bands", "component")))
     pairs = (few.join(apart, "bucket").where("x_component <> component and (component = main or x_doc_id < doc_id)")
              .where(_differing("x_odd", "odd") <= most)
+             .where(F.array_intersect("bands", "x_bands")[0] == F.col("bucket"))  # once, not in each bucket they share
              .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct())
-    found = connected_components(links.unionByName(_confirmed(docs, pairs, threshold)))
+    found = _joined(found, _confirmed(docs, pairs, threshold))
 
     named = (classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))
