@@ -6,7 +6,7 @@ one with the smallest id stays.
 
 1. One pass over the texts makes, for each document, the size and a 128-bit
    fingerprint of its shingle set, 32 bands of four MinHash samples, and an odd
-   sketch: each of 256 samples flips one bit of a 1024-bit map, so that the
+   sketch: each of 512 samples flips one bit of a 2048-bit map, so that the
    bits in which two maps differ tell how many samples differ, and tell high
    similarities apart best.
 2. Documents with equal sets become one class, and only its smallest id goes on.
@@ -37,9 +37,9 @@ from tripscope.llm.components import connected_components
 
 WORDS, BANDS, ROWS = 5, 32, 4
 #: The sketches use more samples than the bands, which makes them more exact.
-SAMPLES, SKETCH_BITS = 256, 1024
+SAMPLES, SKETCH_BITS = 512, 2048
 #: Sketches may show a pair this much less similar than it is.
-SLACK = 0.1
+SLACK = 0.066
 #: Times that members outside a bucket's largest component are compared with one of its members.
 TURNS = 2
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
