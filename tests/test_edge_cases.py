@@ -220,14 +220,13 @@ def test_csv_round_trip_keeps_nulls(spark, tmp_path):
         SK.write_report_csv(df, str(tmp_path / "r"))
 
 
-@pytest.mark.parametrize("cluster", [False, True])
-def test_staging_rerun_does_not_double_rows(spark, tmp_path, cluster):
+def test_staging_rerun_does_not_double_rows(spark, tmp_path):
     df = spark.createDataFrame([(1, "2020-01-01"), (2, "2020-01-02"), (3, "2020-01-03")], "v int, d string") \
         .withColumn("pick_date", F.col("d").cast("date")).drop("d")
     out = str(tmp_path / "stage")
-    SK.stage_parquet(df.where("v < 3"), out, cluster=cluster)
-    SK.stage_parquet(df.where("v < 3"), out, cluster=cluster)
-    again = SK.stage_parquet(df.where("v > 1"), out, cluster=cluster)
+    SK.stage_parquet(df.where("v < 3"), out)
+    SK.stage_parquet(df.where("v < 3"), out)
+    again = SK.stage_parquet(df.where("v > 1"), out)
     assert sorted(r.v for r in again.collect()) == [1, 2, 3]
 
 
@@ -293,3 +292,17 @@ def test_daily_job_rejects_an_export_in_another_layout(spark, small, tmp_path):
     with pytest.raises(TRP.LayoutError):
         JB.daily_trip_report(spark, str(tables), out_dir=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_a_trailing_newline_is_malformed(spark):
+    from tripscope.functions.parsing import strict_double, strict_utc_timestamp
+    rows = spark.createDataFrame([("2013-01-01 10:00:00\n", "1.5\n"), ("2013-01-01 10:00:00", "1.5 ")], "t string, x string")
+    got = rows.select(strict_utc_timestamp(F.col("t")).isNull().alias("t"), strict_double(F.col("x")).isNull().alias("x")).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
+
+
+def test_staging_writes_few_files_for_a_date(spark, tmp_path):
+    df = spark.range(0, 16000, numPartitions=16).select(
+        "id", F.expr("date_add(date'2020-01-01', cast(id % 31 as int))").alias("pick_date"))
+    SK.stage_parquet(df, str(tmp_path / "stage"))
+    assert len(list((tmp_path / "stage").glob("*/*.parquet"))) <= 40

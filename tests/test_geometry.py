@@ -263,3 +263,16 @@ def test_lines_cross_lines(spark):
     b = SP.shapes(feature_rows(spark, others), "feature_no")
     got = sorted(r.b_feature_no for r in SP.spatial_join(a, b, "crosses").collect())
     assert got == [0, 4]
+
+
+def test_a_line_around_a_square_does_not_meet_it(spark):
+    around = {"type": "LineString", "coordinates": [[-1, 5], [-1, -1], [5, -1], [5, 5]]}
+    inside = {"type": "LineString", "coordinates": [[1, 1], [2, 3], [3, 1]]}
+    lines = SP.shapes(feature_rows(spark, [around, inside]), "feature_no")
+    areas = SP.shapes(feature_rows(spark, [rect(0, 0, 4, 4)]), "feature_no")
+
+    def hits(predicate):
+        return sorted(r.a_feature_no for r in SP.spatial_join(lines, areas, predicate).collect())
+
+    assert hits("crosses") == [] and hits("overlaps") == []
+    assert hits("intersects") == [1] and hits("within") == [1]

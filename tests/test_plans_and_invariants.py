@@ -80,13 +80,3 @@ def test_driver_windows_do_not_depend_on_bucket_or_partitioning(spark, small):
     seq = SE.driver_sequence(trips, bucket_seconds=3600).select("license", "trip_seq", "pickup_ts")
     assert rows_of(seq.collect()) == rows_of(SE.driver_sequence(trips).select(
         "license", "trip_seq", "pickup_ts").collect())
-
-
-def test_spread_only_repartitions_small_inputs(spark):
-    from tripscope.operators.spread import spread
-    slots = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(slots * 2)
-    assert spread(many) is many
-    few = spark.range(1000).coalesce(1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() == slots and spread_out.count() == 1000

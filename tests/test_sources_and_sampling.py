@@ -87,3 +87,14 @@ def test_keyed_sample_matches_md5_rule(spark):
     expected = {str(i) for i in range(2000)
                 if int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.1}
     assert got == expected and 100 < len(got) < 300
+
+
+def test_seeded_sample_does_not_depend_on_file_splits(spark, medium):
+    found = []
+    for size in ("64k", "256k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found.append(sorted(map(str, TR.sample_trips(spark, medium, fraction=0.05, seed=7).collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] == found[2] and found[0]

@@ -51,13 +51,15 @@ def polygon_area(geometry: Column) -> Column:
 def edges(geometry: Column) -> Column:
     """All ring edges as ``array<struct<x1, y1, x2, y2>>``, zero-length edges dropped.
 
-    An unclosed ring is closed implicitly.
+    An unclosed ring of a polygon is closed implicitly; a line is not.
     """
+    closed = geometry["type"].isin("Polygon", "MultiPolygon")
+
     def ring_edges(ring: Column) -> Column:
         n = F.size(ring)
-        return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
+        return F.slice(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
             ring[i][0].alias("x1"), ring[i][1].alias("y1"),
-            ring[(i + 1) % n][0].alias("x2"), ring[(i + 1) % n][1].alias("y2")))
+            ring[(i + 1) % n][0].alias("x2"), ring[(i + 1) % n][1].alias("y2"))), 1, F.when(closed, n).otherwise(n - 1))
 
     all_edges = F.flatten(F.flatten(F.transform(geometry["parts"],
                                                 lambda part: F.transform(part, ring_edges))))

@@ -78,14 +78,3 @@ def finish(df: DataFrame, keys: list[str], prefix: str = "", with_duration: bool
         else:
             cols.append((F.col("duration_sum") / F.col("row_count")).alias(prefix + "avg_duration"))
     return df.select(*cols)
-
-
-def side_columns(prefix: str, with_duration: bool = False) -> list[str]:
-    names = list(ADDITIVE) + (["avg_duration"] if with_duration else [])
-    return [prefix + n for n in names]
-
-
-def net_columns(left: str = "pickup_", right: str = "dropoff_", prefix: str = "net_",
-                names=ADDITIVE) -> list[Column]:
-    """Left minus right for each additive metric; null when either side is null."""
-    return [(F.col(left + n) - F.col(right + n)).alias(prefix + n) for n in names]

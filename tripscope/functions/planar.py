@@ -77,9 +77,17 @@ def _split_points(own: np.ndarray, other: np.ndarray, tol: float) -> np.ndarray:
     return np.concatenate([ends, t, tv], axis=1)
 
 
-def classify_pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE):
+def encloses(e: np.ndarray) -> bool:
+    """Whether the edges form closed rings, and so have an inside."""
+    _, ends = np.unique(np.vstack([e[:, :2], e[:, 2:]]), axis=0, return_counts=True)
+    return bool((ends % 2 == 0).all())
+
+
+def classify_pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE, lines: bool = False):
     """Pieces of ``own``'s boundary against ``other``.
 
+    With ``lines`` either may be a line, which has no inside.
+
     Returns (location, interior_side_location, length) arrays; the side
     location is that of a point just off the piece on ``own``'s interior
     side, and only set (else 2) for pieces on ``other``'s boundary.
@@ -99,9 +107,11 @@ def classify_pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE):
     mx = own[rows, 0] + d[rows, 0] * mid
     my = own[rows, 1] + d[rows, 1] * mid
     normals = np.column_stack([-d[rows, 1], d[rows, 0]]) / seg_len[rows, None]
+    inside = INSIDE if not lines or encloses(other) else OUTSIDE
     loc = locate(mx, my, other, tol)
+    loc[loc == INSIDE] = inside
     side = np.full(loc.shape, 2)
-    on = np.nonzero(loc == BOUNDARY)[0]
+    on = np.nonzero(loc == BOUNDARY)[0] if not lines or encloses(own) else []
     if len(on):
         nrm = normals[on]
         delta = np.maximum(np.minimum(1e-7, lengths[on] / 4), 2 * tol)[:, None]
@@ -112,6 +122,7 @@ def classify_pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE):
         probe = np.where(plus_in[:, None], plus, minus)
         has_side = plus_in | minus_in
         side_loc = locate(probe[:, 0], probe[:, 1], other, tol)
+        side_loc[side_loc == INSIDE] = inside
         side[on] = np.where(has_side, side_loc, 2)
     return loc, side, lengths
 
@@ -135,10 +146,10 @@ def segment_distance(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def relate(a_flat, b_flat, tol: float = TOLERANCE) -> dict:
-    """Relations between two polygonal shapes given as flat edge arrays."""
+    """Relations between two shapes, polygons or lines, given as flat edge arrays."""
     a, b = as_edges(a_flat), as_edges(b_flat)
-    a_loc, a_side, a_len = classify_pieces(a, b, tol)
-    b_loc, b_side, _ = classify_pieces(b, a, tol)
+    a_loc, a_side, a_len = classify_pieces(a, b, tol, lines=True)
+    b_loc, b_side, _ = classify_pieces(b, a, tol, lines=True)
     distance = segment_distance(a, b)
     a_in, b_in = (a_loc == INSIDE).any(), (b_loc == INSIDE).any()
     meets = bool(distance <= tol or a_in or b_in)

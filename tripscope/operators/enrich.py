@@ -68,9 +68,16 @@ def sample_trips(trips: DataFrame, fraction: float = 0.001, seed: int | None = N
     is kept when the first 32 bits of the MD5 of its key text, as a fraction
     of 2^32, fall below ``fraction``.  The same rows come back whatever the
     partitioning, and other engines can reproduce the sample.
+
+    With only a ``seed``, the decision is a function of the row's place in its
+    file, so the same seed gives the same rows however the files are split;
+    ``trips`` must be read from files.
     """
     if key is None:
-        return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+        if seed is None:
+            return trips.sample(withReplacement=False, fraction=fraction)
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+        return trips.where(F.pmod(place, F.lit(1 << 40)) < fraction * (1 << 40))
     text = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
     position = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / float(1 << 32)
     return trips.where(position < fraction)

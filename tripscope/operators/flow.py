@@ -66,12 +66,6 @@ def _net(name: str):
     return (F.col("pickup_" + name) - F.col("dropoff_" + name)).cast("long").alias("net_" + name)
 
 
-def prefix_metrics(df: DataFrame, key: str, prefix: str, metrics=M.ADDITIVE) -> DataFrame:
-    """A zone-level table with its key renamed ``zone_id`` and the additive
-    metrics prefixed by side (``pickup_`` or ``dropoff_``)."""
-    return df.select(F.col(key).alias("zone_id"), *[F.col(m).alias(prefix + m) for m in metrics])
-
-
 def zone_net_flow(trips: DataFrame, metrics=M.ADDITIVE) -> DataFrame:
     """Per zone seen on either side: pickup_*, dropoff_* and net_* metrics."""
     grouped = (endpoints(add_duration(trips)).groupBy("zone_id")

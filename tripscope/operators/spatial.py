@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from tripscope.functions import planar
 from tripscope.functions.geometry import TOLERANCE, bbox, edges, polygon_area, strictly_inside
 from tripscope.functions.planar import relate, segments_cross
-from tripscope.operators.spread import spread
 
 DEFAULT_CELL = 0.01
 # Largest cell index, in rows times edges, that is broadcast to every task.
@@ -106,9 +105,7 @@ def locate_points(points: DataFrame, x: str, y: str, features: DataFrame, label:
     if fits:
         index = F.broadcast(index)
     px, py = F.col(x), F.col(y)
-    # The polygon tests cost far more than the scan: when the points come
-    # from fewer splits than task slots, spread them first.
-    keyed = spread(points).withColumns({"_cx": F.floor(px / cell), "_cy": F.floor(py / cell)})
+    keyed = points.withColumns({"_cx": F.floor(px / cell), "_cy": F.floor(py / cell)})
     joined = keyed.join(index, (F.col("_cx") == F.col("cx")) & (F.col("_cy") == F.col("cy")), "left")
     hit = F.try_element_at(F.filter("candidates", lambda c: strictly_inside(c["edges"], px, py, tol)), F.lit(1))
     return (joined.withColumn(out, F.coalesce(hit["label"], F.lit(default)))
@@ -189,10 +186,8 @@ def relate_pairs(pairs: DataFrame) -> DataFrame:
     side's interior reaches the other's exterior (holes are exterior);
     ``rel.shared_length``: length of boundary in common; ``rel.distance``.
     """
-    # Candidate pairs are few but each costs real work: spread them over the
-    # task slots (at most 256 tasks: shape layers yield thousands of pairs,
-    # not millions) before the Arrow UDF.
-    slots = min(pairs.sparkSession.sparkContext.defaultParallelism, 256)
+    # Candidate pairs are small but each costs real work: use all task slots.
+    slots = pairs.sparkSession.sparkContext.defaultParallelism
     return (pairs.repartition(slots)
             .withColumn("rel", _relate_udf()(F.col("a_edges"), F.col("b_edges"))))
 
@@ -256,7 +251,7 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance
     candidates = candidate_pairs(left, right, cell=cell, within=within)
     if predicate == "crosses":
         ship_by_value()
-        slots = min(left.sparkSession.sparkContext.defaultParallelism, 256)
+        slots = left.sparkSession.sparkContext.defaultParallelism
         flag = F.pandas_udf(_crosses_edges, "boolean")
         rel = flag(F.col("a_type"), F.col("a_edges"), F.col("b_type"), F.col("b_edges"))
         return candidates.repartition(slots).withColumn("rel", rel).where(F.col("rel"))
@@ -392,7 +387,7 @@ def crossing_counts(segments: DataFrame, layer: DataFrame, key: str,
     ship_by_value()
     key_type = layer.schema[key].dataType.simpleString()
     run = _crossing_batches(layer_bc, [], coords, tol, pairs=False)
-    partial = spread(segments.select(*coords)).mapInPandas(run, f"_key {key_type}, n long")
+    partial = segments.select(*coords).mapInPandas(run, f"_key {key_type}, n long")
     return partial.groupBy(F.col("_key").alias(key)).agg(F.sum("n").alias("crossings"))
 
 
@@ -410,5 +405,5 @@ def crossing_pairs(segments: DataFrame, ids: list[str], layer: DataFrame, key: s
     key_type = layer.schema[key].dataType.simpleString()
     id_schema = ", ".join(f"`{c}` {segments.schema[c].dataType.simpleString()}" for c in ids)
     run = _crossing_batches(layer_bc, ids, coords, tol, pairs=True)
-    out = spread(segments.select(*ids, *coords)).mapInPandas(run, f"{id_schema}, _key {key_type}")
+    out = segments.select(*ids, *coords).mapInPandas(run, f"{id_schema}, _key {key_type}")
     return out.withColumnRenamed("_key", key)

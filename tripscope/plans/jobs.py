@@ -131,11 +131,14 @@ def hour_band_flow_report(spark: SparkSession, tables_dir: str, bands=None,
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      single_file: bool = True) -> DataFrame:
-    """Export the daily pickup report as headed CSV and read it back."""
+                      single_file: bool = False, overwrite: bool = False) -> DataFrame:
+    """Export the daily pickup report as headed CSV and read it back.
+
+    ``single_file`` asks for one part file; a folder that exists is replaced only with ``overwrite``.
+    """
     from tripscope.plans.time_reports import daily_pickups
     out_dir = out_dir or run_dir(spark, "daily-report-csv")
-    SK.write_report_csv(daily_pickups(spark, tables_dir), out_dir, single_file=single_file)
+    SK.write_report_csv(daily_pickups(spark, tables_dir), out_dir, single_file=single_file, overwrite=overwrite)
     return SK.read_report_csv(spark, out_dir, DAILY_SCHEMA)
 
 

@@ -75,9 +75,11 @@ def write_zone_feature_collections(spark: SparkSession, tables_dir: str,
     collections = GJ.feature_collections(docs, "borough")
     out_dir = out_dir or run_dir(spark, "zone-collections")
     GJ.write_documents(collections, out_dir, "borough")
-    written = spark.read.text(out_dir).withColumnRenamed("value", "collection")
-    counts = F.size(F.variant_get(F.parse_json("collection"), "$.features", "array<variant>"))
-    return written.select(F.col("borough").cast("string"), counts.cast("int").alias("feature_count"),
+    written = spark.read.text(out_dir).select(F.col("value").alias("collection"))
+    parsed = F.parse_json("collection")
+    counts = F.size(F.variant_get(parsed, "$.features", "array<variant>"))
+    # the name as the features have it; a folder name may not keep it
+    return written.select(F.try_variant_get(parsed, "$.features[0].properties.borough", "string").alias("borough"), counts.cast("int").alias("feature_count"),
                           "collection")
 
 

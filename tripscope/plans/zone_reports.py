@@ -10,7 +10,7 @@ from tripscope.operators import enrich as E
 from tripscope.operators import flow as FL
 from tripscope.operators import rollups as R
 from tripscope.plans.time_reports import green_after, read_yellow, read_zones
-from tripscope.sources.geojson import read_features
+from tripscope.sources.geojson import property_value, read_features
 from tripscope.sources.tables import table_path
 
 
@@ -52,7 +52,7 @@ def band_net_flow(spark: SparkSession, tables_dir: str, bands=None) -> DataFrame
 def zone_shapes_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone ids that have a shape (the LocationID property of zone features)."""
     features = read_features(spark, table_path(tables_dir, "zone_features"))
-    return (features.select(F.col("properties")["LocationID"].cast("int").alias("zone_id"))
+    return (features.select(property_value(F.col("properties"), "LocationID", "int").alias("zone_id"))
             .where(F.col("zone_id").isNotNull()).distinct())
 
 

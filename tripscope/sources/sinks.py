@@ -42,38 +42,18 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 # Parquet staging
 
 
-def stage_parquet(df: DataFrame, path: str, partition_by=("pick_date",), cluster: bool | None = None) -> DataFrame:
+def stage_parquet(df: DataFrame, path: str, partition_by=("pick_date",)) -> DataFrame:
     """Write ``df`` to Parquet partitioned by ``partition_by`` and read it back.
 
     Only the partitions present in ``df`` are replaced, so a re-run (whole,
     or after a stop part way through) never doubles a row and leaves other
-    partitions untouched.
-
-    By default nothing is shuffled: each task sorts its own rows by the
-    partition columns and writes the partitions it holds, which suits
-    exports that arrive roughly in date order.  With ``cluster`` the rows are
-    first range-partitioned by the partition columns and a hash of the whole
-    row: fewer files per partition, at the cost of a shuffle, and a partition
-    value holding a large share of the rows is still split over many tasks.
-    The hash is deterministic, so a retried task writes the same rows.
-    By default (``None``) clustering is used only when the input has fewer
-    splits than task slots, where the shuffle is small and buys parallelism.
+    partitions untouched.  Rows are rebalanced by the partition columns first:
+    small partitions are merged into few files and a large one is split over
+    many tasks.
     """
-    spark = df.sparkSession
-    keys = [F.col(c) for c in partition_by]
-    if cluster is None:
-        cluster = df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    if cluster:
-        laid_out = df.repartitionByRange(*keys, F.xxhash64(*[F.col(c) for c in df.columns]))
-    else:
-        laid_out = df.sortWithinPartitions(*keys)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    return df.sparkSession.read.parquet(path)
 
 
 # ---------------------------------------------------------------------------

@@ -8,12 +8,6 @@ part files with that name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))

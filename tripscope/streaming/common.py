@@ -21,12 +21,13 @@ from tripscope.sources.attempts import (finished, hadoop_path, read_finished, re
 from tripscope.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """An append-only file stream over one Parquet table of a tables folder.
 
     The schema is taken from the table as it is now; the table may be a
     single file or a folder of part files, which arrive as micro-batches
-    (``max_files`` per trigger) in file order.
+    in file order, at most ``max_files`` of them
+    at a time; without it, all that have arrived.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
@@ -48,11 +49,15 @@ def merge_batch(changed: DataFrame, store: str, keys: list[str], batch_id: int)
     if batch_id in done:
         return
     earlier = [v for v in done if v < batch_id]
-    merged = changed
-    if earlier:
+    if not earlier:
+        write_once(changed, store, "v", batch_id)
+        return
+    changed.persist()  # it is read twice, and each reading would run the stateful stage
+    try:
         old = spark.read.parquet(done[max(earlier)])
-        merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    write_once(merged, store, "v", batch_id)
+        write_once(old.join(changed.select(*keys), keys, "left_anti").unionByName(changed), store, "v", batch_id)
+    finally:
+        changed.unpersist()
 
 
 def read_result(spark: SparkSession, store: str, empty: DataFrame) -> DataFrame:

@@ -101,9 +101,10 @@ def _day_update(key, batches, state):
 
 
 def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None,
-                           lateness: str | None = None):
+                           lateness: str | None = None, max_files: int | None = None):
     """Start the idle-gap stream; ``trigger`` as for ``DataStreamWriter.trigger``,
-    by default available-now.  Read the result with ``driver_idle_gaps_result``.
+    by default available-now; ``max_files`` bounds the files of one micro-batch.
+    Read the result with ``driver_idle_gaps_result``.
 
     Without ``lateness`` every trip counts however late it arrives, and the
     state keeps every driver-day.  With a bound such as ``"14 days"`` a
@@ -115,7 +116,7 @@ def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, t
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     trips = CL.filter_nonzero_coords(CL.filter_valid_duration(
-        G.parse_gps_trips(stream_table(spark, tables_dir, "gps_trips"))))
+        G.parse_gps_trips(stream_table(spark, tables_dir, "gps_trips", max_files))))
     located = SP.locate_points(trips, "dropoff_x", "dropoff_y", ranked_boroughs(spark, tables_dir),
                                F.col("borough"), out="borough")
     keyed = located.select(

@@ -40,14 +40,15 @@ _HOURLY_SCHEMA = ("pick_date date, pick_hour int, trip_count long, passenger_cou
 
 
 def start_hourly_pickups(spark: SparkSession, tables_dir: str, out_dir: str,
-                         cutoff=E.DEFAULT_CUTOFF, trigger=None):
+                         cutoff=E.DEFAULT_CUTOFF, trigger=None, max_files: int | None = None):
     """Start the hourly pickup stream; ``trigger`` as for ``DataStreamWriter.trigger``
-    (for example ``{"processingTime": "1 minute"}``), by default available-now.
+    (for example ``{"processingTime": "1 minute"}``), by default available-now, and
+    ``max_files`` bounds the files of one micro-batch.
 
     Changed hours are merged into ``out_dir/result`` (read it with
     ``hourly_pickups_result``); progress and state live in ``out_dir/checkpoint``.
     """
-    trips = E.filter_after(green_from(stream_table(spark, tables_dir, "green_trips")), cutoff)
+    trips = E.filter_after(green_from(stream_table(spark, tables_dir, "green_trips", max_files)), cutoff)
     partials = R.hourly_partials(trips, "pickup")
     return _start(partials, f"{out_dir}/result", ["pick_date", "pick_hour"], f"{out_dir}/checkpoint", trigger)
 
@@ -75,9 +76,9 @@ _FLOW_SCHEMA = ("zone_id int, pickup_trip_count long, pickup_passenger_count lon
 
 
 def start_zone_net_flow(spark: SparkSession, tables_dir: str, out_dir: str,
-                        cutoff=E.DEFAULT_CUTOFF, trigger=None):
+                        cutoff=E.DEFAULT_CUTOFF, trigger=None, max_files: int | None = None):
     """Start the zone flow stream (see ``start_hourly_pickups`` for ``trigger``)."""
-    trips = E.filter_after(green_from(stream_table(spark, tables_dir, "green_trips")), cutoff)
+    trips = E.filter_after(green_from(stream_table(spark, tables_dir, "green_trips", max_files)), cutoff)
     ends = FL.endpoints(trips.select("pickup_zone", "dropoff_zone", "fare_amount", "passenger_count"))
     partial = ends.groupBy("zone_id").agg(
         *[F.sum(F.when(F.col("side") == side, value)).alias(f"{side}_{name}")
@@ -115,7 +116,8 @@ def _write_sinks(batch: DataFrame, batch_id: int, good: str, quarantine: str) ->
         batch.unpersist()
 
 
-def start_gps_quarantine(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None):
+def start_gps_quarantine(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None,
+                         max_files: int | None = None):
     """Start the GPS parse stream: typed trips to ``out_dir/good``, malformed
     rows with the first failing field to ``out_dir/quarantine``.
 
@@ -123,7 +125,7 @@ def start_gps_quarantine(spark: SparkSession, tables_dir: str, out_dir: str, tri
     finished batch is skipped), so every input row lands in exactly one sink once.
     """
     good, quarantine = f"{out_dir}/good", f"{out_dir}/quarantine"
-    classified = G.classify(stream_table(spark, tables_dir, "gps_trips"))
+    classified = G.classify(stream_table(spark, tables_dir, "gps_trips", max_files))
     return (classified.writeStream
             .foreachBatch(lambda batch, batch_id: _write_sinks(batch, batch_id, good, quarantine))
             .option("checkpointLocation", f"{out_dir}/checkpoint")
