@@ -52,7 +52,7 @@ def split_blocks(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 
 def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 7,
-             block_words: int = 20_000, shard_words: int = 20_000_000) -> DataFrame:
+             block_words: int = 20_000, shard_words: int = 4_000_000) -> DataFrame:
     """Adds to (doc_id, text, source, ...) what the mix takes of each row.
 
     New columns: size (words; 0 without text), source_size, target, taken, and
