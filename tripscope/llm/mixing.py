@@ -74,7 +74,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
     for k, s in enumerate(order):
         n = int(lots[k])
         step = next(x for x in range(max(1, int(n * 0.618)), 2 * n + 2) if math.gcd(x, max(n, 1)) == 1)
-        rows.append((s, totals[s], float(targets[s]), max(1, totals[s] // 2_000_000), max(n, 1), step, quotas[:, k].tolist()))
+        rows.append((s, totals[s], float(targets[s]), max(1, totals[s] // 500_000), max(n, 1), step, quotas[:, k].tolist()))
     sources = F.broadcast(docs.sparkSession.createDataFrame(
         rows, "_source string, source_size long, target double, _cells int, _lots long, _step long, _quotas array<long>"))
 
