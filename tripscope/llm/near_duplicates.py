@@ -25,6 +25,7 @@ ruled out by its sketches with one of about 1 in 1,000.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ SAMPLES, SKETCH_BITS = 512, 2048
 SLACK = 0.066
 #: Times that members outside a bucket's largest component are compared with one of its members.
 TURNS = 2
+#: Documents on each side of a block of pairs whose full sets are compared together.
+SIDE = 16
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -98,8 +101,8 @@ def _pack(items: np.ndarray) -> bytes:
     return items.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
-def _unpack(value: pa.BinaryScalar) -> np.ndarray:
-    short = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
+def _unpack(value: bytes) -> np.ndarray:
+    short = np.frombuffer(value, np.uint8).reshape(-1, 6)
     return np.pad(short, ((0, 0), (0, 2))).view(np.uint64).ravel()
 
 
@@ -111,30 +114,43 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "items"])
 
 
+def _linked(x: np.ndarray, y: np.ndarray, threshold: int) -> bool:
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= threshold * (len(both) - shared)
+
+
 def _similar(threshold: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = _unpack(x), _unpack(y)
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= threshold * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = []
+            for pairs, members in zip(batch.column("pairs"), batch.column("members")):
+                sets = defaultdict(list)
+                for member in members.as_py():
+                    sets[member["doc_id"]].append(_unpack(member["items"]))
+                found += [p for p in pairs.as_py() if any(_linked(x, y, threshold) for x in sets[p["a"]] for y in sets[p["b"]])]
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
     return confirm
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) that are linked, by their full sets."""
+    """The pairs (a, b) that are linked, by their full sets.
+
+    Pairs of one ``near`` value share many documents.  They are dealt into blocks of about ``SIDE`` times
+    ``SIDE`` pairs, so that a set travels once for each block and not once for each pair.
+    """
     T.ship(__name__)
-    pairs = pairs.checkpoint()
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items binary").checkpoint()
-    x = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("x"))
-    y = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
-        _similar(threshold), "a long, b long").checkpoint()
+    pairs = pairs.groupBy("a", "b").agg(F.min("near").alias("near")).checkpoint()
+    sides = pairs.groupBy("near").agg(*(F.ceil(F.approx_count_distinct(c) / SIDE).alias(f"n_{c}") for c in "ab"))
+    places = (F.pmod(F.xxhash64(c), F.col(f"n_{c}")) for c in "ab")
+    pairs = pairs.join(sides, "near").select(F.xxhash64("near", *places).alias("block"), "a", "b")
+    asked = pairs.select(F.col("block").alias("at"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = docs.join(asked.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items binary")
+    members = asked.join(sets, "doc_id").groupBy("at").agg(F.collect_list(F.struct("doc_id", "items")).alias("members"))
+    blocks = pairs.groupBy("block").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    return (blocks.join(members, F.col("block") == F.col("at")).select("pairs", "members")
+            .mapInArrow(_similar(threshold), "a long, b long").checkpoint())
 
 
 def _differing(x: str, y: str) -> F.Column:
@@ -143,9 +159,9 @@ def _differing(x: str, y: str) -> F.Column:
 
 
 def _likely(pairs: DataFrame, odd: DataFrame, most: int) -> DataFrame:
-    """The pairs (a, b) whose sketches differ in at most ``most`` bits."""
+    """The pairs (near, a, b) whose sketches differ in at most ``most`` bits."""
     x, y = (odd.select(F.col("doc_id").alias(c), F.col("odd").alias(f"odd_{c}")) for c in "ab")
-    return pairs.join(x, "a").join(y, "b").where(_differing("odd_a", "odd_b") <= most).select("a", "b")
+    return pairs.join(x, "a").join(y, "b").where(_differing("odd_a", "odd_b") <= most).select("near", "a", "b")
 
 
 def _apart(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
@@ -187,12 +203,12 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     spots = first.select("doc_id", F.explode("bands").alias("bucket"))
     shared = spots.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = spots.join(shared, "bucket").checkpoint()
-    pairs = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    pairs = members.where("doc_id <> hub").select(F.col("hub").alias("near"), F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = connected_components(_confirmed(docs, _likely(pairs, odd, most), threshold))
     for turn in range(TURNS):
         apart = _apart(members, found, turn)
         pairs = (apart.where("component <> main")
-                 .select(F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b")).distinct())
+                 .select(F.col("one").alias("near"), F.col("one").alias("a"), F.col("doc_id").alias("b")).distinct())
         found = _joined(found, _confirmed(docs, _likely(pairs, odd, most), threshold))
 
     apart = _apart(members, found, TURNS)
@@ -202,7 +218,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     pairs = (few.join(apart, "bucket").where("x_component <> component and (component = main or x_doc_id < doc_id)")
              .where(_differing("x_odd", "odd") <= most)
              .where(F.array_intersect("bands", "x_bands")[0] == F.col("bucket"))  # once, not in each bucket they share
-             .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct())
+             .select(F.col("main").alias("near"), F.col("x_doc_id").alias("a"), F.col("doc_id").alias("b")))
     found = _joined(found, _confirmed(docs, pairs, threshold))
 
     named = (classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
