@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from conftest import assert_matches_sql
@@ -48,6 +50,8 @@ CASES = [
     (BR.same_days_year_over_year, BR.SAME_DAYS_YEAR_OVER_YEAR_SQL),
     (BR.monthly_borough_trends, BR.MONTHLY_BOROUGH_TRENDS_SQL),
     (BR.borough_pair_flows, BR.BOROUGH_PAIR_FLOWS_SQL),
+    (BR.tip_share_by_payment, BR.TIP_SHARE_BY_PAYMENT_SQL),
+    (BR.pickup_forecast, BR.PICKUP_FORECAST_SQL),
     (GR.parse_gps_trips, GR.PARSE_GPS_TRIPS_SQL),
     (GR.valid_duration_trips, GR.VALID_DURATION_TRIPS_SQL),
     (GR.nonzero_coordinate_trips, GR.NONZERO_COORDINATE_TRIPS_SQL),
@@ -102,3 +106,10 @@ def test_results_do_not_depend_on_the_session_zone(spark, small, job, sql):
         assert_matches_sql(job(spark, small), small, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_forecast_is_no_worse_than_the_week_before(spark, medium):
+    coming = BR.pickup_forecast(spark, medium).collect()
+    last = {(r.borough, r.hour_ts + timedelta(days=7)): r.trips for r in BR.pickup_forecast(spark, medium, "2020-01-27").collect()}
+    error = sum((r.forecast - r.trips) ** 2 for r in coming)
+    assert 0 < error <= sum((last[r.borough, r.hour_ts] - r.trips) ** 2 for r in coming)
