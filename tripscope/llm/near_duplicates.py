@@ -10,14 +10,16 @@ one with the smallest id stays.
    bits in which two maps differ tell how many samples differ, and tell high
    similarities apart best.
 2. Documents with equal sets become one class, and only its smallest id goes on.
-3. In every band bucket, each member is paired with the smallest one.  Pairs
-   whose sketches rule the similarity out are dropped; the rest are confirmed on
-   the full sets.
+3. In every band bucket, each member is paired with the most central one, whose
+   buckets hold most documents.  Pairs whose sketches rule the similarity out are
+   dropped; the rest are confirmed on the full sets.
 4. Members outside the largest component of a bucket are compared with one of
-   its members, another in each bucket and turn; nearly all of a large group of
-   copies is one component by then.
+   its members, another in each bucket; nearly all of a large group of copies is
+   one component by then.
 5. Members of a bucket that are still in different components are paired with
-   each other, sketched and confirmed likewise, so that no link is missed.
+   each other, sketched and confirmed likewise, so that no link is missed.  The
+   shingles that only one of these documents has bound its similarity to any
+   other, so that most of them need no partner of most sizes.
 
 A pair at the threshold shares no bucket with a chance of 5 in a million, and is
 ruled out by its sketches with one of about 1 in 1,000.
@@ -41,8 +43,8 @@ WORDS, BANDS, ROWS = 5, 32, 4
 SAMPLES, SKETCH_BITS = 512, 2048
 #: Sketches may show a pair this much less similar than it is.
 SLACK = 0.066
-#: Times that members outside a bucket's largest component are compared with one of its members.
-TURNS = 2
+#: Set sizes within this ratio share a size class.
+SIZE_STEP = 1.03
 #: Documents on each side of a block of pairs whose full sets are compared together.
 SIDE = 16
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,18 +166,38 @@ def _likely(pairs: DataFrame, odd: DataFrame, most: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(_differing("odd_a", "odd_b") <= most).select("near", "a", "b")
 
 
-def _apart(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members of buckets that hold several components: bucket, doc_id, component, the bucket's largest component
-    (``main``) and one of its members there (``one``), another in each turn."""
-    placed = (members.select("bucket", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    (``main``) and one of its members there (``one``).  Buckets of two are left out: their pair has been compared."""
+    placed = (members.where("n > 2").select("bucket", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     parts = placed.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)), "doc_id")).alias("one"))
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("one"))
     mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component", "one")).alias("top"))
     mixed = mixed.where("parts > 1").select("bucket", F.col("top.component").alias("main"), F.col("top.one.doc_id").alias("one"))
     return placed.join(mixed, "bucket")
 
 
+def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in T.slices(whole):
+            sets = list(shingle_sets(batch.column("text")))
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "item"])
+
+
+def _unshared(texts: DataFrame) -> DataFrame:
+    """How many shingles of each document no other one here has: doc_id, alone; no row for an id with several texts."""
+    items = texts.mapInArrow(_own_shingles, "doc_id long, item long")
+    alone = items.groupBy("item").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    once = texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n = 1")
+    return alone.groupBy("doc_id").agg(F.count("*").alias("alone")).join(once, "doc_id", "left_semi")
+
+
+def _size_class(size: F.Column) -> F.Column:
+    return F.floor(F.log(size) / float(np.log(SIZE_STEP))).cast("int")
+
+
 def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
     """The components after more links."""
     return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
@@ -198,24 +220,37 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     classes = made.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     first = (made.join(classes.select(*same, F.col("first_id").alias("doc_id")), [*same, "doc_id"], "left_semi")
-             .dropDuplicates(["doc_id"]))
+             .dropDuplicates(["doc_id", *same]))
     odd = first.select("doc_id", "odd")
     spots = first.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = spots.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = spots.join(shared, "bucket").checkpoint()
-    pairs = members.where("doc_id <> hub").select(F.col("hub").alias("near"), F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    members = spots.join(spots.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+    members = members.join(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id").checkpoint()
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("top")).select("bucket", F.col("top.doc_id").alias("hub"))
+    pairs = members.join(hubs, "bucket").where("doc_id <> hub")
+    pairs = pairs.select(F.col("hub").alias("near"), F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = connected_components(_confirmed(docs, _likely(pairs, odd, most), threshold))
-    for turn in range(TURNS):
-        apart = _apart(members, found, turn)
-        pairs = (apart.where("component <> main")
-                 .select(F.col("one").alias("near"), F.col("one").alias("a"), F.col("doc_id").alias("b")).distinct())
-        found = _joined(found, _confirmed(docs, _likely(pairs, odd, most), threshold))
-
-    apart = _apart(members, found, TURNS)
-    apart = apart.join(first.select("doc_id", "odd", "bands"), "doc_id")
+
+    apart = _apart(members, found)
+    pairs = (apart.where("component <> main")
+             .select(F.col("one").alias("near"), F.col("one").alias("a"), F.col("doc_id").alias("b")).distinct())
+    found = _joined(found, _confirmed(docs, _likely(pairs, odd, most), threshold))
+
+    apart = _apart(members, found).checkpoint()
+    ids = apart.select("doc_id").distinct()
+    size, share = F.col("n_shingles"), threshold / 100
+    shared = size - F.coalesce("alone", F.lit(0))
+    left = (first.join(ids, "doc_id", "left_semi").join(_unshared(docs.join(ids, "doc_id", "left_semi")), "doc_id", "left")
+            .withColumn("low", F.ceil(size * share - 1e-6))
+            .withColumn("high", F.floor(F.least(size / share, shared * (1 + 1 / share) - size) + 1e-6))
+            .where("low <= high").withColumn("class", _size_class(size))
+            .select("doc_id", size.alias("size"), "low", "high", "class", "odd", "bands").checkpoint())
+    apart = apart.join(left, "doc_id")
     few = apart.where("component <> main").select(
-        "bucket", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "odd", "bands", "component")))
-    pairs = (few.join(apart, "bucket").where("x_component <> component and (component = main or x_doc_id < doc_id)")
+        "bucket", F.explode(F.sequence(_size_class(F.col("low")), _size_class(F.col("high")))).alias("class"),
+        *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "odd", "bands", "component", "size", "low", "high")))
+    pairs = (few.join(apart, ["bucket", "class"])
+             .where("x_component <> component and (component = main or x_doc_id < doc_id)")
+             .where("size between x_low and x_high and x_size between low and high")
              .where(_differing("x_odd", "odd") <= most)
              .where(F.array_intersect("bands", "x_bands")[0] == F.col("bucket"))  # once, not in each bucket they share
              .select(F.col("main").alias("near"), F.col("x_doc_id").alias("a"), F.col("doc_id").alias("b")))
