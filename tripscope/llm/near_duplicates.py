@@ -12,11 +12,9 @@ one with the smallest id stays.
 2. Documents with equal sets become one class, and only its smallest id goes on.
 3. In every band bucket, each member is paired with the most central one, whose
    buckets hold most documents.  Pairs whose sketches rule the similarity out are
-   dropped; the rest are confirmed on the full sets.
-4. Members outside the largest component of a bucket are compared with one of
-   its members, another in each bucket; nearly all of a large group of copies is
-   one component by then.
-5. Members of a bucket that are still in different components are paired with
+   dropped; the rest are confirmed on the full sets.  Nearly all of a large group
+   of copies is one component by then.
+4. Members of a bucket that are still in different components are paired with
    each other, sketched and confirmed likewise, so that no link is missed.  The
    shingles that only one of these documents has bound its similarity to any
    other, so that most of them need no partner of most sizes.
@@ -167,14 +165,13 @@ def _likely(pairs: DataFrame, odd: DataFrame, most: int) -> DataFrame:
 
 
 def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of buckets that hold several components: bucket, doc_id, component, the bucket's largest component
-    (``main``) and one of its members there (``one``).  Buckets of two are left out: their pair has been compared."""
+    """Members of buckets that hold several components: bucket, doc_id, component and the bucket's largest
+    component (``main``).  Buckets of two are left out: their pair has been compared."""
     placed = (members.where("n > 2").select("bucket", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    parts = placed.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("one"))
-    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component", "one")).alias("top"))
-    mixed = mixed.where("parts > 1").select("bucket", F.col("top.component").alias("main"), F.col("top.one.doc_id").alias("one"))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
+    mixed = mixed.where("parts > 1").select("bucket", F.col("top.component").alias("main"))
     return placed.join(mixed, "bucket")
 
 
@@ -230,11 +227,6 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     pairs = pairs.select(F.col("hub").alias("near"), F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = connected_components(_confirmed(docs, _likely(pairs, odd, most), threshold))
 
-    apart = _apart(members, found)
-    pairs = (apart.where("component <> main")
-             .select(F.col("one").alias("near"), F.col("one").alias("a"), F.col("doc_id").alias("b")).distinct())
-    found = _joined(found, _confirmed(docs, _likely(pairs, odd, most), threshold))
-
     apart = _apart(members, found).checkpoint()
     ids = apart.select("doc_id").distinct()
     size, share = F.col("n_shingles"), threshold / 100
