@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from conftest import rows_of
+from tripscope.plans import jobs, time_reports
 from tripscope.sources import gps as G
 from tripscope.sources import trips as TRP
 
@@ -38,3 +41,15 @@ def test_gps_feed_from_csv(spark, small, tmp_path):
     csv = spark.read.option("header", True).option("nullValue", "\\N").csv(target)
     assert rows_of(G.parse_gps_trips(csv).collect()) == rows_of(G.parse_gps_trips(raw).collect())
     assert G.read_gps_csv(spark, target).columns == G.RAW_COLUMNS
+
+
+def test_reports_run_over_raw_exports(spark, small, tmp_path):
+    to_csv(spark, small, "green_trips", str(tmp_path / "green_trips.csv"))
+    got = jobs.daily_trip_report(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert rows_of(got.collect()) == rows_of(time_reports.daily_pickups(spark, small).collect())
+
+
+def test_an_export_of_the_other_fleet_is_rejected(spark, small, tmp_path):
+    to_csv(spark, small, "yellow_trips", str(tmp_path / "green_trips.csv"))
+    with pytest.raises(Exception, match="(?i)header|column"):
+        time_reports.daily_pickups(spark, str(tmp_path)).collect()

@@ -276,3 +276,25 @@ def test_a_line_around_a_square_does_not_meet_it(spark):
 
     assert hits("crosses") == [] and hits("overlaps") == []
     assert hits("intersects") == [1] and hits("within") == [1]
+
+
+def test_points_lines_and_areas_relate(spark):
+    """Made-up shapes: one square against points inside, on, beside and around it, and a line through it."""
+    others = [{"type": "Point", "coordinates": [1, 1]}, {"type": "Point", "coordinates": [4, 2]},
+              {"type": "Point", "coordinates": [7, 4]}, {"type": "MultiPoint", "coordinates": [[1, 1], [9, 9]]},
+              {"type": "LineString", "coordinates": [[-1, 2], [5, 2]]}]
+    areas = SP.shapes(feature_rows(spark, [rect(0, 0, 4, 4)]), "feature_no")
+    rest = SP.shapes(feature_rows(spark, others), "feature_no")
+
+    def hits(a, b, predicate, **kw):
+        return sorted((r.a_feature_no, r.b_feature_no) for r in SP.spatial_join(a, b, predicate, cell=1.0, **kw).collect())
+
+    assert hits(areas, rest, "contains") == [(0, 0)]
+    assert hits(areas, rest, "touches") == [(0, 1)]
+    assert hits(areas, rest, "intersects") == [(0, 0), (0, 1), (0, 3), (0, 4)]
+    assert hits(areas, rest, "overlaps") == []
+    assert hits(areas, rest, "crosses") == [(0, 4)]
+    assert hits(areas, rest, "distance", max_distance=3.0) == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4)]
+    assert hits(areas, rest, "distance", max_distance=2.9) == [(0, 0), (0, 1), (0, 3), (0, 4)]
+    assert hits(rest, areas, "within") == [(0, 0)]
+    assert hits(rest.where("feature_no in (0, 3)"), rest.where("feature_no in (0, 3)"), "within") == [(0, 0), (0, 3), (3, 3)]

@@ -111,3 +111,15 @@ def test_zone_flow_cells_round_trip(spark, small):
     back = SK.scan_cells(cells, flow.schema, "zone_id")
     assert rows_of(back.collect()) == rows_of(flow.collect())
     assert cells.count() == sum(v is not None for r in flow.collect() for v in list(r)[1:])
+
+
+def test_zone_flow_features_carry_shape_and_metrics(spark, small):
+    flow = {r.zone_id: r.asDict() for r in ZR.zone_net_flow(spark, small).collect()}
+    source = documents(spark, small, "zone_features")
+    rows = ZR.zone_flow_features(spark, small).collect()
+    assert len(rows) == len(source)
+    for row in rows:
+        made, given = json.loads(row.feature), source[row.feature_no]
+        metrics = {k: v for k, v in flow.get(row.zone_id, dict.fromkeys(flow[next(iter(flow))])).items() if k != "zone_id"}
+        assert made["geometry"] == given["geometry"]
+        assert made["properties"] == given["properties"] | metrics

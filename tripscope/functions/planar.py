@@ -145,8 +145,45 @@ def segment_distance(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt(d2))
 
 
+def as_points(flat) -> np.ndarray | None:
+    """The points of a shape that has no extent, else None."""
+    e = np.asarray(flat, dtype=float).reshape(-1, 4)
+    return e[:, :2] if len(e) and (e[:, :2] == e[:, 2:]).all() else None
+
+
+def relate_points(points: np.ndarray, other_flat, tol: float = TOLERANCE) -> dict:
+    """``relate`` for points against any shape.  The ends of a line are its boundary."""
+    x, y = points.T
+    others = as_points(other_flat)
+    if others is not None:
+        far = np.hypot(x[:, None] - others[:, 0], y[:, None] - others[:, 1])
+        inside = met = far.min(1) <= tol
+        rest, distance = bool((far.min(0) > tol).any()), float(far.min())
+    else:
+        e = as_edges(other_flat)
+        loc = locate(x, y, e, tol)
+        distance = float(np.sqrt(point_segment_d2(x, y, e).min()))
+        if encloses(e):
+            inside, met = loc == INSIDE, loc != OUTSIDE
+        else:
+            ends, times = np.unique(np.vstack([e[:, :2], e[:, 2:]]), axis=0, return_counts=True)
+            ends = ends[times % 2 == 1]
+            met = loc == BOUNDARY
+            inside = met & (np.hypot(x[:, None] - ends[:, 0], y[:, None] - ends[:, 1]) > tol).all(1)
+        rest = True
+    return {"meets": bool(met.any()), "interiors": bool(inside.any()), "a_outside": bool((~met).any()), "b_outside": rest,
+            "shared_length": 0.0, "distance": 0.0 if met.any() else distance}
+
+
 def relate(a_flat, b_flat, tol: float = TOLERANCE) -> dict:
-    """Relations between two shapes, polygons or lines, given as flat edge arrays."""
+    """Relations between two shapes given as flat edge arrays; an edge without length is a point."""
+    points = as_points(a_flat)
+    if points is not None:
+        return relate_points(points, b_flat, tol)
+    points = as_points(b_flat)
+    if points is not None:
+        rel = relate_points(points, a_flat, tol)
+        return rel | {"a_outside": rel["b_outside"], "b_outside": rel["a_outside"]}
     a, b = as_edges(a_flat), as_edges(b_flat)
     a_loc, a_side, a_len = classify_pieces(a, b, tol, lines=True)
     b_loc, b_side, _ = classify_pieces(b, a, tol, lines=True)

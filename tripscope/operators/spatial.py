@@ -119,8 +119,14 @@ RELATION_TYPE = ("struct<meets:boolean, interiors:boolean, a_outside:boolean, b_
                  " shared_length:double, distance:double>")
 
 
+_POINTS = ("Point", "MultiPoint")
+_LINES = ("LineString", "MultiLineString")
+_AREAS = ("Polygon", "MultiPolygon")
+
+
 def _flat_edges(geometry: Column) -> Column:
-    return F.flatten(F.transform(edges(geometry), lambda e: F.array(e["x1"], e["y1"], e["x2"], e["y2"])))
+    points = F.flatten(F.transform(F.flatten(F.flatten(geometry["parts"])), lambda p: F.array(p[0], p[1], p[0], p[1])))
+    return F.when(geometry["type"].isin(*_POINTS), points).otherwise(F.flatten(F.transform(edges(geometry), lambda e: F.array(e["x1"], e["y1"], e["x2"], e["y2"]))))
 
 
 def shapes(features: DataFrame, *keep: str) -> DataFrame:
@@ -208,10 +214,6 @@ def touch_pairs(rel: Column) -> Column:
 PREDICATES = ("intersects", "contains", "within", "overlaps", "touches", "distance", "crosses")
 
 
-_LINES = ("LineString", "MultiLineString")
-_AREAS = ("Polygon", "MultiPolygon")
-
-
 def _crosses(a_type, a, b_type, b) -> bool:
     if a_type in _LINES and b_type in _AREAS:
         return planar.line_crosses(a, b)
@@ -230,13 +232,17 @@ _crosses_edges.__annotations__ = {"at": pd.Series, "a": pd.Series, "bt": pd.Seri
                                   "return": pd.Series}
 
 
+def _dimension(kind: str) -> Column:
+    return F.when(F.col(kind).isin(*_POINTS), 0).when(F.col(kind).isin(*_LINES), 1).otherwise(2)
+
+
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance: float = 0.0,
                  cell: float = 0.02) -> DataFrame:
     """Pairs of shapes (``shapes()`` tables) satisfying ``predicate``.
 
     ``contains``: right lies in left and the interiors meet; ``within``: left
-    lies in right; ``overlaps``: interiors share area and each has interior
-    outside the other; ``touches``: they meet but the interiors do not;
+    lies in right; ``overlaps``: two areas, two lines or two sets of points
+    share interior and each has interior outside the other; ``touches``: they meet but the interiors do not;
     ``intersects``: they share a point; ``distance``: within
     ``max_distance``, with the distance; ``crosses``: a line runs both
     inside and outside a polygon, or two lines meet in isolated points that
@@ -261,7 +267,7 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance
         "intersects": rel["meets"],
         "contains": rel["interiors"] & ~rel["b_outside"],
         "within": within_pairs(rel),
-        "overlaps": overlap_pairs(rel),
+        "overlaps": overlap_pairs(rel) & (_dimension("a_type") == _dimension("b_type")),
         "touches": touch_pairs(rel),
         "distance": rel["distance"] <= max_distance,
     }[predicate]
@@ -282,7 +288,7 @@ def _broadcast_layer(layer: DataFrame, key: str):
     """The layer's (key, edges, box) as a broadcast variable: sent once per
     executor, not with every task.  Only called under the edge limit."""
     rows = layer.select(key, "edges", "box").collect()
-    shapes_ = [(r[key], np.asarray(r["edges"], float).reshape(-1, 4),
+    shapes_ = [(r[key], planar.as_edges(r["edges"]),
                 (r["box"]["xmin"], r["box"]["ymin"], r["box"]["xmax"], r["box"]["ymax"])) for r in rows]
     return layer.sparkSession.sparkContext.broadcast(shapes_)
 

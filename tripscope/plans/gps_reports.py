@@ -16,11 +16,12 @@ from tripscope.operators import spatial as SP
 from tripscope.session import run_dir
 from tripscope.sources import gps as G
 from tripscope.sources.geojson import property_value, read_features
-from tripscope.sources.tables import table_path
+from tripscope.sources.tables import export_path, table_path
+from tripscope.sources.trips import GREEN_LAYOUT, read_export
 
 
 def gps_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.read_gps_table(spark, table_path(tables_dir, "gps_trips"))
+    return G.read_gps_table(spark, export_path(spark, tables_dir, "gps_trips"))
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def coordinate_quantiles(spark: SparkSession, tables_dir: str, probs=(0.025, 0.9
 
 def sql_trip_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Street-hail trips per whole-hour duration, written in SQL with trip_hours()."""
-    green = spark.read.parquet(table_path(tables_dir, "green_trips"))
+    green = read_export(spark, export_path(spark, tables_dir, "green_trips"), GREEN_LAYOUT)
     return CL.trips_sql(spark, TRIPS_PER_HOUR_QUERY, green_trips=green)
 
 
@@ -136,21 +137,20 @@ def driver_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def driver_idle_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The driver idle-time job, end to end.
 
-    Stages the parse once (good rows and quarantined rows with their reason),
+    Stages the parse once (typed good rows, and quarantined rows as text with their reason),
     writes the duration profile and the two dropoff-borough counts, then
     reports the mean and sample deviation of positive waits per dropoff
     borough.  Later stages read the staged good rows, not the raw text.
     """
     out_dir = out_dir or run_dir(spark, "driver-idle")
     (G.classify(gps_raw(spark, tables_dir))
-     .select(*G.RAW_COLUMNS, *G.TRIP_COLUMNS[1:], "error",
+     .select(*(F.when(F.col("error").isNotNull(), F.col(c)).alias(c) for c in G.RAW_COLUMNS), *G.TRIP_COLUMNS, "error",
              F.when(F.col("error").isNull(), "good").otherwise("quarantined").alias("status"))
      .write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/classified"))
     staged = spark.read.parquet(f"{out_dir}/classified")
     (staged.where(F.col("status") == "quarantined").select(*G.RAW_COLUMNS, "error")
      .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-    good = staged.where(F.col("status") == "good").select(
-        F.col("hack_license").alias("license"), *G.TRIP_COLUMNS[1:])
+    good = staged.where(F.col("status") == "good").select(G.TRIP_COLUMNS)
     CL.duration_histogram(good).write.mode("errorifexists").parquet(f"{out_dir}/duration_histogram")
     boroughs = ranked_boroughs(spark, tables_dir)
     valid = CL.filter_valid_duration(good)

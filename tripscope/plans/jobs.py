@@ -21,7 +21,8 @@ from tripscope.plans.time_reports import green_after, read_zones
 from tripscope.plans.zone_reports import BAND_NET_FLOW_SQL, ZONE_NET_FLOW_SQL
 from tripscope.session import run_dir
 from tripscope.sources import sinks as SK
-from tripscope.sources.tables import table_path
+from tripscope.sources.tables import export_path
+from tripscope.sources.trips import GREEN_LAYOUT, check_layout, read_export
 
 DAILY_SCHEMA = T.StructType(
     [T.StructField("pick_date", T.DateType()), T.StructField("trip_count", T.LongType()),
@@ -164,8 +165,7 @@ def stage_trips_parquet(spark: SparkSession, tables_dir: str, out_dir: str | Non
     part way and started again never doubles rows.
     """
     out_dir = out_dir or run_dir(spark, "staged-trips")
-    raw = spark.read.parquet(table_path(tables_dir, "green_trips"))
-    from tripscope.sources.trips import GREEN_LAYOUT, check_layout
+    raw = read_export(spark, export_path(spark, tables_dir, "green_trips"), GREEN_LAYOUT)
     check_layout(raw, GREEN_LAYOUT, "street-hail export")
     staged = raw.withColumn("pick_date", utc_date(F.col("lpep_pickup_datetime")))
     return SK.stage_parquet(staged, out_dir, ("pick_date",))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import enrich as E
 from tripscope.operators import rollups as R
-from tripscope.sources.tables import table_path
+from tripscope.sources.tables import export_path
 from tripscope.sources.trips import read_green_trips, read_yellow_trips, read_zone_lookup
 
 
 def green_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_green_trips(spark, table_path(tables_dir, "green_trips"))
+    return read_green_trips(spark, export_path(spark, tables_dir, "green_trips"))
 
 
 def green_after(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
@@ -129,12 +129,12 @@ def read_green(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The other fleet's export in the same canonical trip columns."""
-    return read_yellow_trips(spark, table_path(tables_dir, "yellow_trips"))
+    return read_yellow_trips(spark, export_path(spark, tables_dir, "yellow_trips"))
 
 
 def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone dimension in canonical zone columns."""
-    return read_zone_lookup(spark, table_path(tables_dir, "zone_lookup"))
+    return read_zone_lookup(spark, export_path(spark, tables_dir, "zone_lookup"))
 
 
 def fleet_daily_pickups(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:

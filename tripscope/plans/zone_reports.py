@@ -10,7 +10,7 @@ from tripscope.operators import enrich as E
 from tripscope.operators import flow as FL
 from tripscope.operators import rollups as R
 from tripscope.plans.time_reports import green_after, read_yellow, read_zones
-from tripscope.sources.geojson import property_value, read_features
+from tripscope.sources.geojson import feature_json, property_value, read_features
 from tripscope.sources.tables import table_path
 
 
@@ -71,6 +71,22 @@ def zone_metrics_with_attributes(spark: SparkSession, tables_dir: str) -> DataFr
                          "trip_count", "passenger_count", "tip_amount")
 
 
+def zone_flow_features(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
+    """One GeoJSON Feature per zone shape with the zone's flow among its properties, ready to draw.
+
+    A metric replaces a property of its name; a zone without trips has JSON nulls.
+    """
+    flow = zone_net_flow(spark, tables_dir, cutoff)
+    names = [c for c in flow.columns if c != "zone_id"]
+    shapes = (read_features(spark, table_path(tables_dir, "zone_features"))
+              .withColumn("zone_id", property_value(F.col("properties"), "LocationID", "int")))
+    values = F.map_from_arrays(F.array(*map(F.lit, names)),
+                               F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in names)))
+    properties = F.map_concat(F.map_filter("properties", lambda name, _: ~name.isin(names)), values)
+    return shapes.join(flow, "zone_id", "left").select(
+        "feature_no", "zone_id", feature_json(F.col("id"), properties, F.col("geometry")).alias("feature"))
+
+
 def zone_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net passenger flow per zone scaled to 0-1, the net-flow map shading."""
     flow = FL.zone_net_flow(green_after(spark, tables_dir), metrics=("passenger_count",))

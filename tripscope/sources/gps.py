@@ -44,8 +44,8 @@ def read_gps_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_gps_table(spark: SparkSession, path: str) -> DataFrame:
-    """The GPS feed stored as a Parquet table of text columns."""
-    return spark.read.parquet(path)
+    """The GPS feed as text columns, from Parquet, or from CSV where the path ends in ``.csv``."""
+    return read_gps_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def classify(raw: DataFrame) -> DataFrame:

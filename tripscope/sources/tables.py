@@ -1,13 +1,28 @@
-"""Locating the Parquet tables of one data set folder.
+"""Locating the tables of one data set folder.
 
 A data set folder holds one Parquet table per name (``green_trips``,
 ``yellow_trips``, ``gps_trips``, ``zone_lookup``, ``zone_features``,
 ``borough_features``), each either a file ``NAME.parquet`` or a folder of
-part files with that name.
+part files with that name.  Where that is missing, the raw export may stand in its
+place: headed CSV, as a file ``NAME.csv`` or a folder of that name.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
+from tripscope.sources.attempts import hadoop_path
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def export_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The Parquet table, or the CSV export where only that exists."""
+    table, export = table_path(tables_dir, name), f"{tables_dir.rstrip('/')}/{name}.csv"
+    for path in (table, export):
+        _, place, files = hadoop_path(spark, path)
+        if files.exists(place):
+            return path
+    return table

@@ -79,6 +79,11 @@ def _canonical(df: DataFrame, pickup: str, dropoff: str) -> DataFrame:
     return df.select(*cols)
 
 
+def read_export(spark: SparkSession, path: str, layout) -> DataFrame:
+    """An export in its source columns: Parquet, or headed CSV where the path ends in ``.csv``."""
+    return _read_csv(spark, path, layout) if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def green_from(df: DataFrame) -> DataFrame:
     """Canonical trips from a DataFrame in the street-hail layout."""
     check_layout(df, GREEN_LAYOUT, "street-hail export")
@@ -92,13 +97,13 @@ def yellow_from(df: DataFrame) -> DataFrame:
 
 
 def read_green_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet street-hail export into canonical trip columns."""
-    return green_from(spark.read.parquet(path))
+    """Read a street-hail export into canonical trip columns."""
+    return green_from(read_export(spark, path, GREEN_LAYOUT))
 
 
 def read_yellow_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet export of the other fleet into canonical trip columns."""
-    return yellow_from(spark.read.parquet(path))
+    """Read an export of the other fleet into canonical trip columns."""
+    return yellow_from(read_export(spark, path, YELLOW_LAYOUT))
 
 
 def _read_csv(spark: SparkSession, path: str, layout) -> DataFrame:
@@ -131,8 +136,8 @@ def zones_from(df: DataFrame) -> DataFrame:
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read the Parquet zone dimension."""
-    return zones_from(spark.read.parquet(path))
+    """Read the zone dimension."""
+    return read_zone_lookup_csv(spark, path) if path.endswith(".csv") else zones_from(spark.read.parquet(path))
 
 
 def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
