@@ -105,3 +105,19 @@ def test_main_text_is_the_article(spark):
     assert found[1].text == "Head & line\nFirst paragraph goes on.\nSecond one."
     assert [found[k].text for k in (2, 3)] == ["", ""] and found[4].text == ("plain words " * 20 + "<")
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_layout_names_around_the_article_do_not_cost_it():
+    story, remark = "The story goes on and on. " * 9, "What a long remark this is, longer than the story. " * 9
+    comments = f'<div class="comments"><article class="comment-body"><p>{remark}</p></article></div>'
+    for page in (f'<html class="has-sidebar"><body class="single has-sidebar"><article><p>{story}</p></article>{comments}</body></html>',
+                 f'<body><main class="no-sidebar"><article class="post comments-open"><p>{story}</p>{comments}</article></main></body>',
+                 f'<body><form><div class="sidebar-right"><article><p>{story}</p></article>{comments}</div></form></body>',
+                 f'<body><main><div class="with-sidebar"><article><p>{story}</p></article></div>{comments}</main></body>'):
+        assert main_text.main_text(page) == story.strip()
+
+
+def test_a_self_closed_drawing_ends_at_once():
+    page = '<article><p>Before it.</p><svg class="a>b" /><p>After it.</p><svg><path d="M0"/><text>Drawn</text></svg><p>The end.</p></article>'
+    assert main_text.main_text(page) == "Before it.\nAfter it.\nThe end."
+    assert main_text.main_text("<article><p>Before it.</p><svg/><p>After it.</p></article>") == "Before it.\nAfter it."

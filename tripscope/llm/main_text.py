@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripscope.llm import text as T
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|iframe|svg|object)\b.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:"[^"]*"|'[^']*'|[^>"'])*+(?<=/)>"""
+    r"|<(script|style|noscript|template|title|textarea|select|iframe|svg|object)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+>|[^>]*>)|<[!?/][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -28,10 +29,14 @@ BLOCKS = frozenset("""address article aside blockquote body button center dd det
     figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form button menu dialog fieldset".split())
+#: An article in one of these is not the page's article.
+ASIDE_TAGS = BOILERPLATE_TAGS - {"form", "fieldset"}
 BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     consent contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr login masthead menu modal nav navbar
     navigation newsletter notice notices notification pager pagination popup promo promotion recommended related replies reply
     respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+#: Their class names tell of the page's layout, not of what they hold.
+OUTER_TAGS = frozenset("html body main article".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 NEIGHBOURS, SIBLINGS = 0.5, 0.5
 
@@ -47,14 +52,19 @@ class Block:
 
 def blocks(html: str) -> list[Block]:
     """The page's text blocks, in order, with character references decoded and white space made one space."""
-    out, parts, linked, in_link, at, count = [], [], 0, False, 0, 0
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]  # tag, number, evidence for boilerplate, in the article
+    out, parts, linked, in_link, at = [], [], 0, False, 0
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, number, in an article, whose text it is
+    elements: list[tuple[int, bool, bool]] = [(0, False, False)]  # parent, whether its names or tag say boilerplate, or content
+    sizes: dict[int, int] = defaultdict(int)  # text of each article, without boilerplate inside
+    doubtful = set()  # articles with names of boilerplate
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(references.unescape("".join(parts)).split()) if parts else ""
         if text:
-            out.append(Block(text, linked, *stack[-1][1:]))
+            _, parent, inside, article = stack[-1]
+            out.append(Block(text, linked, parent, 0.0, inside))
+            sizes[article] += len(text)
         parts.clear()
         linked = 0
 
@@ -79,18 +89,36 @@ def blocks(html: str) -> list[Block]:
             else:
                 if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
                     stack.pop()
-                _, _, evidence, inside = stack[-1]
+                _, parent, inside, article = stack[-1]
                 words = {w.lower() for m in _NAMES.findall(token[4]) for w in _WORD.findall(m)}
-                if tag in BOILERPLATE_TAGS or words & BOILERPLATE_NAMES or (not inside and (tag == "header" or "header" in words)):
-                    evidence += 9
-                elif tag in ("article", "main") or words & CONTENT_NAMES:
-                    evidence -= 1
+                nested = tag == "article" and any(x[0] == tag for x in stack)  # a comment, mostly
+                named = bool(words & BOILERPLATE_NAMES) or (not inside and "header" in words)
+                boilerplate = tag in BOILERPLATE_TAGS or (not inside and tag == "header") or (
+                    named and (nested or tag not in OUTER_TAGS))
+                elements.append((parent, boilerplate, tag in ("article", "main") or bool(words & CONTENT_NAMES)))
+                if tag in ("article", "main") and not nested and not any(x[0] in ASIDE_TAGS for x in stack):
+                    article = len(elements) - 1
+                    if named:
+                        doubtful.add(article)
+                elif boilerplate:
+                    article = 0
                 inside = inside or tag in ("article", "main") or "main" in words
-                count += 1
                 if tag != "hr":
-                    stack.append((tag, count, evidence, inside))
+                    stack.append((tag, len(elements) - 1, inside, article))
     parts.append(html[at:])
     flush()
+
+    # what holds the article is not boilerplate, whatever its names or tag
+    sizes.pop(0, None)
+    holder, holders = max(sizes, key=lambda k: (k not in doubtful, sizes[k]), default=0), set()
+    while holder:
+        holders.add(holder)
+        holder = elements[holder][0]
+    evidence = [0.0]
+    for k, (parent, boilerplate, content) in enumerate(elements[1:], 1):
+        evidence.append(evidence[parent] + (9 if boilerplate and k not in holders else -content))
+    for block in out:
+        block.evidence = evidence[block.parent]
     return out
 
 
