@@ -1,6 +1,7 @@
 """Vector and page operators against brute force on small made-up rows."""
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -42,6 +43,15 @@ def test_close_vectors_are_linked(vectors):
     assert near.sum() > 75 and embedding_duplicates.near_duplicate_vectors(rows.limit(0)).count() == 0
 
 
+def test_few_pairs_are_missed_at_every_threshold_and_size():
+    for threshold in (0.0, 0.3, 0.5, 0.7, 0.8, 0.9, 0.99):
+        for count in (0, 10_000, 3_000_000, 10**10):
+            planes, tables = embedding_duplicates.tables_needed(count, threshold)
+            missed = (1 - (1 - math.acos(threshold) / math.pi) ** planes) ** tables
+            assert missed <= 0.001 and 1 <= planes <= 16 and tables <= 120
+    assert embedding_duplicates.tables_needed(10**10, 0.9) == (16, 79)
+
+
 def test_neighbours_have_the_largest_products(vectors):
     rows, x = vectors
     found = neighbours.nearest(rows.where("vec_id <> 7"), rows.where("vec_id in (0, 11, 61)"), k=20).collect()

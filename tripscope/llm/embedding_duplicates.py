@@ -4,7 +4,8 @@ The signs of a vector's products with random hyperplanes are its code, one code
 for each table.  Vectors that share a code in any table are compared exactly.
 The number of hyperplanes follows the number of vectors, so that a bucket holds
 about as many at every size, and the number of tables follows from that, so
-that a pair at the threshold is missed with a chance of one in a thousand.
+that a pair at the threshold is missed with a chance of one in a thousand.  Where
+that takes too many tables, there are fewer hyperplanes and larger buckets.
 
 Equal vectors are one entry with a count.  A large bucket is cut into blocks,
 and every two blocks are compared in a task of their own.  A task gives a row
@@ -25,14 +26,18 @@ from tripscope.llm import text as T
 from tripscope.llm import vectors as V
 from tripscope.llm.components import connected_components
 
-BUCKET, BLOCK, MISSED = 64, 1500, 1e-3
+BUCKET, BLOCK, MISSED, MOST_TABLES = 64, 1500, 1e-3, 120
 
 
 def tables_needed(count: int, threshold: float) -> tuple[int, int]:
     """Hyperplanes for each table, and tables."""
     planes = min(16, max(6, math.ceil(math.log2(max(count, 1) / BUCKET))))
-    same = (1 - math.acos(threshold) / math.pi) ** planes
-    return planes, min(120, math.ceil(math.log(MISSED) / math.log(1 - same)))
+    while True:
+        same = (1 - math.acos(threshold) / math.pi) ** planes
+        tables = math.ceil(math.log(MISSED) / math.log(1 - same))
+        if tables <= MOST_TABLES:
+            return planes, tables
+        planes -= 1
 
 
 def _codes(planes: int, tables: int):
