@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.session import run_dir
+
 WEIGHTS = (3, 1, 2)
 WORD, SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 
@@ -55,13 +57,13 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
              block_words: int = 20_000, shard_words: int = 4_000_000) -> DataFrame:
     """Adds to (doc_id, text, source, ...) what the mix takes of each row.
 
-    New columns: size (words; 0 without text), source_size, target, taken, and
-    ``parts``, an array of (pass, words, shard): all or the first ``words``
+    New columns: size (words; 0 without text), source_size, target, taken, start
+    (the words before it in the random order of its source), and ``parts``, an array of (pass, words, shard): all or the first ``words``
     words of the text go to this shard, once for each pass.  At most one text of
     a source is cut.  Equal rows have an arbitrary order among themselves.  The
     table of sources is held on the driver.
     """
-    made = ["size", "source_size", "target", "taken", "parts"]
+    made = ["size", "source_size", "target", "taken", "start", "parts"]
     docs = docs.drop(*made).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     docs = docs.withColumn("_key", F.xxhash64("doc_id", "text", F.lit(seed)))
     totals = {r.source: (r.n or 0) for r in docs.groupBy("source").agg(F.sum("size").alias("n")).collect()}
@@ -85,15 +87,28 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
     cells = cells.select(F.col("source").alias("_s"), F.col("_cell").alias("_c"), F.expr(
         "sum(n) over (partition by source order by _cell) - n").alias("_before"))
     docs = (docs.join(cells, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_cell") == F.col("_c")))
-            .withColumn("_start", F.expr("_before - size + sum(size) over (partition by source, _cell "
+            .withColumn("start", F.expr("_before - size + sum(size) over (partition by source, _cell "
                                          "order by _key, doc_id rows unbounded preceding)")))
-    room = "cast(round(target) as bigint) - p * source_size - _start"
-    lot = f"least((p * source_size + _start) div {block_words}, _lots - 1)"
+    room = "cast(round(target) as bigint) - p * source_size - start"
+    lot = f"least((p * source_size + start) div {block_words}, _lots - 1)"
     parts = f"""filter(transform(sequence(0, {math.ceil(most)}), p -> struct(p as pass, greatest(0, least(size, {room})) as words,
         size(filter(_quotas, q -> q <= ({lot} * _step) % _lots)) as shard)), x -> x.words > 0)"""
     return (docs.withColumn("parts", F.expr(parts))
             .withColumn("taken", F.expr("aggregate(parts, 0L, (a, x) -> a + x.words)"))
-            .drop("_key", "_source", "_cell", "_s", "_c", "_before", "_start", "_cells", "_lots", "_step", "_quotas"))
+            .drop("_key", "_source", "_cell", "_s", "_c", "_before", "_cells", "_lots", "_step", "_quotas"))
+
+
+def _drawn(docs: DataFrame, seed: int, left_out: bool, **how) -> DataFrame:
+    """The mixed rows with their plan and ``pass``; with ``left_out`` also those that the mix does not take, without text and shard."""
+    cut = rf"(?<={WORD[:-1]})(?={SPACE})"
+    explode = F.explode_outer if left_out else F.explode
+    mixed = (plan_mix(docs, seed=seed, **how).withColumn("_part", explode("parts")).drop("taken", "parts")
+             .withColumn("shard", F.col("_part.shard")).withColumn("pass", F.col("_part.pass"))
+             .withColumn("text", F.when(F.col("_part.words") == F.col("size"), F.col("text")).otherwise(
+                 F.array_join(F.slice(F.split("text", cut), F.lit(1), F.col("_part.words").cast("int")), ""))))
+    mixed = mixed.withColumn("_turn", F.xxhash64("doc_id", "_part", F.lit(seed)))
+    keys = ["shard", F.when(F.col("shard").isNull(), F.col("_turn"))] if left_out else ["shard"]
+    return mixed.repartition(*keys).sortWithinPartitions("shard", "_turn").drop("_part", "_turn")
 
 
 def mix_sources(docs: DataFrame, seed: int = 7, **how) -> DataFrame:
@@ -102,16 +117,26 @@ def mix_sources(docs: DataFrame, seed: int = 7, **how) -> DataFrame:
     A text that is taken twice has two rows; of the text that a target cuts, the first words stay.
     """
     columns = [c for c in docs.columns if c != "shard"]
-    cut = rf"(?<={WORD[:-1]})(?={SPACE})"
-    mixed = (plan_mix(docs.select(columns), seed=seed, **how).select("*", F.explode("parts").alias("_part"))
-             .withColumn("shard", F.col("_part.shard"))
-             .withColumn("text", F.when(F.col("_part.words") == F.col("size"), F.col("text")).otherwise(
-                 F.array_join(F.slice(F.split("text", cut), F.lit(1), F.col("_part.words").cast("int")), ""))))
-    return (mixed.withColumn("_turn", F.xxhash64("doc_id", "_part", F.lit(seed))).repartition("shard")
-            .sortWithinPartitions("shard", "_turn").select(*columns, "shard"))
+    return _drawn(docs.select(columns), seed, False, **how).select(*columns, "shard")
+
+
+def mixed_words(docs: DataFrame, path: str, seed: int = 7, **how) -> DataFrame:
+    """Writes the mixed rows of (doc_id, text, source) to a new folder, and counts there what they hold of each document.
+
+    Returns doc_id, source, size, source_size, target, taken and parts, as in
+    ``plan_mix``; a row for each row, also for those that the mix leaves out.
+    """
+    _drawn(docs.select("doc_id", "text", "source"), seed, True, **how).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    own = ["doc_id", "source", "size", "source_size", "target"]
+    part = F.struct("pass", F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"), "shard")
+    taken = (rows.where("shard is not null").select(*own, "start", part.alias("part")).groupBy(*own, "start")
+             .agg(F.sum("part.words").alias("taken"), F.array_sort(F.collect_list("part")).alias("parts")).drop("start"))
+    left = rows.where("shard is null").select(*own, F.lit(0).cast("long").alias("taken"), F.array().cast(
+        taken.schema["parts"].dataType).alias("parts"))
+    return taken.unionByName(left)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix with the standard weights takes."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
-    return plan_mix(docs).select("doc_id", "source", "size", "source_size", "target", "taken", "parts")
+    """How many words of each document a mix with the standard weights holds, counted in the mixed rows."""
+    return mixed_words(spark.read.parquet(f"{tables_dir}/documents.parquet"), f"{run_dir(spark, 'mix')}/rows")
