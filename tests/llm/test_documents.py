@@ -154,6 +154,17 @@ def test_mix_takes_the_targets_and_shards_share_no_words(docs, empty):
     assert len({r.shard for r in mixed}) > 1 and mixing.plan_mix(empty).count() == 0
 
 
+def test_taken_words_are_counted_in_the_mixed_rows(spark, docs, tmp_path):
+    how = {"block_words": 50, "shard_words": 1000}
+    own = ["doc_id", "source", "size", "source_size", "target", "taken", "parts"]
+    found = mixing.mixed_words(docs, str(tmp_path / "mix"), **how)
+    plan = mixing.plan_mix(docs.select("doc_id", "text", "source"), **how).select(own)
+    assert found.columns == own and sorted(map(str, found.collect())) == sorted(map(str, plan.collect()))
+    written = spark.read.parquet(str(tmp_path / "mix")).where("shard is not null").collect()
+    mixed = mixing.mix_sources(docs, **how).collect()
+    assert sorted((r.shard, r.text) for r in written) == sorted((r.shard, r.text) for r in mixed)
+
+
 def test_targets_stop_at_twice_the_source():
     targets = mixing.source_targets({"b": 10, "a": 10, None: 1000})
     assert targets == {"a": 20.0, "b": 20.0, None: 1490.0}
@@ -170,6 +181,20 @@ def test_languages_are_found_on_held_out_documents(spark, medium):
     assert sum(r.lang_pred == truth[r.doc_id] for r in found) >= 0.97 * len(found)
 
 
+def test_a_text_in_many_languages_gives_each_its_share():
+    rng = np.random.default_rng(2)
+    # made-up languages, each with letters of its own
+    parts = [bytes(rng.choice(np.frombuffer(own, np.uint8), 32 * 40)) for own in (b"abc", b"def", b"ghi", b"jkl", b"mno", b"pqr", b"stu")]
+    counts = np.full((1 << language.GRAM_BITS, len(parts)), 0.2)
+    for k, part in enumerate(parts):
+        raw = np.frombuffer(part, np.uint8)
+        np.add.at(counts[:, k], language._grams(raw, np.array([0, len(raw)])), 1)
+    logs = np.log(counts / counts.sum(0)).astype(np.float32)
+    text = np.frombuffer(b"".join([parts[2], *parts[:6]]), np.uint8)
+    which, share = language.infer(language._grams(text, np.array([0, len(text)])), np.array([0, len(text)]), logs)
+    assert which.tolist() == [2] and share[0] == pytest.approx(2 / 7, abs=0.01)
+
+
 def test_texts_without_letters_have_no_language(docs, empty):
     names, logs = language.learn_languages(docs)
     found = {r.doc_id: r for r in language.identify_languages(docs, names, logs).collect()}

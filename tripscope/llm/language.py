@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import text as T
 
-GRAM_BITS, SPAN, TURNS, MOST_LANGUAGES = 16, 32, 12, 4
+GRAM_BITS, SPAN, TURNS = 16, 32, 12
 UNKNOWN = "und"
 
 
@@ -86,10 +86,15 @@ def infer(grams: np.ndarray, at: np.ndarray, logs: np.ndarray) -> tuple[np.ndarr
     spans = np.repeat(at[:-1] - first * SPAN, sizes) + np.arange(sizes.sum()) * SPAN
     like = np.add.reduceat(logs[grams], spans, axis=0).astype(np.float64)
     like = np.exp(like - like.max(1, keepdims=True))
-    share, _ = _mixture(like, first, sizes, np.ones((len(sizes), logs.shape[1])))
+    share, fit = _mixture(like, first, sizes, np.ones((len(sizes), logs.shape[1])))
+    # no mixture of any languages fits better than this, as the likelihood is concave in the shares
+    total = np.maximum((like * np.repeat(share, sizes, axis=0)).sum(1, keepdims=True), 1e-30)
+    bound = fit + np.add.reduceat(like / total, first, axis=0).max(1) - sizes
     order = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     best, cost = share, np.full(len(sizes), np.inf)
-    for n in range(1, min(MOST_LANGUAGES, logs.shape[1]) + 1):
+    for n in range(1, logs.shape[1] + 1):
+        if ((n - 1) * np.log(sizes + 1.0) - 2 * bound >= cost).all():
+            break
         share, fit = _mixture(like, first, sizes, (order < n).astype(float))
         now = (n - 1) * np.log(sizes + 1.0) - 2 * fit
         best, cost = np.where((now < cost)[:, None], share, best), np.minimum(now, cost)
