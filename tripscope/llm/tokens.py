@@ -9,6 +9,7 @@ time.  Texts in which a cut could matter are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
@@ -65,6 +66,42 @@ class WordEncoder:
         return np.frombuffer(joined + np.array([END_ID], "<u4").tobytes(), "<u4")
 
 
+#: How byte-level vocabularies cut a text before they merge bytes.
+_CUT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space this long overflows the stack of the fast matcher.
+_BLANK = re.compile(r"\s{100000}")
+
+
+def byte_characters() -> dict[str, int]:
+    """The characters by which byte-level vocabularies write bytes: printable ones stand for themselves, the rest from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
+
+
+class ByteEncoder:
+    """Encodes texts as plain text, with the merges of a byte-level tokenizer file and a faster library than its own."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        with open(path, encoding="utf-8") as f:
+            vocabulary = json.load(f)["model"]["vocab"]
+        one = byte_characters()
+        #: bytes of each token by id
+        self.tokens = {k: bytes(map(one.__getitem__, t)) for t, k in vocabulary.items() if all(c in one for c in t)}
+        self.fast = tiktoken.Encoding("merges", pat_str=_CUT, mergeable_ranks={t: k for k, t in self.tokens.items()}, special_tokens={})
+        self.slow = Tokenizer.from_file(path)
+        self.slow.encode_special_tokens = True
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) >= 100_000 and _BLANK.search(text):
+            return self.slow.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
