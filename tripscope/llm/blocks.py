@@ -38,3 +38,14 @@ def looked_up(blocks: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """(block, known): for each block the ``columns`` of (value, ...) in the order of its vocabulary."""
     found = vocabulary_rows(blocks).join(table, "value")
     return found.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", *columns))).alias("known"))
+
+
+def with_least(rows: DataFrame, key: str, value: str, parts: int = 64) -> DataFrame:
+    """Adds ``least``, the smallest value among the rows with the same key.
+
+    One key may have a third of all rows, so its rows are met in parts.
+    """
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(parts)))
+    each = rows.groupBy(key, "_part").agg(F.min(value).alias("least"))
+    least = each.groupBy(key).agg(F.min("least").alias("least"), F.collect_list("_part").alias("_part"))
+    return rows.join(least.withColumn("_part", F.explode("_part")), [key, "_part"]).drop("_part")

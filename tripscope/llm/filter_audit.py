@@ -35,7 +35,6 @@ SYMBOLS = b"#$%&*|"
 
 _ROW = pa.struct([("doc_id", pa.int64()), ("source", pa.string()), ("digest", pa.binary()), ("capitals", pa.bool_()), ("symbols", pa.bool_())])
 _MATRIX = "block long, rows array<struct<doc_id:long,source:string,digest:binary,capitals:boolean,symbols:boolean>>, starts array<int>, terms array<int>, counts array<int>"
-_SALTS = 64
 
 
 def _of_each(marked: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -133,14 +132,9 @@ def filter_flags(docs: DataFrame, path: str) -> DataFrame:
     matrix, _ = document_term_matrix(docs, path)
     rows = matrix.select("rows", "starts", "counts").mapInArrow(
         _row_sums, "doc_id long, source string, digest binary, capitals boolean, symbols boolean, words long, distinct_words long")
-    # copies of one text may be a third of all rows, so their least id is found and handed back in parts
-    rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)))
-    parts = rows.groupBy("digest", "salt").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    first = (parts.groupBy("digest").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.collect_list("salt").alias("salts"))
-             .where("n > 1").select("digest", "first", F.explode("salts").alias("salt")))
     fails = {"A": F.col("words") < LEAST_WORDS, "B": 100 * F.col("distinct_words") < LEAST_DISTINCT * F.col("words"),
-             "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("doc_id") > F.col("first")}
-    return rows.join(first, ["digest", "salt"], "left").select(
+             "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("doc_id") > F.col("least")}
+    return B.with_least(rows, "digest", "doc_id").select(
         "doc_id", "source", "words", "distinct_words", F.concat(*(F.when(f, k).otherwise("") for k, f in fails.items())).alias("fails"))
 
 

@@ -117,3 +117,14 @@ def joined(h: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         out += h[k:k + len(out)] * _U(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64))
     return mix(out)
+
+
+class Sequence:
+    """Hashes of ranges of a sequence of hashes, such as those of words, each in constant time."""
+
+    def __init__(self, items: np.ndarray):
+        self.total = np.append(_U(0), np.cumsum(items * _power(_BASE, len(items))))
+        self.back = _power(pow(_BASE, -1, 1 << 64), len(items) + 1)
+
+    def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
