@@ -75,4 +75,4 @@ def test_encoders_give_the_ids_of_the_tokenizers(docs):
     fast, pieces = tokens.ByteEncoder(A), alignment.PieceEncoder(B, keep=40)
     for text in [r.text or "" for r in docs.collect()] + [" " * 1_200_000 + "a", "ab" * 60_000]:
         assert fast.encode(text) == a.encode(text, add_special_tokens=False).ids
-        assert pieces.encode(text).tolist() == b.encode(text)
+        assert pieces.encode([text])[0].tolist() == b.encode(text)

@@ -42,9 +42,9 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, n_words int").repartition(4).cache()
 
 
-def test_removed_words_equal_a_plain_search(docs, tmp_path):
+def test_removed_words_equal_a_plain_search(docs):
     expected = sorted(plain(docs.collect()))
-    found = repeated_words.remove_repeated_words(docs, str(tmp_path / "r")).collect()
+    found = repeated_words.remove_repeated_words(docs).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in found) == expected
     assert sum(x[2] for x in expected) > 5000 and sum(0 < x[2] < x[1] for x in expected) > 40
 
@@ -56,5 +56,5 @@ def test_registered_job_on_documents(spark, small):
     assert sorted((str(r[0]), *r[1:]) for r in found) == expected
 
 
-def test_empty_table(docs, tmp_path):
-    assert repeated_words.remove_repeated_words(docs.limit(0), str(tmp_path / "e")).count() == 0
+def test_empty_table(docs):
+    assert repeated_words.remove_repeated_words(docs.limit(0)).count() == 0

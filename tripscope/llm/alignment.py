@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -52,18 +54,31 @@ class PieceEncoder:
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
         self.tokens = {k: bytes([int(p[3:5], 16)]) if self.model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)}
 
-    def encode(self, text: str) -> np.ndarray:
-        if not self.by_word or text[:1] == " " or re.search(r"\s(?: |\Z)", text):
-            return np.array(self.model.encode(text), np.int32)
-        words, known = text.split(" "), self.known
-        new = [w for w in words if w not in known]
-        if new:
-            if len(known) + len(new) > self.keep:
-                known.clear()
-                new = words
-            new = list(dict.fromkeys(new))
-            known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(new, self.model.encode(new, num_threads=1)))
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        words = [t.split(" ") if self.by_word and not _BLANKS.search(t) else None for t in texts]
+        new = {w for ws in words if ws for w in ws if w not in self.known}
+        if len(self.known) + len(new) > self.keep:
+            self.known, new = {}, {w for ws in words if ws for w in ws}
+        new = list(new)
+        self.known.update((w, array("i", ids).tobytes()) for w, ids in zip(new, self.model.encode(new, num_threads=1)))
+        return [np.array(self.model.encode(t), np.int32) if ws is None else np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.int32)
+                for t, ws in zip(texts, words)]
+
+
+#: White space that words of their own would not keep together.
+_BLANKS = re.compile(r"\A |\s(?: |\Z)")
+
+
+@dataclass
+class Aligned:
+    """Texts that both tokenizers keep byte by byte: places in the input, tokens and links of each, ids of linked tokens, groups as text."""
+
+    places: np.ndarray
+    tokens: list[np.ndarray]
+    links: np.ndarray
+    pairs: np.ndarray
+    groups: list[memoryview]
 
 
 class Aligner:
@@ -73,68 +88,76 @@ class Aligner:
         self.encoders = tokens.ByteEncoder(path_a), PieceEncoder(path_b)
         self.width = 1 + max(max(e.tokens) for e in self.encoders)
         self.sizes = [np.array([len(e.tokens.get(k, b"")) for k in range(self.width)]) for e in self.encoders]
-        self.written = [f"{k}{mark}" for mark in ",|;" for k in range(self.width)]
-
-    def align(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, str] | None:
-        """Ids of both, the ids of each linked pair of tokens, and the groups as text; None if a tokenizer changed the text."""
-        whole = (" " + text).encode()
-        ids = np.array(self.encoders[0].encode(" " + text), np.int32), self.encoders[1].encode(text)
-        for e, own in zip(self.encoders, ids):
-            if b"".join(map(e.tokens.__getitem__, own.tolist())) != whole:
-                return None
+        self.written = pa.array([f"{k}{mark}" for mark in ",|;" for k in range(self.width)], pa.large_string())
+
+    def align(self, texts: list[str]) -> Aligned:
+        a, b = self.encoders
+        ids = [np.array(a.encode(" " + t), np.int32) for t in texts], b.encode(texts)
+        # a byte-level tokenizer keeps every text
+        whole = [(" " + t).encode() for t in texts]
+        places = np.flatnonzero([b"".join(map(b.tokens.__getitem__, own.tolist())) == w for own, w in zip(ids[1], whole)])
+        many = [np.array([len(own[k]) for k in places], np.int64) for own in ids]
+        edges = np.append(0, np.cumsum([len(whole[k]) for k in places], dtype=np.int64))  # of the texts, in bytes
+        ids = [np.concatenate([np.zeros(0, np.int32), *(own[k] for k in places)]) for own in ids]
+
         ends = [np.cumsum(s[own]) for s, own in zip(self.sizes, ids)]
+        marks = np.zeros((2, edges[-1] + 1), bool)
+        for mark, e in zip(marks, ends):
+            mark[e] = True
+        before = np.cumsum(marks, axis=1, dtype=np.int32)  # tokens that end up to a byte
         # between two neighbouring ends lies a stretch with one token of each, and each link has one such stretch
-        marks = np.union1d(*ends)
-        at = [np.searchsorted(e, marks) for e in ends]
-        shared = [np.isin(e, o, assume_unique=True) for e, o in (ends, ends[::-1])]
+        stretches = np.flatnonzero(marks.any(0))
+        pairs = ids[0][before[0][stretches - 1]].astype(np.int64) << _PLACE | ids[1][before[1][stretches - 1]]
+        shared = np.flatnonzero(marks.all(0))
         # in the text, a group's tokens of A go before those of B
-        group = [np.cumsum(s) - s for s in shared]
-        codes = np.concatenate([ids[0] + self.width * shared[0], ids[1] + 2 * self.width * shared[1]])
-        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-        written = "".join(map(self.written.__getitem__, codes[order].tolist()))[:-1]
-        return *ids, ids[0][at[0]], ids[1][at[1]], written
+        order = np.zeros(sum(map(len, ids)), np.int32)
+        group = [np.searchsorted(shared, e) for e in ends]
+        order[np.arange(len(ids[0])) + np.append(0, before[1][shared])[group[0]]] = ids[0] + self.width * marks[1][ends[0]]
+        order[np.arange(len(ids[1])) + before[0][shared][group[1]]] = ids[1] + 2 * self.width * marks[0][ends[1]]
+        _, at, data = self.written.take(pa.array(order)).buffers()
+        at = np.frombuffer(at, np.int64)[np.append(0, np.cumsum(many[0] + many[1]))].tolist() if len(places) else []
+        return Aligned(places, many, np.diff(np.searchsorted(stretches, edges, "right")), pairs,
+                       [memoryview(data)[x:y - 1] for x, y in zip(at, at[1:])])
 
 
 _ALIGNERS: dict[tuple[str, str], Aligner] = {}
+_NAMES = ["digest", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+
+
+def _block(number: int, parts: list[tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    texts, weights, links, pairs = ([p[k] for p in parts] for k in range(4))
+    weights, links = np.concatenate(weights), np.concatenate(links)
+    coded = pa.array(np.concatenate(pairs)).dictionary_encode()
+    cells = np.repeat(np.arange(len(links)) << _PLACE, links) | coded.indices.to_numpy()
+    cells, times = np.unique(cells, return_counts=True)
+    own, places = cells >> _PLACE, cells & (1 << _PLACE) - 1
+    count = np.bincount(places, weights[own], len(coded.dictionary)).astype(np.int64)
+    starts = np.append(0, np.cumsum(np.bincount(own, minlength=len(links))))
+    made = [pa.array([B.block_number(number)])]
+    for x in (pa.concat_arrays(texts), starts.astype(np.int32), places.astype(np.int32), times.astype(np.int32), coded.dictionary, count):
+        made.append(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)))
+    return pa.RecordBatch.from_arrays(made, ["block", "texts", "starts", "cells", "times", "vocabulary", "weights"])
 
 
 def _align(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text, digest, many) -> blocks of aligned texts with their links."""
     key = path_a, path_b
     aligner = _ALIGNERS.get(key) or _ALIGNERS.setdefault(key, Aligner(*key))
-    texts, links, sizes, weights, held, done = [], [], [], [], 0, 0
-
-    def block():
-        cells = np.repeat(np.arange(len(sizes)), sizes)
-        vocabulary, places = np.unique(np.concatenate(links), return_inverse=True)
-        cells, times = np.unique(cells << _PLACE | places, return_counts=True)
-        own, places = cells >> _PLACE, cells & (1 << _PLACE) - 1
-        count = np.bincount(places, np.array(weights, float)[own], len(vocabulary)).astype(np.int64)
-        made = [pa.array([B.block_number(done)]), pa.array([texts], pa.list_(kind))]
-        starts = np.append(0, np.cumsum(np.bincount(own, minlength=len(sizes))))
-        for x in (starts.astype(np.int32), places.astype(np.int32), times.astype(np.int32), vocabulary, count):
-            made.append(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)))
-        return pa.RecordBatch.from_arrays(made, ["block", "texts", "starts", "cells", "times", "vocabulary", "weights"])
-
-    names = ["digest", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    kind = pa.struct(list(zip(names, [pa.binary(), *[pa.int64()] * 4, pa.string()])))
-    for batch in batches:
-        for text, digest, many in zip(*(batch.column(c).to_pylist() for c in ("text", "digest", "many"))):
-            found = aligner.align(text)
-            if found is None:
-                continue
-            a, b, link_a, link_b, groups = found
-            texts.append(dict(zip(names, (digest, len(a), len(b), len(a) + len(b) - len(link_a), len(link_a),
-                                          hashlib.sha256(groups.encode()).hexdigest()))))
-            links.append(link_a.astype(np.int64) << _PLACE | link_b)
-            sizes.append(len(link_a))
-            weights.append(many)
-            held += len(text)
+    parts, held, done = [], 0, 0
+    for whole in batches:
+        for batch in T.slices(whole):
+            found = aligner.align(batch.column("text").to_pylist())
+            a, b = found.tokens
+            parts.append((pa.StructArray.from_arrays(
+                [batch.column("digest").take(pa.array(found.places)), *map(pa.array, (a, b, a + b - found.links, found.links)),
+                 pa.array([hashlib.sha256(g).hexdigest() for g in found.groups], pa.string())], _NAMES),
+                batch.column("many").to_numpy()[found.places], found.links, found.pairs))
+            held += batch.column("text").nbytes
             if held >= B.BLOCK_BYTES:
-                yield block()
-                texts, links, sizes, weights, held, done = [], [], [], [], 0, done + 1
-    if texts:
-        yield block()
+                yield _block(done, parts)
+                parts, held, done = [], 0, done + 1
+    if parts:
+        yield _block(done, parts)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

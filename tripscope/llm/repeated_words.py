@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import blocks as B
 from tripscope.llm import text as T
-from tripscope.session import run_dir
 
 WORDS = 13
 #: Symbols as long as this are not joined any more, and the rounds to get there.
@@ -113,7 +112,7 @@ def _keys(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             order = np.lexsort((key, text[low]))
             key, own = key[order], text[low][order]
             new = np.append(True, (key[1:] != key[:-1]) | (own[1:] != own[:-1]))[:len(key)]
-            yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), batch.column("tid").take(pa.array(own[new]))], ["key", "tid"])
+            yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), batch.column("doc_id").take(pa.array(own[new]))], ["key", "doc_id"])
 
 
 def _passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,48 +150,42 @@ def _passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 ["tid", "doc_id", "first", "n", "key", "stretches"])
 
 
-def repeated_stretches(docs: DataFrame, path: str, length: int = WORDS) -> DataFrame:
-    """(doc_id, tid, text), tid the same for the same row -> tid, first, n: runs of places where a repeated stretch starts.
-
-    Intermediate tables are written below ``path``.
-    """
+def repeated_stretches(docs: DataFrame, length: int = WORDS) -> DataFrame:
+    """(doc_id, text, tid), tid the same for the same row -> doc_id, tid, first, n: runs of places where a repeated stretch starts."""
     T.ship(__name__)
-    spark = docs.sparkSession
-    keys = docs.select("tid", "text").mapInArrow(partial(_keys, length), "key long, tid long")
-    several = keys.groupBy("key").agg(F.min("tid").alias("a"), F.max("tid").alias("b")).where("a < b").select("key")
-    shared = keys.join(several, "key", "left_semi").groupBy("tid").agg(F.collect_list("key").alias("shared"))
-    (docs.select("tid", "doc_id", "text").join(shared, "tid", "left")
-     .mapInArrow(partial(_passages, length), "tid long, doc_id long, first int, n int, key long, stretches array<long>")
-     .write.parquet(f"{path}/passages"))
-    passages = spark.read.parquet(f"{path}/passages")
-
-    whole = B.with_least(passages.select("tid", "doc_id", "first", "n", "key"), "key", "doc_id").where("least < doc_id").select("tid", "first", "n")
-    earliest = B.with_least(passages, "key", "doc_id").where("least = doc_id")
-    single = earliest.select("tid", "doc_id", "first", F.posexplode("stretches").alias("place", "key"))
+    keys = docs.select("doc_id", "text").mapInArrow(partial(_keys, length), "key long, doc_id long")
+    several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = keys.join(several, "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("shared"))
+    passages = docs.join(shared, "doc_id", "left").mapInArrow(
+        partial(_passages, length), "tid long, doc_id long, first int, n int, key long, stretches array<long>")
+    passages = B.with_least(passages, "key", "doc_id")
+    whole = passages.where("least < doc_id").select("doc_id", "tid", "first", "n")
+    single = passages.where("least = doc_id").select("tid", "doc_id", "first", F.posexplode("stretches").alias("place", "key"))
     later = B.with_least(single, "key", "doc_id").where("least < doc_id")
-    return whole.unionByName(later.select("tid", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("n")))
+    return whole.unionByName(later.select("doc_id", "tid", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("n")))
 
 
 def _cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in T.slices(whole):
             made = []
-            for text, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("found")):
+            for text, tid, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("tid").to_pylist(), batch.column("found")):
                 words = (text or b"").split()  # of bytes: at \x20 and \x09-\x0D only
                 kept = words
                 if found.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    first, n = (found.values.field(c).to_numpy() for c in ("first", "n"))
+                    ids, first, n = (found.values.field(c).to_numpy() for c in ("tid", "first", "n"))
+                    first, n = first[ids == tid], n[ids == tid]
                     np.add.at(change, first, 1)
                     np.add.at(change, first + n - 1 + length, -1)
                     kept = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
                 made.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            rest = batch.drop_columns(["text", "found"])
+            rest = batch.drop_columns(["text", "tid", "found"])
             yield pa.RecordBatch.from_arrays([*rest.columns, *(pa.array(c, k) for c, k in zip(zip(*made), (pa.int64(), pa.int64(), pa.string())))],
                                              [*rest.schema.names, "n_words", "n_removed", "text"])
 
 
-def remove_repeated_words(docs: DataFrame, path: str, length: int = WORDS) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, length: int = WORDS) -> DataFrame:
     """Adds n_words and n_removed to (doc_id, text, ...), and leaves in ``text`` the words that are no repeats, joined by one space.
 
     A null text has no words.  Rows that share an id are one document, which
@@ -202,14 +195,15 @@ def remove_repeated_words(docs: DataFrame, path: str, length: int = WORDS) -> Da
     T.ship(__name__)
     names = [c for c in docs.columns if c not in ("n_words", "n_removed", "tid", "found")]
     docs = docs.select(*names, F.xxhash64("doc_id", "text").alias("tid"))
-    known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "tid", "text")
-    found = repeated_stretches(known, path, length).distinct().groupBy("tid").agg(F.collect_list(F.struct("first", "n")).alias("found"))
+    # both joins with the texts deal them out by id, so that a corpus of these columns is shuffled once
+    found = (repeated_stretches(docs.select("doc_id", "text", "tid"), length).distinct()
+             .groupBy("doc_id").agg(F.collect_list(F.struct("tid", "first", "n")).alias("found")))
     rest = docs.select(*[c for c in names if c != "text"]).schema
-    return docs.join(found, "tid", "left").drop("tid").mapInArrow(
+    return docs.join(found, "doc_id", "left").select(*names, "tid", "found").mapInArrow(
         partial(_cut, length), T.extended(rest, "n_words long, n_removed long, text string"))
 
 
 def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document an earlier one has in the same 13 words, and a digest of the rest."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_words(docs, run_dir(spark, "words")).withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+    return remove_repeated_words(docs).withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
