@@ -56,14 +56,14 @@ def test_every_order_and_step_equals_a_plain_count(spark, docs, tmp_path):
 
 
 def test_matrix_holds_each_word_of_each_text(spark, docs, tmp_path):
-    matrix, dictionary = filter_audit.document_term_matrix(docs, str(tmp_path / "m"))
-    words = {r.term: bytes(r.value).decode() for r in dictionary.collect()}
-    assert len(set(words.values())) == len(words)
-    found = []
-    for b in matrix.collect():
+    blocks = filter_audit.document_term_matrix(docs, str(tmp_path / "m")).collect()
+    words = {(t, bytes(w).decode()) for b in blocks for t, w in zip(b.terms or [], b.vocabulary)}
+    assert len(words) == len({t for t, _ in words}) == len({w for _, w in words})
+    words, found = dict(words), []
+    for b in blocks:
         for k, row in enumerate(b.rows):
             cells = slice(b.starts[k], b.starts[k + 1])
-            found.append((str(row.doc_id), sorted((words[t], n) for t, n in zip(b.terms[cells], b.counts[cells]))))
+            found.append((str(row.doc_id), sorted((words[b.terms[c]], n) for c, n in zip(b.cells[cells], b.counts[cells]))))
     expected = []
     for r in docs.collect():
         own = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -151,7 +152,7 @@ def test_line_crossings_match_per_trip_check(spark, small):
         e = planar.as_edges(b.edges)
         expected = 0
         for s in segs:
-            pieces = planar.classify_pieces(np.array([s]), e)[0] if np.hypot(s[2] - s[0], s[3] - s[1]) > 0 else []
+            pieces = planar.locate(*planar.pieces(np.array([s]), e)[1].T, e) if np.hypot(s[2] - s[0], s[3] - s[1]) > 0 else []
             expected += int(len(pieces) > 0 and (pieces == planar.INSIDE).any() and (pieces == planar.OUTSIDE).any())
         assert counts[b.feature_no] == expected
 
@@ -278,6 +279,87 @@ def test_a_line_around_a_square_does_not_meet_it(spark):
     assert hits("intersects") == [1] and hits("within") == [1]
 
 
+# Made-up shapes, and how each relates to the next in the row.
+SQUARE = {"type": "Polygon", "coordinates": [square(0, 0, 4, 4)]}
+LINE = {"type": "LineString", "coordinates": [[0, 0], [4, 0]]}
+RING = {"type": "LineString", "coordinates": square(0, 0, 4, 4)}
+NAMED_RELATIONS = [
+    (SQUARE, {"type": "Polygon", "coordinates": [square(1, 1, 2, 2)]}, "contains"),
+    (SQUARE, {"type": "Polygon", "coordinates": [square(3, 3, 5, 5)]}, "overlaps"),
+    (SQUARE, {"type": "Polygon", "coordinates": [square(4, 4, 5, 5)]}, "touches"),
+    (SQUARE, SQUARE, "within"),
+    (SQUARE, LINE, "touches"),
+    (SQUARE, RING, "touches"),
+    (SQUARE, {"type": "LineString", "coordinates": [[0, 2], [3, 2]]}, "contains"),
+    (SQUARE, {"type": "LineString", "coordinates": [[0, 2], [5, 2]]}, "crosses"),
+    (LINE, {"type": "LineString", "coordinates": [[2, -1], [2, 1]]}, "crosses"),
+    (LINE, {"type": "LineString", "coordinates": [[2, 0], [2, 1]]}, "touches"),
+    (LINE, {"type": "LineString", "coordinates": [[1, 0], [2, 0]]}, "contains"),
+    (LINE, {"type": "LineString", "coordinates": [[3, 0], [6, 0]]}, "overlaps"),
+    (LINE, {"type": "LineString", "coordinates": [[4, 0], [6, 0]]}, "touches"),
+    (LINE, RING, "within"),
+    (LINE, {"type": "LineString", "coordinates": [[0, 1e-10], [4, 1e-10]]}, "within"),
+    (LINE, {"type": "LineString", "coordinates": [[0, 0.5], [4, 0.5]]}, "disjoint"),
+    (RING, {"type": "Point", "coordinates": [2, 2]}, "disjoint"),
+    (RING, {"type": "Point", "coordinates": [0, 0]}, "contains"),
+    (LINE, {"type": "Point", "coordinates": [0, 0]}, "touches"),
+    (LINE, {"type": "Point", "coordinates": [1, 0]}, "contains"),
+    (SQUARE, {"type": "Point", "coordinates": [0, 0]}, "touches"),
+    ({"type": "Point", "coordinates": [1, 1]}, SQUARE, "within"),
+    ({"type": "Point", "coordinates": [1, 1]}, {"type": "Point", "coordinates": [1, 1]}, "within"),
+    ({"type": "MultiPoint", "coordinates": [[1, 1], [2, 2]]}, {"type": "MultiPoint", "coordinates": [[1, 1], [3, 3]]}, "overlaps"),
+]
+
+
+def test_each_pair_of_dimensions_has_its_relation(spark):
+    left, right, names = zip(*NAMED_RELATIONS)
+    a, b = (SP.shapes(feature_rows(spark, list(x)), "feature_no") for x in (left, right))
+    pairs = SP.spatial_join(a, b, "distance", max_distance=9.0, cell=20.0).where("a_feature_no = b_feature_no")
+    got = {r.a_feature_no: r.name for r in pairs.select("a_feature_no", SP.relation_name(F.col("rel")).alias("name")).collect()}
+    assert [got[k] for k in range(len(names))] == list(names)
+    turned = {"within": "contains", "contains": "within"}
+    back = SP.spatial_join(b, a, "distance", max_distance=9.0, cell=20.0).where("a_feature_no = b_feature_no")
+    for r in back.select("a_feature_no", SP.relation_name(F.col("rel")).alias("name"), "rel").collect():
+        equal = not r.rel.a_outside and not r.rel.b_outside
+        assert r.name == ("within" if equal else turned.get(names[r.a_feature_no], names[r.a_feature_no]))
+
+
+def test_layers_in_different_coordinate_systems_are_refused(spark):
+    a = SP.shapes(feature_rows(spark, [SQUARE]), "feature_no")
+    with pytest.raises(ValueError, match="coordinate systems"):
+        SP.spatial_join(a, a.withColumn("srid", F.lit(2263)), "within")
+
+
+def test_shapes_of_many_edges_relate_in_bounded_memory():
+    """Two rings of 20,000 edges around one centre: all pairs of edges at once would take tens of gigabytes."""
+    def ring(radius):
+        angle = np.linspace(0, 2 * np.pi, 20_001)
+        at = np.column_stack([np.cos(angle), np.sin(angle)]) * radius
+        at[-1] = at[0]
+        return np.hstack([at[:-1], at[1:]]).ravel()
+
+    tracemalloc.start()
+    rel = planar.relate(ring(1.0), ring(2.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rel["interiors"] and not rel["a_outside"] and rel["b_outside"] and peak < 500e6
+
+
+def test_outlines_and_corners_of_rectangles_relate_as_boxes(spark, small):
+    """Zone corners and outlines against boroughs: distances and relations from plain formulas."""
+    rows = SPR.shape_relations(spark, small).collect()
+    assert len({(r.left_no, r.left_shape, r.right_no, r.right_shape) for r in rows}) == len(rows)
+    assert all(r.distance <= 0.01 and (r.relation == "disjoint") == (r.distance > 0) for r in rows)
+    kinds = {(r.left_shape, r.right_shape, r.relation) for r in rows}
+    assert {("point", "point", "within"), ("polygon", "polygon", "within"), ("line", "line", "overlaps"), ("polygon", "point", "touches")} <= kinds
+    corner = lambda f: f.select("feature_no", F.expr("geometry.parts[0][0][0]").alias("p")).collect()
+    found = {(r.left_no, r.right_no): r.distance for r in rows if r.left_shape == r.right_shape == "point"}
+    zones, boroughs = corner(SR.zone_features(spark, small)), corner(SR.borough_features(spark, small))
+    expected = {(z.feature_no, b.feature_no): d for z in zones for b in boroughs
+                if (d := float(np.hypot(z.p[0] - b.p[0], z.p[1] - b.p[1]))) <= 0.01}
+    assert found.keys() == expected.keys() and all(abs(found[k] - d) < 1e-9 for k, d in expected.items())
+
+
 def test_points_lines_and_areas_relate(spark):
     """Made-up shapes: one square against points inside, on, beside and around it, and a line through it."""
     others = [{"type": "Point", "coordinates": [1, 1]}, {"type": "Point", "coordinates": [4, 2]},

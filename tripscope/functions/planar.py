@@ -8,7 +8,9 @@ the side where their own shape's interior lies.  From these few facts follow
 all the relations the spatial joins need (meets, interiors intersect,
 interior reaches the other's exterior, shared boundary length, distance).
 
-A point within ``TOLERANCE`` of an edge counts as on it.
+Shapes have a dimension: 0 for points, 1 for lines and 2 for areas.  A line's
+interior is all but its ends, a point is its own interior.  A point within
+``TOLERANCE`` of an edge counts as on it.
 """
 
 from __future__ import annotations
@@ -17,6 +19,24 @@ import numpy as np
 
 TOLERANCE = 1e-9
 INSIDE, BOUNDARY, OUTSIDE = 1, 0, -1
+#: Neighbouring edges or points of a shape that are compared at once, with those edges of the other that can matter.
+BLOCK = 256
+
+
+def _blocks(n: int) -> list[slice]:
+    return [slice(k, k + BLOCK) for k in range(0, n, BLOCK)]
+
+
+def _boxes(e: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower left and upper right corner of each edge's box."""
+    return np.minimum(e[:, :2], e[:, 2:]), np.maximum(e[:, :2], e[:, 2:])
+
+
+def _near(points: np.ndarray, e: np.ndarray, far: float) -> np.ndarray:
+    """The edges whose boxes come as near as ``far`` to the box of the points."""
+    low, high = _boxes(e)
+    gap = np.maximum(0, np.maximum(low - points.max(0), points.min(0) - high))
+    return e[np.hypot(*gap.T) <= far]
 
 
 def as_edges(flat) -> np.ndarray:
@@ -39,9 +59,16 @@ def locate(px, py, e: np.ndarray, tol: float = TOLERANCE) -> np.ndarray:
     px, py = np.asarray(px, float), np.asarray(py, float)
     if len(e) == 0:
         return np.full(px.shape, OUTSIDE)
-    on = (point_segment_d2(px, py, e) <= tol * tol).any(axis=1)
+    return np.concatenate([np.zeros(0, int), *(_locate(np.column_stack([px[k], py[k]]), e, tol) for k in _blocks(len(px)))])
+
+
+def _locate(points: np.ndarray, e: np.ndarray, tol: float) -> np.ndarray:
+    near = _near(points, e, 2 * tol)
+    on = (point_segment_d2(*points.T, near) <= tol * tol).any(axis=1)
+    low, high = _boxes(e)
+    e = e[(low[:, 1] <= points[:, 1].max()) & (high[:, 1] >= points[:, 1].min()) & (high[:, 0] >= points[:, 0].min())]
     x1, y1, x2, y2 = (e[:, i][None, :] for i in range(4))
-    X, Y = px[:, None], py[:, None]
+    X, Y = points[:, :1], points[:, 1:]
     spans = (y1 > Y) != (y2 > Y)
     safe = np.where(y2 != y1, y2 - y1, 1.0)
     x_at = x1 + (Y - y1) * (x2 - x1) / safe
@@ -77,163 +104,129 @@ def _split_points(own: np.ndarray, other: np.ndarray, tol: float) -> np.ndarray:
     return np.concatenate([ends, t, tv], axis=1)
 
 
-def encloses(e: np.ndarray) -> bool:
-    """Whether the edges form closed rings, and so have an inside."""
-    _, ends = np.unique(np.vstack([e[:, :2], e[:, 2:]]), axis=0, return_counts=True)
-    return bool((ends % 2 == 0).all())
-
-
-def classify_pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE, lines: bool = False):
-    """Pieces of ``own``'s boundary against ``other``.
-
-    With ``lines`` either may be a line, which has no inside.
-
-    Returns (location, interior_side_location, length) arrays; the side
-    location is that of a point just off the piece on ``own``'s interior
-    side, and only set (else 2) for pieces on ``other``'s boundary.
-    """
-    if len(own) == 0:
-        empty = np.array([], dtype=int)
-        return empty, empty, np.array([], dtype=float)
-    ts = np.sort(_split_points(own, other, tol), axis=1)
-    a, b = ts[:, :-1], ts[:, 1:]
-    d = own[:, 2:] - own[:, :2]
-    seg_len = np.hypot(d[:, 0], d[:, 1])
-    piece = (b - a) * seg_len[:, None]
-    keep = ~np.isnan(piece) & (piece > tol)
-    rows, cols = np.nonzero(keep)
-    lengths = piece[rows, cols]
-    mid = (a[rows, cols] + b[rows, cols]) / 2
-    mx = own[rows, 0] + d[rows, 0] * mid
-    my = own[rows, 1] + d[rows, 1] * mid
-    normals = np.column_stack([-d[rows, 1], d[rows, 0]]) / seg_len[rows, None]
-    inside = INSIDE if not lines or encloses(other) else OUTSIDE
-    loc = locate(mx, my, other, tol)
-    loc[loc == INSIDE] = inside
-    side = np.full(loc.shape, 2)
-    on = np.nonzero(loc == BOUNDARY)[0] if not lines or encloses(own) else []
-    if len(on):
-        nrm = normals[on]
-        delta = np.maximum(np.minimum(1e-7, lengths[on] / 4), 2 * tol)[:, None]
-        plus = np.column_stack([mx[on], my[on]]) + delta * nrm
-        minus = np.column_stack([mx[on], my[on]]) - delta * nrm
-        plus_in = locate(plus[:, 0], plus[:, 1], own, tol) == INSIDE
-        minus_in = locate(minus[:, 0], minus[:, 1], own, tol) == INSIDE
-        probe = np.where(plus_in[:, None], plus, minus)
-        has_side = plus_in | minus_in
-        side_loc = locate(probe[:, 0], probe[:, 1], other, tol)
-        side_loc[side_loc == INSIDE] = inside
-        side[on] = np.where(has_side, side_loc, 2)
-    return loc, side, lengths
+def pieces(own: np.ndarray, other: np.ndarray, tol: float = TOLERANCE):
+    """``own``'s edges cut where they meet ``other``'s: the edge, middle and length of each piece."""
+    found = [(np.zeros(0, int), np.zeros((0, 2)), np.zeros(0))]
+    for part in _blocks(len(own)):
+        ts = np.sort(_split_points(own[part], _near(own[part].reshape(-1, 2), other, 2 * tol), tol), axis=1)
+        d = own[part, 2:] - own[part, :2]
+        size = np.diff(ts, axis=1) * np.hypot(d[:, 0], d[:, 1])[:, None]
+        rows, cols = np.nonzero(~np.isnan(size) & (size > tol))
+        middle = (ts[rows, cols] + ts[rows, cols + 1]) / 2
+        found.append((rows + part.start, own[part][rows, :2] + d[rows] * middle[:, None], size[rows, cols]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _own_side(own: np.ndarray, edge: np.ndarray, middle: np.ndarray, size: np.ndarray, other: np.ndarray, tol: float) -> np.ndarray:
+    """Where in area ``other`` the interior of area ``own`` lies, just beside pieces of its boundary."""
+    d = own[edge, 2:] - own[edge, :2]
+    normal = np.column_stack([-d[:, 1], d[:, 0]]) / np.hypot(d[:, 0], d[:, 1])[:, None]
+    off = np.maximum(np.minimum(1e-7, size / 4), 2 * tol)[:, None] * normal
+    left, right = middle + off, middle - off
+    left_in, right_in = (locate(*x.T, own, tol) == INSIDE for x in (left, right))
+    side = locate(*np.where(left_in[:, None], left, right).T, other, tol)
+    return np.where(left_in | right_in, side, BOUNDARY)
+
+
+def _nearest(points: np.ndarray, e: np.ndarray) -> np.ndarray:
+    """Distance of each point from the nearest edge."""
+    found = [np.zeros(0)]
+    for part in _blocks(len(points)):
+        p = points[part]
+        # no point of the block is farther from an edge than this
+        reach = np.sqrt(point_segment_d2(*p[:1].T, e).min()) + np.hypot(*np.ptp(p, axis=0))
+        found.append(np.sqrt(point_segment_d2(*p.T, _near(p, e, reach * (1 + 1e-9))).min(1)))
+    return np.concatenate(found)
 
 
 def segment_distance(a: np.ndarray, b: np.ndarray) -> float:
     """Smallest distance between two edge sets (0 when any edges cross)."""
     if len(a) == 0 or len(b) == 0:
         return float("inf")
-    d2 = min(point_segment_d2(a[:, 0], a[:, 1], b).min(), point_segment_d2(a[:, 2], a[:, 3], b).min(),
-             point_segment_d2(b[:, 0], b[:, 1], a).min(), point_segment_d2(b[:, 2], b[:, 3], a).min())
-    p, r = a[:, None, :2], (a[:, 2:] - a[:, :2])[:, None, :]
-    q, s = b[None, :, :2], (b[:, 2:] - b[:, :2])[None, :, :]
-    denom = r[..., 0] * s[..., 1] - r[..., 1] * s[..., 0]
-    qp = q - p
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = (qp[..., 0] * s[..., 1] - qp[..., 1] * s[..., 0]) / denom
-        u = (qp[..., 0] * r[..., 1] - qp[..., 1] * r[..., 0]) / denom
-    if ((denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)).any():
-        return 0.0
-    return float(np.sqrt(d2))
+    for part in _blocks(len(a)):
+        if not np.isnan(_split_points(a[part], _near(a[part].reshape(-1, 2), b, 0.0), 0.0)[:, 2:]).all():
+            return 0.0
+    return float(min(_nearest(x, e).min() for x, e in ((a[:, :2], b), (a[:, 2:], b), (b[:, :2], a), (b[:, 2:], a))))
 
 
-def as_points(flat) -> np.ndarray | None:
-    """The points of a shape that has no extent, else None."""
-    e = np.asarray(flat, dtype=float).reshape(-1, 4)
-    return e[:, :2] if len(e) and (e[:, :2] == e[:, 2:]).all() else None
+def line_ends(e: np.ndarray) -> np.ndarray:
+    """The points where a line ends; a closed line has none."""
+    points, times = np.unique(np.vstack([e[:, :2], e[:, 2:]]), axis=0, return_counts=True)
+    return points[times % 2 == 1]
+
 
+def _apart(points: np.ndarray, others: np.ndarray, tol: float) -> np.ndarray:
+    return (np.hypot(*(points[:, None] - others[None]).transpose(2, 0, 1)) > tol).all(1)
 
-def relate_points(points: np.ndarray, other_flat, tol: float = TOLERANCE) -> dict:
-    """``relate`` for points against any shape.  The ends of a line are its boundary."""
-    x, y = points.T
-    others = as_points(other_flat)
-    if others is not None:
-        far = np.hypot(x[:, None] - others[:, 0], y[:, None] - others[:, 1])
+
+def _relate_points(points: np.ndarray, other_flat, dim: int, tol: float) -> dict:
+    if dim == 0:
+        others = np.asarray(other_flat, dtype=float).reshape(-1, 4)[:, :2]
+        far = np.hypot(*(points[:, None] - others[None]).transpose(2, 0, 1))
         inside = met = far.min(1) <= tol
         rest, distance = bool((far.min(0) > tol).any()), float(far.min())
     else:
         e = as_edges(other_flat)
-        loc = locate(x, y, e, tol)
-        distance = float(np.sqrt(point_segment_d2(x, y, e).min()))
-        if encloses(e):
-            inside, met = loc == INSIDE, loc != OUTSIDE
-        else:
-            ends, times = np.unique(np.vstack([e[:, :2], e[:, 2:]]), axis=0, return_counts=True)
-            ends = ends[times % 2 == 1]
-            met = loc == BOUNDARY
-            inside = met & (np.hypot(x[:, None] - ends[:, 0], y[:, None] - ends[:, 1]) > tol).all(1)
-        rest = True
+        distance, rest = float(_nearest(points, e).min()), True
+        loc = locate(*points.T, e, tol)
+        met = loc != OUTSIDE if dim == 2 else loc == BOUNDARY
+        inside = loc == INSIDE if dim == 2 else met & _apart(points, line_ends(e), tol)
     return {"meets": bool(met.any()), "interiors": bool(inside.any()), "a_outside": bool((~met).any()), "b_outside": rest,
-            "shared_length": 0.0, "distance": 0.0 if met.any() else distance}
-
-
-def relate(a_flat, b_flat, tol: float = TOLERANCE) -> dict:
-    """Relations between two shapes given as flat edge arrays; an edge without length is a point."""
-    points = as_points(a_flat)
-    if points is not None:
-        return relate_points(points, b_flat, tol)
-    points = as_points(b_flat)
-    if points is not None:
-        rel = relate_points(points, a_flat, tol)
-        return rel | {"a_outside": rel["b_outside"], "b_outside": rel["a_outside"]}
-    a, b = as_edges(a_flat), as_edges(b_flat)
-    a_loc, a_side, a_len = classify_pieces(a, b, tol, lines=True)
-    b_loc, b_side, _ = classify_pieces(b, a, tol, lines=True)
-    distance = segment_distance(a, b)
-    a_in, b_in = (a_loc == INSIDE).any(), (b_loc == INSIDE).any()
-    meets = bool(distance <= tol or a_in or b_in)
-    ii = bool(a_in or b_in or (a_side == INSIDE).any() or (b_side == INSIDE).any())
-    a_ie = bool((a_loc == OUTSIDE).any() or (a_side == OUTSIDE).any() or b_in)
-    b_ie = bool((b_loc == OUTSIDE).any() or (b_side == OUTSIDE).any() or a_in)
-    shared = float(a_len[a_loc == BOUNDARY].sum()) if len(a_len) else 0.0
-    return {
-        "meets": meets,
-        "interiors": ii,
-        "a_outside": a_ie,
-        "b_outside": b_ie,
-        "shared_length": shared,
-        "distance": 0.0 if meets else distance,
-    }
-
-
-def line_crosses(line_flat, polygon_flat, tol: float = TOLERANCE) -> bool:
-    """A polyline crosses a polygon when its interior meets both the
-    polygon's interior and its exterior (holes are exterior)."""
-    line, poly = as_edges(line_flat), as_edges(polygon_flat)
-    loc, _, _ = classify_pieces(line, poly, tol)
-    return bool((loc == INSIDE).any() and (loc == OUTSIDE).any())
-
-
-def lines_cross(a_flat, b_flat, tol: float = TOLERANCE) -> bool:
-    """Two polylines cross when their interiors meet in isolated points: they
-    share a point that is an end of neither line, and no piece of one runs
-    along the other."""
+            "shared": dim == 0 and bool(inside.any()), "shared_length": 0.0, "distance": 0.0 if met.any() else distance}
+
+
+def _swapped(rel: dict) -> dict:
+    return rel | {"a_outside": rel["b_outside"], "b_outside": rel["a_outside"]}
+
+
+def relate(a_flat, b_flat, a_dim: int = 2, b_dim: int = 2, tol: float = TOLERANCE) -> dict:
+    """How two shapes relate, each given as flat edges (points as edges without length) and its dimension.
+
+    meets: they share a point; interiors: their interiors do; shared: these
+    have a piece of both shapes' dimension in common; a_outside, b_outside: a
+    part of that shape lies outside the other; shared_length: of edges in
+    common; distance: 0 if they meet.
+    """
+    if a_dim == 0:
+        return _relate_points(np.asarray(a_flat, dtype=float).reshape(-1, 4)[:, :2], b_flat, b_dim, tol)
+    if a_dim > b_dim:
+        return _swapped(relate(b_flat, a_flat, b_dim, a_dim, tol))
     a, b = as_edges(a_flat), as_edges(b_flat)
-    if len(a) == 0 or len(b) == 0:
-        return False
-    loc, _, _ = classify_pieces(a, b, tol)
-    if (loc == BOUNDARY).any():
-        # A piece of one line lies on the other: they share a segment.
-        return False
-    ends = np.array([a[0, :2], a[-1, 2:], b[0, :2], b[-1, 2:]])
-    for seg in a:
-        for t in _split_points(seg[None, :], b, tol)[0]:
-            if np.isnan(t):
-                continue
-            px, py = seg[0] + t * (seg[2] - seg[0]), seg[1] + t * (seg[3] - seg[1])
-            near_b = point_segment_d2([px], [py], b).min() <= tol * tol
-            at_end = (np.hypot(ends[:, 0] - px, ends[:, 1] - py) <= tol).any()
-            if near_b and not at_end:
-                return True
-    return False
+    edge, middle, size = pieces(a, b, tol)
+    loc, distance = locate(*middle.T, b, tol), segment_distance(a, b)
+    if a_dim == 1:
+        on = loc == BOUNDARY
+        if b_dim == 2:
+            shared, interiors, outside, rest = False, loc == INSIDE, loc == OUTSIDE, True
+        else:
+            shared, outside = bool(on.any()), ~on
+            rest = (locate(*pieces(b, a, tol)[1].T, a, tol) != BOUNDARY).any()
+            interiors = on if shared else _crossing_points(a, b, tol)
+        interiors, outside = bool(interiors.any()), bool(outside.any())
+        meets = bool(distance <= tol or interiors)
+    else:
+        other_edge, other_middle, other_size = pieces(b, a, tol)
+        other_loc = locate(*other_middle.T, a, tol)
+        side, other_side = (_own_side(x, e[l == BOUNDARY], m[l == BOUNDARY], n[l == BOUNDARY], y, tol) for x, y, e, m, n, l in (
+            (a, b, edge, middle, size, loc), (b, a, other_edge, other_middle, other_size, other_loc)))
+        a_in, b_in = (loc == INSIDE).any(), (other_loc == INSIDE).any()
+        interiors = shared = bool(a_in or b_in or (side == INSIDE).any() or (other_side == INSIDE).any())
+        outside = bool((loc == OUTSIDE).any() or (side == OUTSIDE).any() or b_in)
+        rest = (other_loc == OUTSIDE).any() or (other_side == OUTSIDE).any() or a_in
+        meets = bool(distance <= tol or interiors)
+    return {"meets": meets, "interiors": interiors, "a_outside": outside, "b_outside": bool(rest), "shared": shared,
+            "shared_length": float(size[loc == BOUNDARY].sum()), "distance": 0.0 if meets else distance}
+
+
+def _crossing_points(a: np.ndarray, b: np.ndarray, tol: float) -> np.ndarray:
+    """Marks the meeting points of two lines that are an end of neither."""
+    ends, found = np.vstack([line_ends(a), line_ends(b)]), [np.zeros(0, bool)]
+    for part in _blocks(len(a)):
+        ts = _split_points(a[part], _near(a[part].reshape(-1, 2), b, 2 * tol), tol)
+        rows, cols = np.nonzero(~np.isnan(ts))
+        points = a[part][rows, :2] + (a[part, 2:] - a[part, :2])[rows] * ts[rows, cols][:, None]
+        found.append((_nearest(points, b) <= tol) & _apart(points, ends, tol))
+    return np.concatenate(found)
 
 
 def segments_cross(segs: np.ndarray, e: np.ndarray, tol: float = TOLERANCE, chunk: int = 512) -> np.ndarray:

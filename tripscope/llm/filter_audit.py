@@ -5,9 +5,8 @@ capitals, D markup symbols, E a copy of an earlier text.  Which of them to keep,
 and in which order, depends on what each removes that no other would.
 
 The first two are read off a sparse document-term matrix.  Each task encodes a
-block of texts with a vocabulary of its own; a dictionary of all words gives
-every word one number in the whole corpus, and the blocks are rewritten with it
-as compressed sparse rows.  A row's sum is the number of words, its count of
+block of texts as compressed sparse rows over the words of the block, and one
+dictionary of all words gives each of these its number in the whole corpus.  A row's sum is the number of words, its count of
 entries that of distinct words.  Five flags a document are then all that the
 audit needs: documents are counted by their flags, and the 120 orders of the
 filters are worked out on these counts.
@@ -34,7 +33,8 @@ LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS = 50, 65, 5  # words, percent of the
 SYMBOLS = b"#$%&*|"
 
 _ROW = pa.struct([("doc_id", pa.int64()), ("source", pa.string()), ("digest", pa.binary()), ("capitals", pa.bool_()), ("symbols", pa.bool_())])
-_MATRIX = "block long, rows array<struct<doc_id:long,source:string,digest:binary,capitals:boolean,symbols:boolean>>, starts array<int>, terms array<int>, counts array<int>"
+_BLOCK = """block long, rows array<struct<doc_id:long,source:string,digest:binary,capitals:boolean,symbols:boolean>>, starts array<int>,
+    cells array<int>, counts array<int>, vocabulary array<binary>"""
 
 
 def _of_each(marked: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -54,7 +54,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in (rows, starts.astype(np.int32), np.concatenate([t for *_, t, _ in parts]), np.concatenate([c for *_, c in parts])):
             made.append(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)))
         made.append(pa.ListArray.from_arrays(pa.array([0, len(places)], pa.int32()), pa.array(list(places), pa.binary())))
-        return pa.RecordBatch.from_arrays(made, ["block", "rows", "starts", "terms", "counts", "vocabulary"])
+        return pa.RecordBatch.from_arrays(made, ["block", "rows", "starts", "cells", "counts", "vocabulary"])
 
     parts, places, held = [], B.Places(), 0
     for whole in batches:
@@ -79,37 +79,24 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def document_term_matrix(docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """(doc_id, text, source, ...) -> the matrix in blocks, and its dictionary (value, term); both are written below ``path``.
+def document_term_matrix(docs: DataFrame, path: str) -> DataFrame:
+    """(doc_id, text, source, ...) -> the matrix in blocks of texts, written below ``path``.
 
-    A block has ``rows`` (doc_id, source and what else is known of each text)
-    and the matrix as compressed sparse rows: row k has the ``terms`` and their
-    ``counts`` from ``starts[k]`` to ``starts[k + 1]``.  A null text is a row without entries.
+    A block has ``rows`` (doc_id, source and what else is known of each text) and
+    compressed sparse rows: text k has the entries of ``cells`` and ``counts`` from
+    ``starts[k]`` to ``starts[k + 1]``.  A cell is a place in the ``vocabulary`` of the block and in
+    ``terms``, which holds the number of the same word in the whole corpus.  A null text is a row without entries.
     """
     T.ship(__name__, B.__name__)
     spark = docs.sparkSession
-    docs.select(F.col("doc_id").cast("long"), "text", "source").mapInArrow(
-        _encode, f"{_MATRIX}, vocabulary array<binary>").write.parquet(f"{path}/blocks")
+    docs.select(F.col("doc_id").cast("long"), "text", "source").mapInArrow(_encode, _BLOCK).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
-    (B.vocabulary_rows(blocks).select("value").distinct().withColumn("term", F.monotonically_increasing_id())
-     .write.parquet(f"{path}/dictionary"))
-    dictionary = spark.read.parquet(f"{path}/dictionary")
-    named = blocks.drop("vocabulary").join(B.looked_up(blocks, dictionary, "term"), "block", "left")
-    named.mapInArrow(_rename, _MATRIX.replace("terms array<int>", "terms array<long>")).write.parquet(f"{path}/matrix")
-    return spark.read.parquet(f"{path}/matrix"), dictionary
-
-
-def _rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Puts the numbers of the dictionary in place of those of the block."""
-    for batch in batches:
-        for k in range(len(batch)):
-            one = batch.slice(k, 1)
-            terms = one.column("terms").flatten()
-            if len(terms):
-                terms = one.column("known").flatten().field("term").take(terms)
-            terms = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms.cast(pa.int64()))
-            names = ["block", "rows", "starts", "terms", "counts"]
-            yield pa.RecordBatch.from_arrays([terms if c == "terms" else one.column(c) for c in names], names)
+    # a word is numbered after one of the blocks that have it; it has one row for each of them
+    words = B.vocabulary_rows(blocks).withColumn("row", F.monotonically_increasing_id())
+    numbered = words.select("block", "place", F.min("row").over(Window.partitionBy("value")).alias("term"))
+    (numbered.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "term"))).alias("terms"))
+     .select("block", "terms.term").write.parquet(f"{path}/terms"))
+    return blocks.join(spark.read.parquet(f"{path}/terms").withColumnRenamed("term", "terms"), "block", "left")
 
 
 def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +116,7 @@ def filter_flags(docs: DataFrame, path: str) -> DataFrame:
     row with the smallest id passes, as do rows that share that id and rows
     without an id.  The matrix is written below ``path``.
     """
-    matrix, _ = document_term_matrix(docs, path)
-    rows = matrix.select("rows", "starts", "counts").mapInArrow(
+    rows = document_term_matrix(docs, path).select("rows", "starts", "counts").mapInArrow(
         _row_sums, "doc_id long, source string, digest binary, capitals boolean, symbols boolean, words long, distinct_words long")
     fails = {"A": F.col("words") < LEAST_WORDS, "B": 100 * F.col("distinct_words") < LEAST_DISTINCT * F.col("words"),
              "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("doc_id") > F.col("least")}

@@ -21,6 +21,7 @@ grid-cell candidate join when the layer is too large to broadcast.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -115,13 +116,12 @@ def locate_points(points: DataFrame, x: str, y: str, features: DataFrame, label:
 # ---------------------------------------------------------------------------
 # Shape-to-shape joins
 
-RELATION_TYPE = ("struct<meets:boolean, interiors:boolean, a_outside:boolean, b_outside:boolean,"
-                 " shared_length:double, distance:double>")
+RELATION = ["meets", "interiors", "a_outside", "b_outside", "shared", "shared_length", "distance"]
+RELATION_TYPE = f"struct<{', '.join(f'{c}:boolean' for c in RELATION[:5])}, shared_length:double, distance:double>"
 
 
 _POINTS = ("Point", "MultiPoint")
 _LINES = ("LineString", "MultiLineString")
-_AREAS = ("Polygon", "MultiPolygon")
 
 
 def _flat_edges(geometry: Column) -> Column:
@@ -130,11 +130,18 @@ def _flat_edges(geometry: Column) -> Column:
 
 
 def shapes(features: DataFrame, *keep: str) -> DataFrame:
-    """Feature rows reduced to ``keep`` columns, ``type``, flat ``edges`` and ``box``."""
-    return features.select(*keep, F.col("geometry.type").alias("type"),
+    """Feature rows reduced to ``keep`` columns, ``type``, ``srid``, flat ``edges`` and ``box``."""
+    return features.select(*keep, F.col("geometry.type").alias("type"), F.col("geometry.srid").alias("srid"),
                            _flat_edges(F.col("geometry")).alias("edges"), bbox(F.col("geometry")).alias("box"))
 
 
+def check_same_system(*layers: DataFrame) -> None:
+    """Fails unless all shapes of the layers (``shapes()`` tables) are in one coordinate system."""
+    systems = reduce(DataFrame.union, [x.select("srid") for x in layers]).distinct().limit(2).collect()
+    if len(systems) > 1:
+        raise ValueError(f"shapes in different coordinate systems: {', '.join(str(r.srid) for r in systems)}")
+
+
 def _cells(df: DataFrame, prefix: str, cell: float, grow: float) -> DataFrame:
     box = F.col(f"{prefix}box")
     xs = F.sequence(F.floor((box["xmin"] - grow) / cell), F.floor((box["xmax"] + grow) / cell))
@@ -171,17 +178,11 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(planar)
 
 
-def _relate_edges(a, b):
-    return pd.DataFrame([relate(x, y) for x, y in zip(a, b)], columns=[
-        "meets", "interiors", "a_outside", "b_outside", "shared_length", "distance"])
+def _relate_edges(a, b, a_dim, b_dim):
+    return pd.DataFrame([relate(*row) for row in zip(a, b, a_dim, b_dim)], columns=RELATION)
 
 
-_relate_edges.__annotations__ = {"a": pd.Series, "b": pd.Series, "return": pd.DataFrame}
-
-
-def _relate_udf():
-    ship_by_value()
-    return F.pandas_udf(_relate_edges, RELATION_TYPE)
+_relate_edges.__annotations__ = {"a": pd.Series, "b": pd.Series, "a_dim": pd.Series, "b_dim": pd.Series, "return": pd.DataFrame}
 
 
 def relate_pairs(pairs: DataFrame) -> DataFrame:
@@ -190,12 +191,20 @@ def relate_pairs(pairs: DataFrame) -> DataFrame:
     ``rel.meets``: the closed shapes share a point; ``rel.interiors``: the
     interiors share a point; ``rel.a_outside`` / ``rel.b_outside``: that
     side's interior reaches the other's exterior (holes are exterior);
-    ``rel.shared_length``: length of boundary in common; ``rel.distance``.
+    ``rel.shared``: the interiors share a piece of both shapes' dimension;
+    ``rel.shared_length``: length of edges in common; ``rel.distance``.
     """
     # Candidate pairs are small but each costs real work: use all task slots.
     slots = pairs.sparkSession.sparkContext.defaultParallelism
-    return (pairs.repartition(slots)
-            .withColumn("rel", _relate_udf()(F.col("a_edges"), F.col("b_edges"))))
+    ship_by_value()
+    rel = F.pandas_udf(_relate_edges, RELATION_TYPE)("a_edges", "b_edges", _dimension("a_type"), _dimension("b_type"))
+    return pairs.repartition(slots).withColumn("rel", rel)
+
+
+def relation_name(rel: Column) -> Column:
+    """The first of disjoint, touches, within, contains, overlaps and crosses that holds for side a and side b."""
+    return (F.when(~rel["meets"], "disjoint").when(~rel["interiors"], "touches").when(~rel["a_outside"], "within")
+            .when(~rel["b_outside"], "contains").when(rel["shared"], "overlaps").otherwise("crosses"))
 
 
 def within_pairs(rel: Column) -> Column:
@@ -214,24 +223,6 @@ def touch_pairs(rel: Column) -> Column:
 PREDICATES = ("intersects", "contains", "within", "overlaps", "touches", "distance", "crosses")
 
 
-def _crosses(a_type, a, b_type, b) -> bool:
-    if a_type in _LINES and b_type in _AREAS:
-        return planar.line_crosses(a, b)
-    if a_type in _AREAS and b_type in _LINES:
-        return planar.line_crosses(b, a)
-    if a_type in _LINES and b_type in _LINES:
-        return planar.lines_cross(a, b)
-    return False
-
-
-def _crosses_edges(at, a, bt, b):
-    return pd.Series([_crosses(*row) for row in zip(at, a, bt, b)], dtype=bool)
-
-
-_crosses_edges.__annotations__ = {"at": pd.Series, "a": pd.Series, "bt": pd.Series, "b": pd.Series,
-                                  "return": pd.Series}
-
-
 def _dimension(kind: str) -> Column:
     return F.when(F.col(kind).isin(*_POINTS), 0).when(F.col(kind).isin(*_LINES), 1).otherwise(2)
 
@@ -247,27 +238,23 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, max_distance
     ``max_distance``, with the distance; ``crosses``: a line runs both
     inside and outside a polygon, or two lines meet in isolated points that
     end neither of them.
-    Columns are prefixed ``a_`` (left) and ``b_`` (right), plus ``rel``
-    (for ``crosses``, a boolean).  Shapes disjoint from a whole layer are
+    Columns are prefixed ``a_`` (left) and ``b_`` (right), plus ``rel``.  Layers in
+    different coordinate systems are refused.  Shapes disjoint from a whole layer are
     ``left.join(spatial_join(left, right, "intersects"), ..., "left_anti")``.
     """
     if predicate not in PREDICATES:
         raise ValueError(f"predicate must be one of {PREDICATES}")
+    check_same_system(left, right)
     within = max_distance if predicate == "distance" else 0.0
     candidates = candidate_pairs(left, right, cell=cell, within=within)
-    if predicate == "crosses":
-        ship_by_value()
-        slots = left.sparkSession.sparkContext.defaultParallelism
-        flag = F.pandas_udf(_crosses_edges, "boolean")
-        rel = flag(F.col("a_type"), F.col("a_edges"), F.col("b_type"), F.col("b_edges"))
-        return candidates.repartition(slots).withColumn("rel", rel).where(F.col("rel"))
     pairs = relate_pairs(candidates)
     rel = F.col("rel")
     keep = {
         "intersects": rel["meets"],
         "contains": rel["interiors"] & ~rel["b_outside"],
         "within": within_pairs(rel),
-        "overlaps": overlap_pairs(rel) & (_dimension("a_type") == _dimension("b_type")),
+        "overlaps": overlap_pairs(rel) & rel["shared"],
+        "crosses": overlap_pairs(rel) & ~rel["shared"] & (_dimension("a_type") > 0) & (_dimension("b_type") > 0),
         "touches": touch_pairs(rel),
         "distance": rel["distance"] <= max_distance,
     }[predicate]

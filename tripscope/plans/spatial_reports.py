@@ -8,7 +8,7 @@ pairs its predicate selects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.operators import spatial as SP
@@ -30,6 +30,29 @@ def _boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SP.shapes(b, "feature_no", "borough_code", "borough")
 
 
+def _outlines(features: DataFrame) -> DataFrame:
+    """Three shapes for each feature: all of it, its first outer ring as an open line, and that line's first point."""
+    ring = F.expr("geometry.parts[0][0]")
+    open_ring = F.when(F.element_at(ring, 1) == F.element_at(ring, -1), F.slice(ring, F.lit(1), F.size(ring) - 1)).otherwise(ring)
+
+    def shape(name: str, kind: str, points) -> Column:
+        geometry = F.struct(F.lit(kind).alias("type"), F.col("geometry.srid").alias("srid"), F.array(F.array(points)).alias("parts"))
+        return F.struct(F.lit(name).alias("shape"), geometry.alias("geometry"))
+
+    each = F.array(F.struct(F.lit("polygon").alias("shape"), F.col("geometry")),
+                   shape("line", "LineString", open_ring), shape("point", "Point", F.slice(ring, 1, 1)))
+    return SP.shapes(features.select("feature_no", F.inline(each)), "feature_no", "shape")
+
+
+def shape_relations(spark: SparkSession, tables_dir: str, max_distance: float = 0.01) -> DataFrame:
+    """How zone and borough shapes up to ``max_distance`` apart relate, as areas, as their outlines, and as a corner."""
+    zones, boroughs = _outlines(zone_features(spark, tables_dir)), _outlines(borough_features(spark, tables_dir))
+    pairs = SP.spatial_join(zones, boroughs, "distance", max_distance=max_distance)
+    return pairs.select(
+        F.col("a_feature_no").alias("left_no"), F.col("a_shape").alias("left_shape"), F.col("b_feature_no").alias("right_no"),
+        F.col("b_shape").alias("right_shape"), SP.relation_name(F.col("rel")).alias("relation"), F.col("rel.distance").alias("distance"))
+
+
 def zone_borough_relations(spark: SparkSession, tables_dir: str, within: float = 0.0) -> DataFrame:
     """Candidate (zone, borough) pairs with their exact relation ``rel``."""
     return SP.relate_pairs(SP.candidate_pairs(_zones(spark, tables_dir), _boroughs(spark, tables_dir),
