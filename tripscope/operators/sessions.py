@@ -84,6 +84,40 @@ def driver_gaps(trips: DataFrame, order=GAP_ORDER, bucket_seconds: int = HOUR,
             .drop("_driver", "_bucket", "_next", "_rank", "_bridge"))
 
 
+def driver_shifts(trips: DataFrame, max_wait: int = 4 * HOUR, bucket_seconds: int = HOUR, stage_to: str | None = None) -> DataFrame:
+    """One row per shift of each driver: a shift ends where all trips so far have ended ``max_wait`` seconds before the next pickup.
+
+    A trip lasts from pickup to dropoff, or ends at its pickup if the dropoff
+    is earlier.  ``occupied_seconds`` counts time with several trips once: each trip adds
+    what lies after the latest end before it.  That end, and the start of the
+    shift, come from the trip's own (driver, bucket) or from the table of
+    earlier buckets.  ``stage_to`` works as in ``driver_sequence``.
+    """
+    ended = F.greatest(F.unix_seconds("pickup_ts"), F.unix_seconds("dropoff_ts"))
+    keyed = _keyed(trips.select("license", "pickup_ts", "dropoff_ts"), bucket_seconds, stage_to).withColumns(
+        {"_start": F.unix_seconds("pickup_ts"), "_end": ended})
+
+    here = Window.partitionBy("_driver", "_bucket")
+
+    def so_far(rows: DataFrame, column: str, name: str, order: Window) -> DataFrame:
+        """Adds the greatest ``column`` among the driver's trips up to this one, as ``order`` has them."""
+        earlier = Window.partitionBy("_driver").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        before = rows.groupBy("_driver", "_bucket").agg(F.max(column).alias("_most")).select(
+            "_driver", "_bucket", F.max("_most").over(earlier).alias("_most"))
+        return (rows.join(before, ["_driver", "_bucket"])
+                .withColumn(name, F.greatest(F.max(column).over(order), "_most")).drop("_most"))
+
+    rows = so_far(keyed, "_end", "_before", here.orderBy("_start", "_end").rowsBetween(Window.unboundedPreceding, -1))
+    first = F.col("_before").isNull() | (F.col("_start") - F.col("_before") >= max_wait)
+    rows = so_far(rows.withColumn("_first", F.when(first, F.col("_start"))), "_first", "_shift", here.orderBy("_start"))
+    gained = F.greatest(F.lit(0), F.col("_end") - F.greatest("_start", "_before"))
+    shifts = rows.groupBy("license", "_shift").agg(
+        F.max("_end").alias("_end"), F.count("*").alias("trips"), F.sum(gained).alias("occupied_seconds"))
+    return shifts.select(
+        "license", F.timestamp_seconds("_shift").alias("shift_start"), F.timestamp_seconds("_end").alias("shift_end"), "trips",
+        "occupied_seconds", F.try_divide("occupied_seconds", F.col("_end") - F.col("_shift")).alias("occupied_share"))
+
+
 def idle_stats(gaps: DataFrame, key: str = "borough") -> DataFrame:
     """Mean and sample standard deviation of strictly positive gaps per key."""
     return (gaps.where(F.col("seconds") > 0).groupBy(key)

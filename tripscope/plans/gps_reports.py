@@ -134,6 +134,11 @@ def driver_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return idle_gaps(spark, tables_dir).select("license", "borough", "seconds")
 
 
+def driver_shift_report(spark: SparkSession, tables_dir: str, max_wait: int = 4 * SE.HOUR) -> DataFrame:
+    """Each driver's shifts, and how much of each the cab was occupied."""
+    return SE.driver_shifts(cleaned(spark, tables_dir), max_wait, stage_to=run_dir(spark, "driver-shifts"))
+
+
 def driver_idle_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The driver idle-time job, end to end.
 

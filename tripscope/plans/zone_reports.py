@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.functions.geometry import polygon_area
+from tripscope.functions.projection import project
 from tripscope.operators import enrich as E
 from tripscope.operators import flow as FL
 from tripscope.operators import rollups as R
@@ -87,6 +89,20 @@ def zone_flow_features(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CU
         "feature_no", "zone_id", feature_json(F.col("id"), properties, F.col("geometry")).alias("feature"))
 
 
+SQUARE_FEET = 5280 ** 2  # in a square mile
+
+
+def zone_pickup_density(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
+    """Pickups with a fare per square mile of each zone, measured in the plane of the zone maps."""
+    shapes = read_features(spark, table_path(tables_dir, "zone_features")).select(
+        property_value(F.col("properties"), "LocationID", "int").alias("zone_id"), project(F.col("geometry")).alias("geometry"))
+    areas = shapes.groupBy("zone_id").agg((F.sum(polygon_area(F.col("geometry"))) / SQUARE_FEET).alias("square_miles"))
+    trips = zone_pickups(spark, tables_dir, cutoff).select("zone_id", "trip_count")
+    return areas.join(trips, "zone_id", "left").select(
+        "zone_id", "square_miles", F.coalesce("trip_count", F.lit(0)).cast("long").alias("trip_count")).withColumn(
+        "trips_per_square_mile", F.try_divide("trip_count", "square_miles"))
+
+
 def zone_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net passenger flow per zone scaled to 0-1, the net-flow map shading."""
     flow = FL.zone_net_flow(green_after(spark, tables_dir), metrics=("passenger_count",))

@@ -9,10 +9,15 @@ fleet (or any other layout) is rejected instead of being read by position.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripscope.sources.attempts import hadoop_path
+from tripscope.sources.tables import TRIP_EXPORTS
+
 S, TS, I, D = T.StringType(), T.TimestampType(), T.IntegerType(), T.DoubleType()
 
 # The street-hail export's 20 columns, in source order.
@@ -80,7 +85,9 @@ def _canonical(df: DataFrame, pickup: str, dropoff: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str, layout) -> DataFrame:
-    """An export in its source columns: Parquet, or headed CSV where the path ends in ``.csv``."""
+    """An export in its source columns: Parquet, headed CSV where the path ends in ``.csv``, or its share of a folder of exports."""
+    if path.endswith(f"/{TRIP_EXPORTS}"):
+        return _read_files(spark, export_files(spark, path), layout)
     return _read_csv(spark, path, layout) if path.endswith(".csv") else spark.read.parquet(path)
 
 
@@ -106,7 +113,7 @@ def read_yellow_trips(spark: SparkSession, path: str) -> DataFrame:
     return yellow_from(read_export(spark, path, YELLOW_LAYOUT))
 
 
-def _read_csv(spark: SparkSession, path: str, layout) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str | list[str], layout) -> DataFrame:
     # enforceSchema=false makes Spark compare the header with the schema by
     # name, so a file in another layout fails instead of shifting values.
     return (spark.read.schema(layout_schema(layout))
@@ -125,6 +132,49 @@ def read_yellow_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     return yellow_from(_read_csv(spark, path, YELLOW_LAYOUT))
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of a CSV file, compressed or not; none in an empty file."""
+    jvm, place, files = hadoop_path(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(files.getConf()).getCodec(place)
+    stream = files.open(place)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return [c.strip().strip('"').lower() for c in line.lstrip("\ufeff").split(",")] if line else []
+
+
+def export_files(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of a folder or glob by the layout that their header names, whatever they are called.
+
+    Only the first line of each file is read here.  A file with any other header is refused.
+    """
+    found = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: _header(spark, f), found))
+    layouts = [tuple(n for n, _ in layout) for layout in (GREEN_LAYOUT, YELLOW_LAYOUT)]
+    unknown = [f for f, h in zip(found, headers) if h and tuple(h) not in layouts]
+    if unknown:
+        raise LayoutError(f"trip exports whose header fits no layout: {unknown[:5]}")
+    return {x: [f for f, h in zip(found, headers) if tuple(h) == x] for x in layouts}
+
+
+def _read_files(spark: SparkSession, files: dict[tuple[str, ...], list[str]], layout) -> DataFrame:
+    own = files[tuple(n for n, _ in layout)]
+    return _read_csv(spark, own, layout) if own else spark.createDataFrame([], layout_schema(layout))
+
+
+def read_trip_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Canonical trips of both fleets, with ``fleet``, from a folder or glob of headed CSV files of either layout.
+
+    How the exports are cut into files makes no difference.
+    """
+    files = export_files(spark, path)
+    green, yellow = (_read_files(spark, files, x) for x in (GREEN_LAYOUT, YELLOW_LAYOUT))
+    return green_from(green).withColumn("fleet", F.lit("green")).unionByName(yellow_from(yellow).withColumn("fleet", F.lit("yellow")))
+
+
 def zones_from(df: DataFrame) -> DataFrame:
     """Canonical zone columns; placeholder names such as 'NA' stay text."""
     check_layout(df, ZONE_LAYOUT, "zone lookup")
