@@ -87,19 +87,17 @@ def on_boundary(edge_list: Column, x: Column, y: Column, tol: float = TOLERANCE)
     return F.exists(edge_list, lambda e: _near_edge(e, x, y, tol))
 
 
-def crossings(edge_list: Column, x: Column, y: Column) -> Column:
-    """Number of edges a rightward horizontal ray from the point crosses.
+def path_crossings(edge_list: Column, x0: Column, y0: Column, x: Column, y: Column) -> Column:
+    """Number of edges passed on the way from (x0, y0) up or down to height y, and from there across to (x, y).
 
-    Half-open in y, so a ray through a vertex counts it once.
+    An end that lies level with the way counts as below or left of it, so a
+    vertex is passed once.
     """
     def hit(e: Column) -> Column:
-        spans = (e["y1"] > y) != (e["y2"] > y)
+        y_at = e["y1"] + (x0 - e["x1"]) * (e["y2"] - e["y1"]) / (e["x2"] - e["x1"])
         x_at = e["x1"] + (y - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
-        return spans & (x < x_at)
+        up = F.when((e["x1"] > x0) != (e["x2"] > x0), ((y_at > y0) != (y_at > y)).cast("int")).otherwise(0)
+        across = F.when((e["y1"] > y) != (e["y2"] > y), ((x_at > x0) != (x_at > x)).cast("int")).otherwise(0)
+        return up + across
 
-    return F.aggregate(edge_list, F.lit(0), lambda acc, e: acc + F.when(hit(e), 1).otherwise(0))
-
-
-def strictly_inside(edge_list: Column, x: Column, y: Column, tol: float = TOLERANCE) -> Column:
-    """Point in the interior: odd crossings and not on the boundary (holes are exterior)."""
-    return (crossings(edge_list, x, y) % 2 == 1) & ~on_boundary(edge_list, x, y, tol)
+    return F.aggregate(edge_list, F.lit(0), lambda n, e: n + hit(e))

@@ -1,16 +1,16 @@
 """Spatial operators: feature ranking, point location, shape-to-shape joins
 and lines crossing shapes.
 
-Point location is a grid-cell equi-join.  Each polygon's bounding box is cut
-into square cells; per cell we keep, for every polygon whose box covers it,
-only the edges that reach the cell's horizontal band (all a rightward ray
-from a point in that band can cross, and all a boundary test needs).  The
-cell index is built from the polygon layer alone, so its size is bounded by
-the layer, never by the trips; it is broadcast only when a size bound
-computed from the layer is below a limit, and joined with a shuffle
-otherwise.  Points join on their cell with a left join, so the point rows
-never move between tasks and every point is kept; the first candidate, in
-priority order, whose interior holds the point gives the label.
+Point location is a grid-cell equi-join.  Per cell we keep, for every polygon
+that reaches it, the edges that touch the cell and whether one reference point
+of the cell lies in the polygon; a point is inside if the way from there to it
+passes an even number of edges, or an odd one from outside.  The index grows
+with the length of the outlines and the number of cells, so layers of very many
+edges stay small; it is broadcast only when a size bound computed from the layer
+is below a limit, and joined with a shuffle otherwise.  Points join on their cell
+with a left join, so the point rows never move between tasks and every point is
+kept; the first candidate, in priority order, whose interior holds the point
+gives the label.
 
 Shape-to-shape joins find candidate pairs with a grid-cell equi-join of the
 two layers' boxes and test each pair exactly in an Arrow UDF.  Lines are
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions import planar
-from tripscope.functions.geometry import TOLERANCE, bbox, edges, polygon_area, strictly_inside
+from tripscope.functions.geometry import TOLERANCE, bbox, edges, on_boundary, path_crossings, polygon_area
 from tripscope.functions.planar import relate, segments_cross
 
 DEFAULT_CELL = 0.01
@@ -54,46 +54,65 @@ def rank_features(features: DataFrame, code: Column) -> DataFrame:
     return ranked.withColumn("priority", F.row_number().over(order).cast("int")).drop("_code")
 
 
+#: Where in its cell the reference point lies: off any regular grid that shapes may follow.
+_AT_X, _AT_Y = 0.381966011, 0.618033989
+
+
 def cell_index(features: DataFrame, label: Column, cell: float = DEFAULT_CELL,
                tol: float = TOLERANCE) -> DataFrame:
-    """``(cx, cy, candidates)`` for every grid cell some polygon's box covers.
+    """``(cx, cy, candidates)`` for every grid cell that some polygon reaches.
 
     ``features`` needs ``priority`` and ``geometry``; ``candidates`` is the
-    priority-sorted array of (priority, label, edges in the cell's band).
+    priority-sorted array of (priority, label, inside, edges): whether the
+    cell's reference point lies in the polygon, and the edges that touch the
+    cell.  Cells wholly inside a polygon have no edges, and so cost no test.
     """
     # Only areas can contain a point: points and lines in the layer are skipped.
     areal = features.where(F.col("geometry.type").isin("Polygon", "MultiPolygon"))
-    f = areal.select("priority", label.alias("label"), edges(F.col("geometry")).alias("edges"),
-                     bbox(F.col("geometry")).alias("box"))
-    f = f.where(F.size("edges") > 0)
-    cells = f.select(
-        "priority", "label", "edges",
-        F.explode(F.sequence(F.floor((F.col("box.xmin") - tol) / cell), F.floor((F.col("box.xmax") + tol) / cell))).alias("cx"),
-        F.sequence(F.floor((F.col("box.ymin") - tol) / cell), F.floor((F.col("box.ymax") + tol) / cell)).alias("_cys"))
-    cells = cells.select("priority", "label", "edges", "cx", F.explode("_cys").alias("cy"))
-    lo, hi = F.col("cy") * cell - tol, (F.col("cy") + 1) * cell + tol
-    band = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= lo) & (F.least(e["y1"], e["y2"]) <= hi))
-    cells = cells.withColumn("edges", band).where(F.size("edges") > 0)
-    return (cells.groupBy("cx", "cy")
-            .agg(F.array_sort(F.collect_list(F.struct("priority", "label", "edges"))).alias("candidates")))
+    e = areal.select("priority", label.alias("label"), F.explode(edges(F.col("geometry"))).alias("e")).select("priority", "label", "e", "e.*")
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    e = e.withColumn("cy", F.explode(F.sequence(F.floor((low - tol) / cell), F.floor((high + tol) / cell))))
+
+    def x_at(y: Column) -> Column:
+        return F.when(high > low, F.col("x1") + (y - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
+
+    # the part of the edge in this row of cells, and where it passes the row's reference line
+    ends = [x_at(F.greatest(low, F.col("cy") * cell - tol)), x_at(F.least(high, (F.col("cy") + 1) * cell + tol))]
+    ends = [F.coalesce(x, F.col(c)) for x, c in zip(ends, ("x1", "x2"))]
+    line = (F.col("cy") + _AT_Y) * cell
+    passed = F.when((F.col("y1") > line) != (F.col("y2") > line), x_at(line) / cell)
+    e = e.withColumn("_x", passed).withColumn("cx", F.explode(F.sequence(
+        F.floor((F.least(*ends) - tol) / cell), F.floor((F.greatest(*ends) + tol) / cell))))
+    here = F.floor("_x") == F.col("cx")
+    cells = e.groupBy("priority", "label", "cy", "cx").agg(
+        F.collect_list("e").alias("edges"), F.count_if(here).alias("_all"), F.count_if(here & (F.col("_x") < F.col("cx") + _AT_X)).alias("_left"))
+    row = Window.partitionBy("priority", "cy").orderBy("cx")
+    cells = cells.withColumns({"_after": F.sum("_all").over(row), "_next": F.lead("cx").over(row)})
+    touched = cells.select("cx", "cy", "priority", "label", ((F.col("_after") - F.col("_all") + F.col("_left")) % 2 == 1).alias("inside"), "edges")
+    whole = cells.where("_after % 2 = 1 and _next > cx + 1").select(
+        F.explode(F.sequence(F.col("cx") + 1, F.col("_next") - 1)).alias("cx"), "cy", "priority", "label",
+        F.lit(True).alias("inside"), F.slice("edges", 1, 0).alias("edges"))
+    return touched.unionByName(whole).groupBy("cx", "cy").agg(
+        F.array_sort(F.collect_list(F.struct("priority", "label", "inside", "edges"))).alias("candidates"))
 
 
 def index_size_bound(features: DataFrame, cell: float = DEFAULT_CELL, tol: float = TOLERANCE) -> int:
     """An upper bound on the cell index size, in candidate entries plus edges.
 
-    Each feature enters at most every cell of its box, carrying at most all
-    of its edges; the bound is computed from the shape layer alone, in one
+    Each feature enters at most every cell of its box, and each edge the cells
+    along it; the bound is computed from the shape layer alone, in one
     small aggregation, before the index itself is built.
     """
     box = bbox(F.col("geometry"))
     cells = ((F.floor((box["xmax"] + tol) / cell) - F.floor((box["xmin"] - tol) / cell) + 1)
              * (F.floor((box["ymax"] + tol) / cell) - F.floor((box["ymin"] - tol) / cell) + 1))
-    bound = features.agg(F.sum(cells * (F.size(edges(F.col("geometry"))) + 1))).first()[0]
-    return int(bound or 0)
+    along = F.aggregate(edges(F.col("geometry")), F.lit(0.0), lambda n, e: n + 5 + (
+        F.abs(e["x2"] - e["x1"]) + F.abs(e["y2"] - e["y1"])) / cell)
+    return int(features.agg(F.sum(cells + along)).first()[0] or 0)
 
 
 def locate_points(points: DataFrame, x: str, y: str, features: DataFrame, label: Column,
-                  out: str = "label", default: str = "NA", cell: float = DEFAULT_CELL,
+                  out: str = "label", default: str | None = "NA", cell: float = DEFAULT_CELL,
                   tol: float = TOLERANCE) -> DataFrame:
     """Left point-in-polygon join: ``out`` is the label of the first feature
     (lowest ``priority``) whose interior holds (x, y), else ``default``.
@@ -108,9 +127,15 @@ def locate_points(points: DataFrame, x: str, y: str, features: DataFrame, label:
     px, py = F.col(x), F.col(y)
     keyed = points.withColumns({"_cx": F.floor(px / cell), "_cy": F.floor(py / cell)})
     joined = keyed.join(index, (F.col("_cx") == F.col("cx")) & (F.col("_cy") == F.col("cy")), "left")
-    hit = F.try_element_at(F.filter("candidates", lambda c: strictly_inside(c["edges"], px, py, tol)), F.lit(1))
-    return (joined.withColumn(out, F.coalesce(hit["label"], F.lit(default)))
-            .drop("_cx", "_cy", "cx", "cy", "candidates"))
+    reference = (F.col("cx") + _AT_X) * cell, (F.col("cy") + _AT_Y) * cell
+
+    def holds(c: Column) -> Column:
+        inside = c["inside"] != (path_crossings(c["edges"], *reference, px, py) % 2 == 1)
+        return inside & ~on_boundary(c["edges"], px, py, tol)
+
+    hit = F.try_element_at(F.filter("candidates", holds), F.lit(1))
+    label_or_default = hit["label"] if default is None else F.coalesce(hit["label"], F.lit(default))
+    return joined.withColumn(out, label_or_default).drop("_cx", "_cy", "cx", "cy", "candidates")
 
 
 # ---------------------------------------------------------------------------

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from tripscope.functions.time import utc_date
 from tripscope.operators import cleaning as CL
 from tripscope.operators import sessions as SE
 from tripscope.operators import spatial as SP
@@ -17,7 +19,7 @@ from tripscope.session import run_dir
 from tripscope.sources import gps as G
 from tripscope.sources.geojson import property_value, read_features
 from tripscope.sources.tables import export_path, table_path
-from tripscope.sources.trips import GREEN_LAYOUT, read_export
+from tripscope.sources.trips import GREEN_LAYOUT, read_export, read_yellow_trips, read_zone_lookup
 
 
 def gps_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,6 +118,28 @@ def borough_dropoff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("stage", F.col("label").alias("borough")).agg(F.count(F.lit(1)).alias("trips")))
 
 
+def first_quarter_zone_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each zone's pickups from January to March and their share of the city: 2013 by GPS point, 2019 and 2020 by zone id."""
+    def first_quarter(trips: DataFrame, *years: int) -> DataFrame:
+        day = utc_date(F.col("pickup_ts"))
+        return (trips.where(F.year(day).isin(*years) & (F.month(day) <= 3))
+                .groupBy("zone_id", F.year(day).alias("year")).agg(F.count("*").alias("trips")))
+
+    zones = read_features(spark, table_path(tables_dir, "zone_features")).withColumn("priority", F.col("feature_no"))
+    points = parsed(spark, tables_dir).select("pickup_ts", "pickup_x", "pickup_y")
+    located = SP.locate_points(points, "pickup_x", "pickup_y", zones, property_value(F.col("properties"), "LocationID", "int"),
+                               out="zone_id", default=None)
+    coded = read_yellow_trips(spark, export_path(spark, tables_dir, "yellow_trips")).withColumnRenamed("pickup_zone", "zone_id")
+    years = (2013, 2019, 2020)
+    known = read_zone_lookup(spark, export_path(spark, tables_dir, "zone_lookup")).select(
+        "zone_id", F.lit(None).cast("int").alias("year"), F.lit(0).cast("long").alias("trips"))
+    counts = first_quarter(located, 2013).unionByName(first_quarter(coded, 2019, 2020)).unionByName(known)
+    zone = counts.groupBy("zone_id").agg(*(F.coalesce(F.sum(F.when(F.col("year") == y, F.col("trips"))), F.lit(0)).alias(f"trips_{y}") for y in years))
+    # one row per zone id is left, so one task can hold them all
+    everywhere = Window.partitionBy()
+    return zone.select("*", *(F.try_divide(f"trips_{y}", F.sum(f"trips_{y}").over(everywhere)).alias(f"share_{y}") for y in years))
+
+
 def driver_trip_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's cleaned trips numbered in pickup order."""
     seq = SE.driver_sequence(cleaned(spark, tables_dir), stage_to=run_dir(spark, "driver-trips"))
