@@ -64,14 +64,9 @@ def write_zone_feature_collections(spark: SparkSession, tables_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
     """One FeatureCollection per borough, written as one document per borough folder.
 
-    Features are rebuilt from their rows (id, properties, geometry), so the
-    writer is the inverse of the reader; an absent id stays absent.
+    Features keep every member of their source document; an absent id stays absent.
     """
-    feats = zone_features(spark, tables_dir)
-    docs = feats.select(
-        "feature_no",
-        GJ.property_value(F.col("properties"), "borough", "string").alias("borough"),
-        GJ.feature_json(F.col("id"), F.col("properties"), F.col("geometry")).alias("feature"))
+    docs = _zone_docs(spark, tables_dir).select("feature_no", "borough", F.to_json(F.parse_json("feature")).alias("feature"))
     collections = GJ.feature_collections(docs, "borough")
     out_dir = out_dir or run_dir(spark, "zone-collections")
     GJ.write_documents(collections, out_dir, "borough")

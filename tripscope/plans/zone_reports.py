@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.geometry import polygon_area
 from tripscope.functions.projection import project
+from tripscope.functions.time import utc_hour
 from tripscope.operators import enrich as E
 from tripscope.operators import flow as FL
 from tripscope.operators import rollups as R
+from tripscope.operators.groups import settled_groups
 from tripscope.plans.time_reports import green_after, read_yellow, read_zones
-from tripscope.sources.geojson import feature_json, property_value, read_features
+from tripscope.session import run_dir
+from tripscope.sources.geojson import feature_collections, feature_json, property_value, read_features, with_properties
 from tripscope.sources.tables import table_path
 
 
@@ -89,6 +92,37 @@ def zone_flow_features(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CU
         "feature_no", "zone_id", feature_json(F.col("id"), properties, F.col("geometry")).alias("feature"))
 
 
+FLOW_FIGURES = ["pickup_passenger_count", "pickup_tip_amount", "dropoff_passenger_count", "dropoff_tip_amount", "net_passenger_count"]
+
+
+def zone_flow_map(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Zone features that carry the figures the maps shade, also written to ``out_dir`` as one FeatureCollection.
+
+    Zones with trips but without a shape get a feature without a geometry.
+    """
+    flow = FL.zone_net_flow(green_after(spark, tables_dir, cutoff), metrics=("passenger_count", "tip_amount")).select("zone_id", *FLOW_FIGURES)
+    source = spark.read.parquet(table_path(tables_dir, "zone_features")).select(
+        "feature_no", F.expr("try_variant_get(parse_json(feature), '$.properties.LocationID', 'int')").alias("zone_id"), "feature")
+    bare = F.concat(F.lit('{"type":"Feature","geometry":null,"properties":{"LocationID":'), F.coalesce(F.col("zone_id").cast("string"), F.lit("null")), F.lit("}}"))
+    rows = source.join(flow, "zone_id", "full").withColumn("feature", F.coalesce("feature", bare))
+    rows = rows.select("feature_no", "zone_id", *FLOW_FIGURES, with_properties("feature", {c: F.col(c) for c in FLOW_FIGURES}).alias("feature"))
+    out_dir = out_dir or run_dir(spark, "zone-flow-map")
+    rows.write.parquet(f"{out_dir}/features")
+    rows = spark.read.parquet(f"{out_dir}/features")
+    layer = feature_collections(rows.withColumn("layer", F.lit("zones")).withColumn("o", F.coalesce("feature_no", F.lit(2**31 - 1))), "layer", order="o")
+    layer.select("collection").write.text(f"{out_dir}/map")
+    return rows
+
+
+def zone_rhythm_groups(spark: SparkSession, tables_dir: str, k: int = 4, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
+    """Zones in ``k`` groups that spread their pickups over the 24 hours alike, busy or quiet."""
+    trips = green_after(spark, tables_dir, cutoff).where("fare_amount is not null")
+    hours = trips.groupBy(F.col("pickup_zone").alias("zone_id"), utc_hour(F.col("pickup_ts")).alias("hour")).agg(F.count("*").alias("n"))
+    zones = hours.groupBy("zone_id").agg(F.sum("n").alias("trip_count"), F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("by_hour"))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.try_element_at("by_hour", h), F.lit(0)) / F.col("trip_count"))
+    return settled_groups(zones.select("zone_id", "trip_count", shares.alias("profile")), "profile", k, run_dir(spark, "zone-rhythm")).drop("profile")
+
+
 SQUARE_FEET = 5280 ** 2  # in a square mile
 
 

@@ -116,18 +116,37 @@ def geometry_json(geometry: Column) -> Column:
             .when(t == "MultiPolygon", doc(p)))
 
 
-def feature_json(id_json: Column, properties: Column, geometry: Column) -> Column:
-    """GeoJSON Feature text from feature-row columns; an absent id is omitted."""
+def json_object(members: Column) -> Column:
+    """JSON object text from a map of names to the JSON texts of their values."""
     def quoted(text: Column) -> Column:
         # JSON string literal of ``text``, escaped by to_json of a one-element array.
         return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
 
-    props = F.concat(F.lit("{"), F.array_join(F.transform(
-        F.map_entries(properties),
-        lambda e: F.concat(quoted(e["key"]), F.lit(":"), e["value"])), ","), F.lit("}"))
+    return F.concat(F.lit("{"), F.array_join(F.transform(
+        F.map_entries(members), lambda e: F.concat(quoted(e["key"]), F.lit(":"), e["value"])), ","), F.lit("}"))
+
+
+def with_properties(doc: str, values: dict[str, Column]) -> Column:
+    """The Feature document in column ``doc`` with these properties added, or replaced; every other member stays as it is.
+
+    Values become JSON numbers or texts, nulls included.
+    """
+    def members(path: str) -> Column:
+        found = f"transform_values(variant_get(parse_json({doc}), '{path}', 'map<string,variant>'), (k, x) -> coalesce(to_json(x), 'null'))"
+        return F.coalesce(F.expr(found), F.expr("cast(map() as map<string,string>)"))
+
+    def replaced(old: Column, new: dict[str, Column]) -> Column:
+        return F.map_concat(F.map_filter(old, lambda k, _: ~k.isin(*new)), F.create_map(*(x for k, v in new.items() for x in (F.lit(k), v))))
+
+    texts = {k: F.coalesce(F.regexp_extract(F.to_json(F.array(v)), r"(?s)^\[(.*)\]$", 1), F.lit("null")) for k, v in values.items()}
+    return json_object(replaced(members("$"), {"properties": json_object(replaced(members("$.properties"), texts))}))
+
+
+def feature_json(id_json: Column, properties: Column, geometry: Column) -> Column:
+    """GeoJSON Feature text from feature-row columns; an absent id is omitted."""
     return F.concat(F.lit('{"type":"Feature"'),
                     F.when(id_json.isNotNull(), F.concat(F.lit(',"id":'), id_json)).otherwise(F.lit("")),
-                    F.lit(',"properties":'), props,
+                    F.lit(',"properties":'), json_object(properties),
                     F.lit(',"geometry":'), geometry_json(geometry), F.lit("}"))
 
 
