@@ -40,8 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Pairs may repeat and stand in either order; a pair with a null or of an id
     with itself says nothing.  An empty table gives an empty result.
     """
-    now = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.expr("a + b").alias("both"))
-           .where("both is not null and a <> b").drop("both").distinct().checkpoint())
+    now = (links.where("a is not null and b is not null and a <> b")
+           .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
     while not _settled(now):
         now = _star(_star(now, True), False).distinct().checkpoint()
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(

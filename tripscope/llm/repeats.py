@@ -141,7 +141,10 @@ def _tied(rows: DataFrame, by: str) -> DataFrame:
 def repeated_suffixes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(tid, text), tid the same for the same row -> tid, first, n: runs of positions at which a repeated string starts."""
     T.ship(__name__)
-    runs = docs.mapInArrow(partial(_runs, length), "tid long, first int, n int, far int, sample long, rank long").checkpoint()
+    runs = docs.mapInArrow(partial(_runs, length), "tid long, first int, n int, far int, sample long, rank long")
+    # most samples occur once, and so does every string around them: only the others are written
+    several = runs.groupBy("sample").agg(F.count("*").alias("times")).where("times > 1").select("sample")
+    runs = runs.join(several, "sample", "left_semi").select(runs.columns).checkpoint()
     ranks = runs.groupBy("sample", "rank").agg(
         F.count("*").alias("many"), F.min(F.struct("tid", "first", "n", "far")).alias("one"))
     whole = runs.join(ranks.where("many > 1").select("sample", "rank"), ["sample", "rank"], "left_semi").select("tid", "first", "n")
