@@ -13,8 +13,7 @@ share a passage share the symbols inside it, wherever the passage stands.
 2. What is left is followed up to high symbols of dozens of words.  Documents
    that share one have its whole passage in common: all but the earliest
    lose it at once.
-3. Only stretches of the earliest passages, and those across the edge of two
-   symbols, are compared one by one.
+3. Only stretches across the edge of two high symbols are looked up one by one.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import blocks as B
 from tripscope.llm import text as T
 
 WORDS = 13
@@ -124,20 +122,27 @@ def _passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 continue
             symbols, low, high, key = _pairs(names, text, length)
             shared = batch.column("shared")
-            known = np.repeat(np.arange(len(batch)), np.fromiter((len(x.values) if x.is_valid else 0 for x in shared), np.int64, len(batch)))
-            # a pair is shared if its text lists it
-            listed = T.mix(shared.drop_null().flatten().to_numpy().view(_U) + known.astype(_U))
-            alone = ~np.isin(T.mix(key + text[low].astype(_U)), listed)
-            change = np.zeros(len(names) + 1, np.int64)
-            np.add.at(change, np.maximum(high[alone] - length, 0), 1)
-            np.add.at(change, low[alone] + 1, -1)
+            own = np.repeat(np.arange(len(batch)), np.fromiter((len(x.values) if x.is_valid else 0 for x in shared), np.int64, len(batch)))
+            shared = shared.drop_null().flatten()
+            listed = T.mix(shared.field("key").to_numpy().view(_U) + own.astype(_U))
+            later = shared.field("later").to_numpy(zero_copy_only=False)
             stretches = len(names) - length + 1
-            may = (np.cumsum(change)[:stretches] == 0) & (text[:stretches] == text[length - 1:])
+
+            def without(known: np.ndarray) -> np.ndarray:
+                """Marks the stretches of one text that hold no pair but those that the text lists."""
+                other = ~np.isin(T.mix(key + text[low].astype(_U)), known)
+                change = np.zeros(len(names) + 1, np.int64)
+                np.add.at(change, np.maximum(high[other] - length, 0), 1)
+                np.add.at(change, low[other] + 1, -1)
+                return (np.cumsum(change)[:stretches] == 0) & (text[:stretches] == text[length - 1:])
+
+            may, late = without(listed), without(listed[later])
             for turn in range(1, ROUNDS):
                 symbols.join_runs()
                 symbols.join_pairs(turn, LONG)
             cut = np.zeros(len(names) + 1, bool)
             cut[symbols.starts] = True
+            cut[1:stretches] |= late[1:] != late[:-1]
             starts = np.flatnonzero(may & (cut[:stretches] | np.append(True, ~may[:-1])))
             ends = np.flatnonzero(may & (cut[1:stretches + 1] | np.append(~may[1:], True))) + 1
             each = T.joined(names, length)
@@ -146,22 +151,26 @@ def _passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             own = text[starts]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).take(pa.array(own)) for c in ("tid", "doc_id")), pa.array((starts - first[own]).astype(np.int32)),
-                 pa.array((ends - starts).astype(np.int32)), pa.array(T.Sequence(names).hash(starts, ends - 1 + length).view(np.int64)), hashes],
-                ["tid", "doc_id", "first", "n", "key", "stretches"])
+                 pa.array((ends - starts).astype(np.int32)), pa.array(late[starts]), pa.array(T.Sequence(names).hash(starts, ends - 1 + length).view(np.int64)), hashes],
+                ["tid", "doc_id", "first", "n", "late", "key", "stretches"])
 
 
 def repeated_stretches(docs: DataFrame, length: int = WORDS) -> DataFrame:
     """(doc_id, text, tid), tid the same for the same row -> doc_id, tid, first, n: runs of places where a repeated stretch starts."""
     T.ship(__name__)
     keys = docs.select("doc_id", "text").mapInArrow(partial(_keys, length), "key long, doc_id long")
-    several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = keys.join(several, "key", "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("shared"))
+    several = keys.groupBy("key").agg(F.count("*").alias("times"), F.min("doc_id").alias("least")).where("times > 1")
+    shared = keys.join(several, "key").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", (F.col("least") < F.col("doc_id")).alias("later"))).alias("shared"))
     passages = docs.join(shared, "doc_id", "left").mapInArrow(
-        partial(_passages, length), "tid long, doc_id long, first int, n int, key long, stretches array<long>")
-    passages = B.with_least(passages, "key", "doc_id")
-    whole = passages.where("least < doc_id").select("doc_id", "tid", "first", "n")
-    single = passages.where("least = doc_id").select("tid", "doc_id", "first", F.posexplode("stretches").alias("place", "key"))
-    later = B.with_least(single, "key", "doc_id").where("least < doc_id")
+        partial(_passages, length), "tid long, doc_id long, first int, n int, late boolean, key long, stretches array<long>")
+    # all passages say where something stands first, but only late ones, whose pairs all stand in earlier documents, can be repeats
+    least = passages.groupBy("key").agg(F.min("doc_id").alias("least"))
+    late = passages.where("late").join(least, "key")
+    whole = late.where("least < doc_id").select("doc_id", "tid", "first", "n")
+    single = late.where("not least < doc_id").select("tid", "doc_id", "first", F.posexplode("stretches").alias("place", "key"))
+    least = passages.select("doc_id", F.explode("stretches").alias("key")).groupBy("key").agg(F.min("doc_id").alias("least"))
+    later = single.join(least, "key").where("least < doc_id")
     return whole.unionByName(later.select("doc_id", "tid", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("n")))
 
 
