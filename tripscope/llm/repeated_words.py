@@ -169,7 +169,9 @@ def repeated_stretches(docs: DataFrame, length: int = WORDS) -> DataFrame:
     late = passages.where("late").join(least, "key")
     whole = late.where("least < doc_id").select("doc_id", "tid", "first", "n")
     single = late.where("not least < doc_id").select("tid", "doc_id", "first", F.posexplode("stretches").alias("place", "key"))
-    least = passages.select("doc_id", F.explode("stretches").alias("key")).groupBy("key").agg(F.min("doc_id").alias("least"))
+    # a passage that an earlier document has as a whole adds no stretch that this one lacks
+    first = passages.where("not late").select("doc_id", F.explode("stretches").alias("key")).unionByName(single.select("doc_id", "key"))
+    least = first.groupBy("key").agg(F.min("doc_id").alias("least"))
     later = single.join(least, "key").where("least < doc_id")
     return whole.unionByName(later.select("doc_id", "tid", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("n")))
 
