@@ -1,6 +1,7 @@
 """Vector and page operators against brute force on small made-up rows."""
 
 import itertools
+import time
 import math
 import random
 
@@ -131,3 +132,10 @@ def test_a_self_closed_drawing_ends_at_once():
     page = '<article><p>Before it.</p><svg class="a>b" /><p>After it.</p><svg><path d="M0"/><text>Drawn</text></svg><p>The end.</p></article>'
     assert main_text.main_text(page) == "Before it.\nAfter it.\nThe end."
     assert main_text.main_text("<article><p>Before it.</p><svg/><p>After it.</p></article>") == "Before it.\nAfter it."
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a ">" ', "<! \"", "<svg <", "<p '", "</"])
+def test_tags_that_never_end_take_time_in_proportion(piece):
+    start = time.process_time()
+    main_text.main_text("<p>Before it.</p>" + piece * 40_000)
+    assert time.process_time() - start < 5

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.llm import text as T
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg\b(?:"[^"]*"|'[^']*'|[^>"'])*+(?<=/)>"""
-    r"|<(script|style|noscript|template|title|textarea|select|iframe|svg|object)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+>|[^>]*>)|<[!?/][^>]*>""", re.S | re.I)
+_OPEN = re.compile(r"<(?:(!--)|(/?)([a-z][^\s/>]*)|[!?/])", re.I)
+_MARK = re.compile(r"""[>"']""")
+#: Elements whose insides are not text of the page.
+SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I)
+           for tag in "script style noscript template title textarea select iframe svg object".split()}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption
@@ -50,6 +52,48 @@ class Block:
         self.text, self.linked, self.parent, self.evidence, self.inside = text, linked, parent, evidence, inside
 
 
+def tag_ends(html: str) -> tuple[list[int], list[int]]:
+    """Places of all quotes and >, and for each where a tag ends whose attributes go on there (0: it never does)."""
+    places = [m.start() for m in _MARK.finditer(html)]
+    ends, later = [0] * (len(places) + 1), {}
+    for k in range(len(places) - 1, -1, -1):
+        sign = html[places[k]]
+        if sign == ">":
+            ends[k] = places[k] + 1
+        else:
+            ends[k] = ends[later[sign] + 1] if sign in later else 0
+            later[sign] = k
+    return places, ends
+
+
+def tags(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; comments and skipped elements have no name.
+
+    A > in quotes doesn't end a tag, unless nothing else does.  A tag that never
+    ends is text.  The time is in proportion to the page's length.
+    """
+    places, ends = tag_ends(html)
+    last = html.rfind(">")
+    found = _OPEN.search(html)
+    while found:
+        start, at, name = found.start(), found.end(), (found[3] or "").lower()
+        if found[1]:
+            end = html.find("-->", at) + 3
+            end, name = end if end > 2 else len(html), ""
+        else:
+            end = ends[bisect_left(places, at)] if name else 0
+            if not end and at <= last:
+                end = html.find(">", at) + 1
+            if name in SKIPPED and not found[2] and not (name == "svg" and html[end - 2:end] == "/>"):
+                close = SKIPPED[name].search(html, at)
+                end = close.end() if close else len(html)
+            if name in SKIPPED:
+                name = ""
+        if end:
+            yield start, end, name, bool(found[2]), html[at:end]
+        found = _OPEN.search(html, end or at)
+
+
 def blocks(html: str) -> list[Block]:
     """The page's text blocks, in order, with character references decoded and white space made one space."""
     out, parts, linked, in_link, at = [], [], 0, False, 0
@@ -68,20 +112,19 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            piece = html[at:token.start()]
+    for start, end, tag, closes, attributes in tags(html):
+        if start > at:
+            piece = html[at:start]
             parts.append(piece)
             linked += in_link * len(piece)
-        at = token.end()
-        tag = (token[3] or "").lower()
+        at = end
         if tag == "a":
-            in_link = not token[2]
+            in_link = not closes
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
             flush()
-            if token[2]:
+            if closes:
                 for k in range(len(stack) - 1, 0, -1):
                     if stack[k][0] == tag:
                         del stack[k:]
@@ -90,7 +133,7 @@ def blocks(html: str) -> list[Block]:
                 if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
                     stack.pop()
                 _, parent, inside, article = stack[-1]
-                words = {w.lower() for m in _NAMES.findall(token[4]) for w in _WORD.findall(m)}
+                words = {w.lower() for m in _NAMES.findall(attributes) for w in _WORD.findall(m)}
                 nested = tag == "article" and any(x[0] == tag for x in stack)  # a comment, mostly
                 named = bool(words & BOILERPLATE_NAMES) or (not inside and "header" in words)
                 boilerplate = tag in BOILERPLATE_TAGS or (not inside and tag == "header") or (
