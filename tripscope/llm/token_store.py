@@ -133,7 +133,7 @@ def _write(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.frombuffer(model.value, np.uint8)
         codes, part, block = canonical_codes(lengths), TaskContext.get().partitionId(), 0
-        docs, held = [], []
+        docs, held, size = [], [], 0
 
         def made() -> pa.RecordBatch:
             bits, at = encode(np.concatenate(held), lengths, codes)
@@ -145,10 +145,11 @@ def _write(model):
 
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), _ids(batch)):
-                if held and sum(map(len, held)) + len(ids) > BLOCK:
+                if held and size + len(ids) > BLOCK:
                     yield made()
-                    docs, held, block = [], [], block + 1
+                    docs, held, size, block = [], [], 0, block + 1
                 docs.append(doc)
+                size += len(ids)
                 held.append(ids.astype(np.uint32))
         if held:
             yield made()
