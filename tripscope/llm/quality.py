@@ -47,9 +47,9 @@ def features(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return out, first
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(sample: pa.Table) -> pa.Table:
     rows = []
-    for whole in batches:
+    for whole in sample.to_batches():
         for batch in T.slices(whole):
             found, first = features(batch.column("text"))
             for label, a, b in zip(batch.column("label").to_pylist(), first[:-1], first[1:]):
@@ -57,7 +57,7 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     spots, n = np.unique(np.concatenate([f[a:b] for f in found]), return_counts=True)
                     rows.append((label, spots.astype(np.int32), (n / (b - a)).astype(np.float32)))
     if not rows:
-        return
+        return pa.table({"weights": pa.array([], pa.binary())})
     z, n, bias = np.zeros(1 << BITS), np.zeros(1 << BITS), np.zeros(2)
     weigh = lambda z, n: np.where(np.abs(z) > L1, -(z - np.sign(z) * L1) / ((BETA + np.sqrt(n)) / ALPHA + L2), 0.0)
     for epoch in range(EPOCHS):
@@ -70,21 +70,24 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n[spots] += g * g
             bias += [miss - (np.sqrt(bias[1] + miss**2) - np.sqrt(bias[1])) / ALPHA * b, miss**2]
     weights = np.append(weigh(z, n), weigh(*bias)).astype("<f4")
-    yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary())})
+    return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
 
 
 def learn_quality(labelled: DataFrame, most_rows: int = 24_000) -> np.ndarray:
     """(text, label 0 or 1) -> the weights, with the bias as the last one.
 
-    Learns from about ``most_rows`` rows at most, chosen by the hash of the
-    text.  They are dealt to a fixed number of learners whose weights are averaged.
-    Without a labelled text with words all weights are 0.
+    Learns from about ``most_rows`` rows at most, chosen by the hash of all their
+    columns, such as an id; rows equal in all of them count once.  They are dealt
+    to a fixed number of learners whose weights are averaged.  Without a labelled
+    text with words all weights are 0.
     """
     T.ship(__name__, "tripscope.llm.language")
-    labelled = labelled.where("label is not null and text is not null").select("text", F.col("label").cast("int").alias("label"))
+    labelled = labelled.where("label is not null and text is not null")
     share = min(1.0, most_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    found = sample.repartition(SHARDS, F.xxhash64("text", F.lit(1))).mapInArrow(_train, "weights binary").collect()
+    sample = (labelled.select("text", F.col("label").cast("int").alias("label"), F.xxhash64(*labelled.columns).alias("row"))
+              .where(F.pmod("row", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["row"]))
+    learner = F.pmod(F.shiftright("row", 20), F.lit(SHARDS)).alias("learner")
+    found = sample.select(learner, "text", "label").groupBy("learner").applyInArrow(_train, "weights binary").collect()
     each = [np.frombuffer(r.weights, "<f4") for r in found]
     return np.mean(each, axis=0) if each else np.zeros((1 << BITS) + 1, np.float32)
 
