@@ -4,9 +4,12 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripscope.llm import language, mixing, near_duplicates, packing, quality, repeats, token_store, tokens
@@ -141,6 +144,16 @@ def test_shortest_pack_first_uses_each_length_as_often_as_it_occurs():
     assert used == histogram
 
 
+def test_many_empty_texts_are_stored_in_time():
+    context = mock.Mock(value=token_store.code_lengths(np.array([0, 7])).tobytes())
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(100_000), "n_tokens": [1] * 100_000, "ids": [b"\1\0"] * 100_000})
+    start = time.process_time()
+    with mock.patch.object(token_store, "TaskContext"):
+        token_store.TaskContext.get.return_value.partitionId.return_value = 0
+        made = list(token_store._write(context)([rows]))
+    assert sum(len(b.column("doc_ids")[0]) for b in made) == 100_000 and time.process_time() - start < 10
+
+
 def test_mix_takes_the_targets_and_shards_share_no_words(docs, empty):
     rows = mixing.plan_mix(docs, block_words=50, shard_words=1000).collect()
     assert len(rows) == docs.count()
@@ -165,6 +178,29 @@ def test_taken_words_are_counted_in_the_mixed_rows(spark, docs, tmp_path):
     assert sorted((r.shard, r.text) for r in written) == sorted((r.shard, r.text) for r in mixed)
 
 
+def test_mixed_rows_keep_columns_whatever_their_names(docs):
+    named = docs.selectExpr("doc_id", "text", "source", "doc_id as taken", "doc_id as size", "doc_id as pass", "doc_id as `key`", "doc_id as parts")
+    mixed = mixing.mix_sources(named, block_words=50).collect()
+    assert mixed and mixed[0].__fields__ == [*named.columns, "shard"]
+    assert all({r.taken, r["size"], r["pass"], r["key"], r.parts} == {r.doc_id} for r in mixed)
+
+
+def test_each_block_goes_to_one_shard_and_reruns_agree(spark):
+    rows = spark.range(3000).selectExpr("id as doc_id", "repeat('word ', 1 + id % 7) as text", "if(id % 3 = 0, 'a', 'b') as source")
+    how = {"block_words": 100, "shard_words": 2000}
+    found = {r.doc_id: r for r in mixing.plan_mix(rows, **how).collect()}
+    again = {r.doc_id: r for r in mixing.plan_mix(rows.repartition(5), **how).collect()}
+    assert found == again and all(len({p.shard for p in r.parts}) <= 1 for r in found.values())
+    sizes = {}
+    for r in found.values():
+        for part in r.parts:
+            sizes[part.shard] = sizes.get(part.shard, 0) + part.words
+    assert len(sizes) == 9 and max(sizes.values()) < 1.5 * min(sizes.values())
+    for source in "ab":
+        own = [r for r in found.values() if r.source == source]
+        assert sum(r.taken for r in own) == round(own[0].target)
+
+
 def test_targets_stop_at_twice_the_source():
     targets = mixing.source_targets({"b": 10, "a": 10, None: 1000})
     assert targets == {"a": 20.0, "b": 20.0, None: 1490.0}
@@ -211,6 +247,13 @@ def test_quality_is_found_on_held_out_documents(spark, medium):
     assert sum(r.predicted == labels[r.doc_id] for r in found) >= 0.95 * len(found)
 
 
+def test_quality_counts_equal_rows_once(spark):
+    # made-up texts, one of them repeated
+    rows = spark.createDataFrame([(0, "good clear words", 1), (1, "BAD!! bad!!", 0)], "doc_id long, text string, label int")
+    many = rows.unionByName(spark.range(5000).selectExpr("0L as doc_id", "'good clear words' as text", "1 as label"))
+    assert np.array_equal(quality.learn_quality(rows), quality.learn_quality(many))
+
+
 def test_quality_without_labels_is_undecided(docs):
     weights = quality.learn_quality(docs.selectExpr("text", "cast(null as int) as label"))
     assert {r.score for r in quality.score_quality(docs, weights).collect()} == {0.5}
