@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import math
+import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from tripscope.operators import cleaning as CL
+from tripscope.operators import enrich as E
 from tripscope.plans import gps_reports as GR
 from tripscope.plans import time_reports as TR
 from tripscope.sources import geojson as GJ
@@ -62,6 +65,36 @@ def test_exact_quantiles_are_lower_quantiles(spark):
     assert got == {0.025: 3.0, 0.5: 50.0}
 
 
+def test_exact_quantiles_equal_sorting(spark):
+    rng = random.Random(4)
+    # made-up numbers: ties, a value that half of all rows have, and sizes far apart
+    rows = [(rng.choice([7.25, rng.gauss(0, 1), 10.0 ** rng.randint(-300, 300)]), float(k % 3), None) for k in range(4000)]
+    rows += [(None, 1.0, None), (float("nan"), None, float("inf"))]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    probs = (0.0, 0.001, 0.25, 0.5, 0.9, 1.0)
+    found = CL.exact_quantiles(df, ("a", "b", "c"), probs, parts=64)
+    for k, name in enumerate("abc"):
+        ordered = sorted(r[k] for r in rows if r[k] is not None and math.isfinite(r[k]))
+        for p in probs:
+            assert found[name, p] == (ordered[max(1, math.ceil(p * len(ordered))) - 1] if ordered else None)
+
+
+def test_sample_is_independent_across_folders_and_reads_exports(spark, medium, tmp_path):
+    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    part = next((tmp_path / "one").glob("part-*.parquet"))
+    for k in range(4):
+        (tmp_path / "all" / f"k={k}").mkdir(parents=True)
+        shutil.copy(part, tmp_path / "all" / f"k={k}" / part.name)
+    kept = {k: set() for k in range(4)}
+    for r in E.sample_trips(spark.read.parquet(str(tmp_path / "all")), 0.3, seed=7).collect():
+        kept[r.k].add(r.id)
+    assert len(set(map(frozenset, kept.values()))) == 4 and all(200 < len(x) < 400 for x in kept.values())
+
+    spark.read.parquet(f"{medium}/green_trips.parquet").write.csv(str(tmp_path / "csv" / "green_trips.csv"), header=True)
+    first, again = (sorted(map(str, TR.sample_trips(spark, str(tmp_path / "csv"), 0.05).collect())) for _ in range(2))
+    assert first == again and first
+
+
 def test_sample_is_bernoulli_and_repeatable(spark, medium):
     n = TR.green_trips(spark, medium).count()
     fraction = 0.05

@@ -6,6 +6,8 @@ The duration rule truncates toward zero, as the whole-hour function does, so
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,24 +72,52 @@ def trips_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame
     return spark.sql(query)
 
 
+def exact_quantiles(df: DataFrame, columns, probs, parts: int = 4096) -> dict[tuple[str, float], float | None]:
+    """The exact lower quantile of each (column, prob), or None for a column without numbers.
+
+    Counts the values in ``parts`` equal parts of their range, then in parts of
+    the part that holds the wanted rank, until all values there are equal.  Each
+    round reads ``df`` once and keeps ``parts`` counts for each quantile, however
+    many rows or distinct values there are.  Nulls, NaN, infinities and numbers
+    of 2^1022 or more don't count.
+    """
+    values = df.select(*[F.when(F.abs(F.col(c).cast("double")) < 2.0 ** 1022, F.col(c).cast("double")).alias(f"v{i}")
+                         for i, c in enumerate(columns)])
+    ends = values.agg(*[F.struct(F.count(v), F.min(v), F.max(v)) for v in values.columns]).first()
+    # for each quantile: the ends of its range, and its rank in there
+    wanted = {(c, p): (f"v{i}", low, high, max(1, math.ceil(p * n)))
+              for i, (c, (n, low, high)) in enumerate(zip(columns, ends)) if n for p in probs}
+    while ranges := sorted({(v, low, high) for v, low, high, _ in wanted.values() if low < high}):
+        inside = [F.when(F.col(v).between(low, high), F.struct(F.lit(k).alias("range"), F.col(v).alias("value"), F.least(
+            F.floor((F.col(v) - low) / (high - low) * parts), F.lit(parts - 1)).alias("part"))) for k, (v, low, high) in enumerate(ranges)]
+        counts = (values.select(F.inline(F.array_compact(F.array(*inside)))).groupBy("range", "part")
+                  .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect())
+        found = {r: [] for r in ranges}
+        for row in sorted(counts):
+            found[ranges[row.range]].append(row)
+        for key, (v, low, high, rank) in wanted.items():
+            for row in found.get((v, low, high), ()):
+                if rank <= row.n:
+                    wanted[key] = (v, row.low, row.high, rank)
+                    break
+                rank -= row.n
+    return {(c, p): wanted[c, p][1] if (c, p) in wanted else None for c in columns for p in probs}
+
+
 def coordinate_quantiles(df: DataFrame, columns=("pickup_x", "pickup_y"),
                          probs=(0.025, 0.975), rel_error: float = 0.01) -> DataFrame:
     """Quantiles of each column, one row per (column, prob).
 
     With ``rel_error > 0`` a mergeable sketch (``percentile_approx`` with
     accuracy 1/rel_error) keeps the job one pass with bounded memory; with 0
-    the exact lower quantile (``percentile_disc``) is computed.
+    the exact lower quantile is selected at once, in a few passes over ``df``.
     """
     probs = [float(p) for p in probs]
-    aggs = []
-    for i, c in enumerate(columns):
-        if rel_error > 0:
-            accuracy = max(1, int(round(1.0 / rel_error)))
-            aggs.append(F.percentile_approx(F.col(c), probs, accuracy).alias(f"q{i}"))
-        else:
-            aggs.append(F.array(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)")
-                                  for p in probs]).alias(f"q{i}"))
-    wide = df.agg(*aggs)
+    if rel_error == 0:
+        found = exact_quantiles(df, columns, probs)
+        return df.sparkSession.createDataFrame([(*key, value) for key, value in found.items()], "column string, prob double, value double")
+    accuracy = max(1, int(round(1.0 / rel_error)))
+    wide = df.agg(*[F.percentile_approx(F.col(c), probs, accuracy).alias(f"q{i}") for i, c in enumerate(columns)])
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(p).alias("prob"),
                               F.col(f"q{i}")[j].cast("double").alias("value"))
                      for i, c in enumerate(columns) for j, p in enumerate(probs)])

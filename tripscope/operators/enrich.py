@@ -76,7 +76,7 @@ def sample_trips(trips: DataFrame, fraction: float = 0.001, seed: int | None = N
     if key is None:
         if seed is None:
             return trips.sample(withReplacement=False, fraction=fraction)
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index", F.lit(seed))
         return trips.where(F.pmod(place, F.lit(1 << 40)) < fraction * (1 << 40))
     text = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
     position = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / float(1 << 32)

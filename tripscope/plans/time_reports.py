@@ -116,9 +116,15 @@ def hour_band_trips(spark: SparkSession, tables_dir: str, lo: int = 6, hi: int =
 
 
 def sample_trips(spark: SparkSession, tables_dir: str, fraction: float = 0.001, seed: int | None = 7) -> DataFrame:
-    """A Bernoulli sample of the trips; the same seed gives the same rows."""
+    """A Bernoulli sample of the trips; the same seed gives the same rows.
+
+    Rows of CSV exports have no number in their file, so there the seed gives
+    the same rows only while the files are split alike.
+    """
     trips = green_trips(spark, tables_dir).select(
         "pickup_ts", "dropoff_ts", "pickup_zone", "dropoff_zone", "passenger_count", "fare_amount")
+    if not export_path(spark, tables_dir, "green_trips").endswith(".parquet"):
+        return trips.sample(False, fraction, seed)
     return E.sample_trips(trips, fraction, seed)
 
 
