@@ -76,16 +76,16 @@ def _train(sample: pa.Table) -> pa.Table:
 def learn_quality(labelled: DataFrame, most_rows: int = 24_000) -> np.ndarray:
     """(text, label 0 or 1) -> the weights, with the bias as the last one.
 
-    Learns from about ``most_rows`` rows at most, chosen by the hash of all their
-    columns, such as an id; rows equal in all of them count once.  They are dealt
+    Learns from about ``most_rows`` rows at most, chosen by the hash of the text and
+    all further columns, such as an id; rows equal in all of them count once.  They are dealt
     to a fixed number of learners whose weights are averaged.  Without a labelled
     text with words all weights are 0.
     """
     T.ship(__name__, "tripscope.llm.language")
     labelled = labelled.where("label is not null and text is not null")
     share = min(1.0, most_rows / max(1, labelled.count()))
-    sample = (labelled.select("text", F.col("label").cast("int").alias("label"), F.xxhash64(*labelled.columns).alias("row"))
-              .where(F.pmod("row", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["row"]))
+    sample = (labelled.select("text", F.col("label").cast("int").alias("label"), F.xxhash64(*[c for c in labelled.columns if c != "label"]).alias("row"))
+              .where(F.pmod("row", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["row", "label"]))
     learner = F.pmod(F.shiftright("row", 20), F.lit(SHARDS)).alias("learner")
     found = sample.select(learner, "text", "label").groupBy("learner").applyInArrow(_train, "weights binary").collect()
     each = [np.frombuffer(r.weights, "<f4") for r in found]
