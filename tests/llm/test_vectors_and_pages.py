@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripscope.llm import embedding_duplicates, main_text, neighbours
@@ -70,8 +71,10 @@ def test_neighbours_have_the_largest_products(vectors):
     assert neighbours.nearest(rows.limit(0), rows).count() == 0
 
 
-def test_neighbours_over_several_cells(spark, monkeypatch):
+@pytest.mark.parametrize("queries", [20_000, 7])
+def test_neighbours_over_several_cells(spark, monkeypatch, queries):
     monkeypatch.setattr(neighbours, "CELL", 200)
+    monkeypatch.setattr(neighbours, "QUERIES", queries)
     x = np.random.default_rng(5).standard_normal((1500, 12))
     rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = neighbours.nearest(rows, rows.where("vec_id % 50 = 0"), k=10).collect()
@@ -83,6 +86,29 @@ def test_neighbours_over_several_cells(spark, monkeypatch):
     assert hits >= 0.9 * 300
 
 
+def test_vectors_far_away_are_not_verified():
+    """Made-up clusters in one cell: the products of other clusters' vectors are never computed."""
+    rng = np.random.default_rng(6)
+    centres = np.repeat(rng.standard_normal((20, 64)), 100, axis=0)
+    x = centres + 0.1 * rng.standard_normal((2000, 64))
+    longest = float(np.linalg.norm(x, axis=1).max())
+    data = pa.table({"class_id": np.arange(2000), "embedding": pa.array(x.tolist())})
+    seen = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, at):
+            if isinstance(at, np.ndarray) and self.shape == x.shape:
+                seen.append(len(at))
+            return np.asarray(super().__getitem__(at))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbours.V, "matrix", lambda column: np.array(column.to_pylist(), float).view(Watched))
+        asked = data.slice(0, 1).rename_columns(["query_class", "embedding"]).append_column("score", pa.array([-np.inf]))
+        found = neighbours._search(longest, 21)(data, asked)
+    best = np.argsort(-(x @ x[0]))[:21]
+    assert len(set(best) & set(found["class_id"].to_pylist())) >= 19 and 0 < sum(seen) < 1500
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3), (201, 200), (200, 201)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -128,6 +154,17 @@ def test_layout_names_around_the_article_do_not_cost_it():
         assert main_text.main_text(page) == story.strip()
 
 
+def test_neighbours_correct_a_single_label():
+    """A paragraph of one link looks like a menu; between paragraphs of a story it belongs to them, in a row of links it doesn't."""
+    story, link = "The story goes on and on. " * 9, "<p><a href=/r>See the full report</a></p>"
+    assert main_text.main_text(f"<article><p>{story}</p>{link}<p>{story}</p></article>").split("\n")[1] == "See the full report"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(main_text, "NEIGHBOURS", 0.0)
+        patch.setattr(main_text, "SIBLINGS", 0.0)
+        assert "report" not in main_text.main_text(f"<article><p>{story}</p>{link}<p>{story}</p></article>")
+    assert main_text.main_text(f"<article><div>{link * 5}</div></article>") == ""
+
+
 def test_a_self_closed_drawing_ends_at_once():
     page = '<article><p>Before it.</p><svg class="a>b" /><p>After it.</p><svg><path d="M0"/><text>Drawn</text></svg><p>The end.</p></article>'
     assert main_text.main_text(page) == "Before it.\nAfter it.\nThe end."

@@ -5,9 +5,10 @@ largest inner product into the smallest distance.  A few Gaussian projections
 keep distances up to a chi-square factor.  A kd-tree over the projected vectors,
 fitted on a bounded sample, deals all of them out to cells; in each cell a
 smaller tree is built.  A query looks at leaves in the order of their projected
-distance and verifies their vectors exactly, until the chi-square test says that
-a vector further on is among the nearest with a chance of less than ``MISSED``.
-It searches its own cell first, and then only those others that pass the test.
+distance.  Of their vectors it verifies those exactly that pass the chi-square
+test: one that is among the nearest fails it with a chance of ``MISSED``.  The
+search ends where whole leaves fail.  It starts in the query's own cell and goes
+on only to those others that pass the test.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from tripscope.llm import text as T
 from tripscope.llm import vectors as V
 
-AXES, LEAF, MISSED = 8, 128, 0.02
-#: Vectors in a cell, queries in a task, and vectors that the cells are fitted on, about.
+AXES, LEAF, MISSED = 16, 128, 0.06
+#: Vectors in a cell, queries for each task of a cell, and vectors that the cells are fitted on, about.
 CELL, QUERIES, SAMPLE = 16_000, 20_000, 50_000
 
 
@@ -102,13 +103,14 @@ def _search(longest: float, want: int):
             low, high = (np.array([f(points[r], axis=0) for r in parts]) for f in (np.min, np.max))
             far = box_distance(low, high, at)
             known = asked["score"].to_numpy()
-            room = (q * q).sum(1) + longest**2
+            room, size = (q * q).sum(1) + longest**2, (points * points).sum(1)
             for k, name in enumerate(asked["query_class"].to_numpy()):
                 order, done, step = np.argsort(far[k]), 0, 4
                 best, score = np.zeros(0, np.int64), np.zeros(0)
-                worst = known[k]
-                while done < len(order) and far[k, order[done]] <= limit * max(room[k] - 2 * worst, 0) + 1e-9:
+                worst, apart = known[k], size - 2 * (points @ at[k]) + at[k] @ at[k]
+                while done < len(order) and far[k, order[done]] <= (reach := limit * max(room[k] - 2 * worst, 0) + 1e-9):
                     rows = np.concatenate([parts[p] for p in order[done:done + step]])
+                    rows = rows[apart[rows] <= reach]
                     best, score = np.append(best, rows), np.append(score, x[rows] @ q[k])
                     if len(best) > want:
                         top = np.lexsort((ids[best], -score))[:want]
@@ -163,12 +165,13 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         F.col("vec_id").alias("query_id"), F.col("class_id").alias("query_class")).checkpoint()
     first = (placed.join(asked.select(F.col("query_class").alias("class_id")).distinct(), "class_id", "left_semi")
              .select(F.col("class_id").alias("query_class"), "embedding", "cell", F.lit(float("-inf")).alias("score")))
-    blocks = 1 + first.count() // QUERIES
-    data = placed.select("class_id", "embedding", "cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def searched(some: DataFrame) -> DataFrame:
-        some = some.select("query_class", "score", F.col("embedding").alias("embedding"), F.col("cell").alias("cell"),
-                           F.pmod(F.xxhash64("query_class"), F.lit(blocks)).cast("int").alias("block"))
+        # a cell is searched in one task, or in several where very many queries come to it
+        blocks = some.groupBy("cell").agg((F.count("*") / QUERIES).cast("int").alias("last")).checkpoint()
+        data = placed.join(blocks, "cell").select("class_id", "embedding", "cell", F.explode(F.sequence(F.lit(0), "last")).alias("block"))
+        some = some.join(blocks, "cell").select("query_class", "score", F.col("embedding").alias("embedding"), F.col("cell").alias("cell"),
+                                                F.pmod(F.xxhash64("query_class"), F.col("last") + 1).cast("int").alias("block"))
         return data.groupBy("cell", "block").cogroup(some.groupBy("cell", "block")).applyInArrow(
             _search(longest, want), "query_class long, class_id long, score double")
 
