@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from tripscope.functions.time import utc_date
 from tripscope.operators import cleaning as CL
+from tripscope.operators import hot_spots as HS
 from tripscope.operators import sessions as SE
 from tripscope.operators import spatial as SP
 from tripscope.session import run_dir
@@ -198,6 +199,12 @@ def driver_idle_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/idle_stats")
 
 
+def gps_hot_spots(spark: SparkSession, tables_dir: str, x=("-74.05", "-73.74"), y=("40.55", "40.90"),
+                  first="2013-01-01", last="2013-03-31") -> DataFrame:
+    """Pickups per cell of 0.01 degrees and day, and how far those in and around it lie above an even spread."""
+    return HS.hot_spots(gps_raw(spark, tables_dir), ("pickup_longitude", *x), ("pickup_latitude", *y), "pickup_datetime", first, last)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -278,3 +285,24 @@ WITH t AS (
   FROM green_trips
 )
 SELECT hours, count(*) AS trips, hours BETWEEN 0 AND 3 AS in_range FROM t GROUP BY hours"""
+
+GPS_HOT_SPOTS_SQL = """
+WITH texts AS (
+  SELECT trim(pickup_longitude, ' ') AS x, trim(pickup_latitude, ' ') AS y, pickup_datetime AS t FROM gps_trips
+  WHERE regexp_full_match(pickup_datetime, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+),
+points AS (
+  SELECT TRY_CAST(x AS DECIMAL(28, 20)) AS x, TRY_CAST(y AS DECIMAL(28, 20)) AS y, CAST(TRY_CAST(t AS TIMESTAMP) AS DATE) AS day FROM texts
+  WHERE regexp_full_match(x, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') AND regexp_full_match(y, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+),
+cells AS (
+  SELECT CAST(floor((x + 74.05) * 100) AS INT) AS cell_x, CAST(floor((y - 40.55) * 100) AS INT) AS cell_y, day, count(*) AS pickups FROM points
+  WHERE x >= -74.05 AND x < -73.74 AND y >= 40.55 AND y < 40.90 AND day BETWEEN DATE '2013-01-01' AND DATE '2013-03-31' GROUP BY ALL
+),
+even AS (SELECT 31 * 35 * 90 AS n, sum(pickups) / n AS m, sqrt(sum(pickups * pickups) / n - m * m) AS s FROM cells),
+near AS (
+  SELECT c.cell_x, c.cell_y, c.day, c.pickups, sum(o.pickups) AS t,
+    CAST((3 - (c.cell_x IN (0, 30))::INT) * (3 - (c.cell_y IN (0, 34))::INT) * (3 - (c.day IN (DATE '2013-01-01', DATE '2013-03-31'))::INT) AS DOUBLE) AS w
+  FROM cells c JOIN cells o ON abs(c.cell_x - o.cell_x) <= 1 AND abs(c.cell_y - o.cell_y) <= 1 AND abs(c.day - o.day) <= 1 GROUP BY ALL
+)
+SELECT cell_x, cell_y, day, pickups, (t - m * w) / nullif(s * sqrt((n * w - w * w) / (n - 1)), 0) AS score FROM near, even"""
