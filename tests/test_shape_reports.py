@@ -12,6 +12,7 @@ from tripscope.plans import jobs as JB
 from tripscope.plans import shape_reports as SR
 from tripscope.plans import spatial_reports as SPR
 from tripscope.plans import zone_reports as ZR
+from tripscope.sources import geojson as GJ
 from tripscope.sources import sinks as SK
 
 
@@ -123,3 +124,11 @@ def test_zone_flow_features_carry_shape_and_metrics(spark, small):
         metrics = {k: v for k, v in flow.get(row.zone_id, dict.fromkeys(flow[next(iter(flow))])).items() if k != "zone_id"}
         assert made["geometry"] == given["geometry"]
         assert made["properties"] == given["properties"] | metrics
+
+
+def test_ids_are_kept_as_written(spark):
+    ids = ["1.50", "1e3", '"a\\"b"', "12345678901234567890123", "null", "7", '"1.50"', None]
+    docs = [(k, '{"type":"Feature",%s"properties":{"id":%d},"geometry":{"type":"Point","coordinates":[1,2]}}' % (f'"id": {i},' if i else "", k))
+            for k, i in enumerate(ids)]
+    rows = GJ.features_from(spark.createDataFrame(docs, "feature_no int, feature string")).orderBy("feature_no").collect()
+    assert [r.id for r in rows] == ids

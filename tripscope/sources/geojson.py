@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WGS84 = 4326
+#: A member "id" with a number.
+NUMBERED = r'"id"\s*:\s*(-?\d[\d.eE+-]*)'
 
 GEOMETRY_TYPE = T.StructType([
     T.StructField("type", T.StringType()),
@@ -57,10 +59,13 @@ def features_from(df: DataFrame, doc: str = "feature", ordinal: str = "feature_n
     ``keep`` names other input columns to carry along.  A feature without
     ``properties`` or ``geometry`` fails the query.
     """
-    v = df.select(*keep, F.col(ordinal).alias("feature_no"), F.parse_json(F.col(doc)).alias("_v"))
+    v = df.select(*keep, F.col(ordinal).alias("feature_no"), F.col(doc).alias("_doc"), F.parse_json(F.col(doc)).alias("_v"))
+    # a number's digits stand in the text only; VARIANT keeps its value
+    found, value = F.try_variant_get("_v", "$.id", "variant"), F.try_variant_get("_v", "$.id", "double")
+    written = F.filter(F.regexp_extract_all("_doc", F.lit(NUMBERED), 1), lambda n: n.try_cast("double") == value)
     v = v.select(
         *keep, "feature_no",
-        F.to_json(F.try_variant_get("_v", "$.id", "variant")).alias("id"),
+        F.coalesce(F.when(F.schema_of_variant(found) != "STRING", F.get(written, F.lit(0))), F.to_json(found)).alias("id"),
         F.expr("transform_values(variant_get(_v, '$.properties', 'map<string,variant>'),"
                " (k, x) -> to_json(x))").alias("properties"),
         F.variant_get("_v", "$.geometry", "variant").alias("_g"),
