@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
-from tripscope.operators import cabs, tariff
+from tripscope.operators import audit, cabs, tariff
 from tripscope.operators.hot_spots import hot_spots
 from tripscope.operators.phases import daily_phases, phase_starts
 from tripscope.operators.rebalancing import cheapest_moves
 from tripscope.plans import borough_reports as BR
 from tripscope.plans import fleet_reports as FR
 from tripscope.plans import gps_reports as GR
+from tripscope.plans.time_reports import read_zones
 
 CASES = [(FR.trip_quality_audit, FR.TRIP_QUALITY_AUDIT_SQL), (FR.peak_cabs_in_use, FR.PEAK_CABS_IN_USE_SQL),
          (FR.ride_sharing_potential, FR.RIDE_SHARING_POTENTIAL_SQL), (GR.gps_hot_spots, GR.GPS_HOT_SPOTS_SQL)]
@@ -138,3 +139,9 @@ def test_hot_spots_edges_and_even_spread(spark):
     assert {(r.cell_x, r.cell_y, r.day.day, r.pickups) for r in found} == {(1, 0, 1, 2), (0, 0, 2, 1)}
     assert {r.cell_x: r.score for r in found}[1] is None  # its neighbourhood is the whole box
     assert hot_spots(raw.limit(0), ("x", "0", "0.03"), ("y", "0", "0.01"), "t", "2013-01-01", "2013-01-02").count() == 0
+
+
+def test_whole_rows_are_dealt_out_before_they_are_compared(spark, small):
+    for rows in (FR.single_trips(spark, small), audit.broken_rules(FR.both_fleets(spark, small), read_zones(spark, small))):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(pickup_zone"):].split("BroadcastExchange")[0]

@@ -20,6 +20,15 @@ ONLY = {"trip_type": "green"}
 YEARS, LAST_MONTH = (2019, 2020), 6
 
 
+def dealt(trips: DataFrame) -> DataFrame:
+    """The trips with equal rows in one partition.
+
+    Whole rows are compared after this: a table of all distinct rows of a file
+    part would take many times its size, as files are compressed.
+    """
+    return trips.repartition("pickup_zone", "dropoff_zone", "pickup_ts", "dropoff_ts")
+
+
 def broken_rules(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows of canonical trips with ``fleet`` that break a rule, each with ``rules``, the names of all that it breaks.
 
@@ -28,7 +37,7 @@ def broken_rules(trips: DataFrame, zones: DataFrame) -> DataFrame:
     many of them don't burden one task before they are written.
     """
     known = zones.select("zone_id").where("zone_id is not null").distinct()
-    rows = trips.groupBy(*trips.columns).agg(F.count("*").alias("_copies"))
+    rows = dealt(trips).groupBy(*trips.columns).agg(F.count("*").alias("_copies"))
     for end in ("pickup", "dropoff"):
         rows = rows.join(known.select(F.col("zone_id").alias(f"{end}_zone"), F.lit(True).alias(f"_{end}_known")), f"{end}_zone", "left")
     day = utc_date(F.col("pickup_ts"))

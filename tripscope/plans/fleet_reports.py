@@ -25,6 +25,11 @@ def both_fleets(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(read_yellow(spark, tables_dir).withColumn("fleet", F.lit("yellow"))))
 
 
+def single_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of both exports, rows that are equal in every column once."""
+    return A.dealt(both_fleets(spark, tables_dir)).distinct()
+
+
 def trip_quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows per fleet, month and rule of the data dictionary: checked, breaking it, and without a value.
 
@@ -39,14 +44,14 @@ def trip_quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None
 def peak_cabs_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most cabs occupied at once per pickup borough and day, when that was first so, and the day's mean."""
     zones = read_zones(spark, tables_dir).select(F.col("zone_id").alias("pickup_zone"), "borough")
-    trips = both_fleets(spark, tables_dir).distinct().select("pickup_zone", "pickup_ts", "dropoff_ts")
+    trips = single_trips(spark, tables_dir).select("pickup_zone", "pickup_ts", "dropoff_ts")
     return C.cabs_in_use(trips.join(zones, "pickup_zone", "left"), "borough")
 
 
 def ride_sharing_potential(spark: SparkSession, tables_dir: str, max_wait: int = 600) -> DataFrame:
     """Trips per pickup zone, and how many of them could have been saved by sharing a cab with the same way and time."""
     known = read_zones(spark, tables_dir).where("borough is null or borough <> 'Unknown'")
-    trips = both_fleets(spark, tables_dir).distinct().select("pickup_zone", "dropoff_zone", "pickup_ts")
+    trips = single_trips(spark, tables_dir).select("pickup_zone", "dropoff_zone", "pickup_ts")
     for end in ("pickup_zone", "dropoff_zone"):
         trips = trips.join(known.select(F.col("zone_id").alias(end)), end, "left_semi")
     return C.shared_rides(trips, max_wait)
