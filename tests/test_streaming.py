@@ -3,6 +3,10 @@ micro-batches and across a stop and resume with new files arriving."""
 
 from __future__ import annotations
 
+import sys
+from types import SimpleNamespace
+
+import pandas as pd
 import pytest
 
 from conftest import rows_of
@@ -108,3 +112,16 @@ def test_idle_gaps_log_compaction_keeps_the_result(spark, small, tmp_path):
         chunk.coalesce(1).write.mode("append").parquet(f"{tables}/gps_trips.parquet")
     resumed = SIG.streaming_driver_idle_gaps(spark, tables, out_dir=out)
     assert rows_of(resumed.collect()) == rows_of(GR.driver_idle_gaps(spark, tables).collect())
+
+
+def test_a_short_day_takes_few_calls():
+    day = pd.DataFrame({"license": ["a"], "pickup_s": [5], "dropoff_s": [9], "dropoff_x": [1.0], "dropoff_y": [2.0], "borough": ["x"]})
+    state = SimpleNamespace(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: None, update=lambda value: None)
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        found = list(SIG._day_update(("La", 0), iter([day]), state))
+    finally:
+        sys.setprofile(None)
+    assert [r for f in found for r in f.values.tolist()] == [["La", 0, "day", "a", None, None, 5, 9, "x"]]
+    assert len(calls) < 2000

@@ -32,6 +32,7 @@ TRIP_FIELDS = ["license", "pickup_s", "dropoff_s", "dropoff_x", "dropoff_y", "bo
 
 OUTPUT = ("_driver string, _bucket long, kind string, license string, borough string, seconds long, "
           "first_pickup long, last_dropoff long, last_borough string")
+COLUMNS = pd.Index([c.split()[0] for c in OUTPUT.split(", ")])
 STATE = ("license string, pickup_s array<long>, dropoff_s array<long>, dropoff_x array<double>, "
          "dropoff_y array<double>, borough array<string>")
 
@@ -87,17 +88,12 @@ def _day_update(key, batches, state):
             state.setTimeoutTimestamp(day_end_ms)
     n = len(pickup)
     gaps = max(n - 1, 0)
-    yield pd.DataFrame({
-        "_driver": [driver] * (gaps + 1),
-        "_bucket": [bucket] * (gaps + 1),
-        "kind": ["gap"] * gaps + ["day"],
-        "license": [license_] * (gaps + 1),
-        "borough": list(borough[:-1]) + [None],
-        "seconds": pd.array(list(pickup[1:] - dropoff[:-1]) + [None], dtype="Int64"),
-        "first_pickup": pd.array([None] * gaps + [int(pickup[0])], dtype="Int64"),
-        "last_dropoff": pd.array([None] * gaps + [int(dropoff[-1])], dtype="Int64"),
-        "last_borough": [None] * gaps + [borough[-1]],
-    })
+    # one block of objects: most driver-days are short, and a frame of typed columns costs more than its rows
+    rows = np.full((gaps + 1, len(COLUMNS)), None, object)
+    rows[:, 0], rows[:, 1], rows[:, 3] = driver, bucket, license_
+    rows[:gaps, 2], rows[:gaps, 4], rows[:gaps, 5] = "gap", borough[:-1], pickup[1:] - dropoff[:-1]
+    rows[gaps, 2], rows[gaps, 6:] = "day", (int(pickup[0]), int(dropoff[-1]), borough[-1])
+    yield pd.DataFrame(rows, columns=COLUMNS)
 
 
 def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None,
