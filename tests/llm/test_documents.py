@@ -95,6 +95,17 @@ def test_words_encoded_alone_give_the_ids_of_the_whole_text():
             assert encoder.ids(text).tolist() == ids_of(text, name).tolist()
 
 
+def test_each_distinct_word_is_encoded_once_whatever_follows_it():
+    encoder = tokens.WordEncoder(tokens.tokenizer_file("word_bpe_49k.json"))
+    texts = ["So word, word. word\nword; (word) wörd's ×word ǅword", None, "So word! word? word", " word  word\u00a0 word "]
+    with mock.patch.object(encoder, "_learn", wraps=encoder._learn) as learn:
+        for _ in range(2):
+            for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+                assert ids.tolist() == ids_of(text, "word_bpe_49k.json").tolist()
+    learned = [w for call in learn.call_args_list for w in call.args[0]]
+    assert learned.count(" word") == 1 and len(learned) == len(set(learned))
+
+
 def test_token_store_round_trip(spark, docs, tmp_path):
     path, name = str(tmp_path / "store"), "word_bpe_49k.json"
     token_store.write_tokens(docs, path, tokens.tokenizer_file(name))

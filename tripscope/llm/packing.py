@@ -56,8 +56,7 @@ def _cut(path: str, length: int, keep_ids: bool):
         for whole in batches:
             for batch in T.slices(whole):
                 rows = []
-                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    ids = encoder.ids(text)
+                for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                     for start in range(0, len(ids), length):
                         own = ids[start:start + length].tobytes()
                         rows.append((doc, start, len(own) // 4, zlib.crc32(own), len(ids), own if keep_ids else None))

@@ -103,7 +103,7 @@ def _tokenize(path: str):
         encoder = tokens.encoder(path)
         for whole in batches:
             for batch in T.slices(whole):
-                ids = [encoder.ids(t) for t in batch.column("text").to_pylist()]
+                ids = encoder.encode(batch.column("text"))
                 # two bytes for each id where they suffice
                 small = [x.astype("<u2").tobytes() if x.max() < 1 << 16 else x.tobytes() for x in ids]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(map(len, ids)), pa.int64()),
