@@ -96,7 +96,7 @@ class WordEncoder:
         raw, at = T.utf8(texts)
         starts, plain = _pieces(raw, at)
         cut = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(raw)]).dictionary_encode()
-        places, pieces = cut.indices.to_numpy(), cut.dictionary.to_pylist()
+        places, pieces = cut.indices.to_numpy(), cut.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist is far slower
         alike = np.zeros(len(pieces), bool)
         alike[places] = plain
         ids = pa.array([*self._ids(pieces, alike), np.array([END_ID], "<u4").tobytes()], pa.large_binary())
