@@ -4,10 +4,12 @@ micro-batches and across a stop and resume with new files arriving."""
 from __future__ import annotations
 
 import sys
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tripscope.plans import gps_reports as GR
@@ -125,3 +127,32 @@ def test_a_short_day_takes_few_calls():
         sys.setprofile(None)
     assert [r for f in found for r in f.values.tolist()] == [["La", 0, "day", "a", None, None, 5, 9, "x"]]
     assert len(calls) < 2000
+
+
+def test_a_driver_day_reaches_its_state_as_one_column(spark):
+    trips = spark.createDataFrame(
+        [(None, 86400 * 3 + 5, 86400 * 3 + 9, 1.0, 2.0, "x"), ("N", 7, 8, 1.5, 2.5, "NA")],
+        "license string, pickup_s long, dropoff_s long, dropoff_x double, dropoff_y double, borough string").withColumns(
+        {"pickup_ts": F.timestamp_seconds("pickup_s"), "dropoff_ts": F.timestamp_seconds("dropoff_s")}).drop("pickup_s", "dropoff_s")
+    days = SIG._driver_days(trips)
+    assert days.columns == ["_driver", "_bucket", "trip"]
+    assert [(d, b, tuple(t)) for d, b, t in days.collect()] == [
+        ("N", 3, (None, 86400 * 3 + 5, 86400 * 3 + 9, 1.0, 2.0, "x")), ("LN", 0, ("N", 7, 8, 1.5, 2.5, "NA"))]
+
+
+@pytest.mark.parametrize("lateness", [None, "100000 days"])
+def test_idle_gaps_stream_over_null_licences_and_repeated_rows(spark, small, tmp_path, lateness):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    copy_table(spark, small, tables, "borough_features")
+    # made-up trips: hour of pickup and dropoff of each
+    trips = [(None, 1, 2), (None, 5, 6), ("a", 1, 2), ("a", 1, 2), ("a", 30, 31), ("N", 3, 4), ("", 3, 4), ("", 2, 4)]
+    at = [str(datetime(2013, 1, 1) + timedelta(hours=h)) for h in range(32)]
+    rows = [{"hack_license": who, "pickup_datetime": at[a], "dropoff_datetime": at[b]} for who, a, b in trips]
+    raw = spark.createDataFrame(rows, "hack_license string, pickup_datetime string, dropoff_datetime string").withColumns(
+        {f"{end}_{side}": F.lit("1.5") for end in ("pickup", "dropoff") for side in ("longitude", "latitude")})
+    for part in (raw.where("pickup_datetime >= '2013-01-01 03'"), raw.where("pickup_datetime < '2013-01-01 03'")):
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/gps_trips.parquet")
+        SIG.run_to_end(SIG.start_driver_idle_gaps(spark, tables, out, lateness=lateness))
+    hour = 3600
+    assert rows_of(SIG.driver_idle_gaps_result(spark, out).collect()) == rows_of(
+        [(None, "NA", 3 * hour), ("a", "NA", -hour), ("a", "NA", 28 * hour), ("", "NA", -hour)])

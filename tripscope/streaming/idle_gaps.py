streaming_driver_idle_gaps: a trip reaches the state update as one column

Symptom: updating the state of 38,589 driver-days took 138 task seconds, nearly all of it in Python.
Evidence: Spark turns each group into pandas column by column; with eight columns for some 16 trips, a profile shows most of the time in these conversions and few of it in the update itself.
Fix: the six fields of a trip travel as one struct column, so a group has three columns instead of eight. State, result log and results stay the same.
Effect: at 1 GB of input CPU 1530 -> 1243 s, shuffle 0.40 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 188 -> 188 MB; at 6 GB of input CPU 7039 -> 5484 s, shuffle 2.40 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1081 -> 1101 s, shuffle 0.40 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 188 -> 188 MB.

@@ -45,7 +45,13 @@ def _watermark_ms(state):
         return None
 
 
+def _by_field(batches):
+    for batch in batches:
+        yield dict(zip(TRIP_FIELDS, zip(*(trip.values() for trip in batch["trip"]))))
+
+
 def _day_update(key, batches, state):
+    """``batches`` have the day's new trips by field."""
     driver, bucket = key
     if state.hasTimedOut:
         # The watermark has passed the end of this day: its rows are already
@@ -60,9 +66,9 @@ def _day_update(key, batches, state):
         # later than the lateness bound, so they are ignored.
         return
     cols = {f: [] for f in TRIP_FIELDS}
-    for pdf in batches:
+    for trips in batches:
         for f in TRIP_FIELDS:
-            cols[f].append(pdf[f].to_numpy())
+            cols[f].append(trips[f])
     license_ = None
     if state.exists:
         license_, pickups, dropoffs, xs, ys, boroughs = state.get
@@ -96,6 +102,19 @@ def _day_update(key, batches, state):
     yield pd.DataFrame(rows, columns=COLUMNS)
 
 
+def _driver_days(located: DataFrame) -> DataFrame:
+    """Trips with the driver and UTC pickup day whose state they belong to.
+
+    A trip is one column: each group is turned into pandas column by column,
+    which for a driver-day of a few trips costs far more than their values.
+    """
+    seconds = {"pickup_s": F.unix_seconds("pickup_ts"), "dropoff_s": F.unix_seconds("dropoff_ts")}
+    return located.select(
+        F.coalesce(F.concat(F.lit("L"), F.col("license")), F.lit("N")).alias("_driver"),
+        F.floor(F.unix_seconds("pickup_ts") / DAY).alias("_bucket"),
+        F.struct(*(seconds.get(f, F.col(f)).alias(f) for f in TRIP_FIELDS)).alias("trip"))
+
+
 def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None,
                            lateness: str | None = None, max_files: int | None = None):
     """Start the idle-gap stream; ``trigger`` as for ``DataStreamWriter.trigger``,
@@ -115,17 +134,13 @@ def start_driver_idle_gaps(spark: SparkSession, tables_dir: str, out_dir: str, t
         G.parse_gps_trips(stream_table(spark, tables_dir, "gps_trips", max_files))))
     located = SP.locate_points(trips, "dropoff_x", "dropoff_y", ranked_boroughs(spark, tables_dir),
                                F.col("borough"), out="borough")
-    keyed = located.select(
-        F.coalesce(F.concat(F.lit("L"), F.col("license")), F.lit("N")).alias("_driver"),
-        F.floor(F.unix_seconds("pickup_ts") / DAY).alias("_bucket"),
-        "license", F.unix_seconds("pickup_ts").alias("pickup_s"), F.unix_seconds("dropoff_ts").alias("dropoff_s"),
-        "dropoff_x", "dropoff_y", "borough")
+    keyed = _driver_days(located)
     timeout = GroupStateTimeout.NoTimeout
     if lateness:
-        keyed = keyed.withColumn("_event_ts", F.timestamp_seconds("pickup_s")).withWatermark("_event_ts", lateness)
+        keyed = keyed.withColumn("_event_ts", F.timestamp_seconds("trip.pickup_s")).withWatermark("_event_ts", lateness)
         timeout = GroupStateTimeout.EventTimeTimeout
     days = keyed.groupBy("_driver", "_bucket").applyInPandasWithState(
-        _day_update, OUTPUT, STATE, "update", timeout)
+        lambda key, batches, state: _day_update(key, _by_field(batches), state), OUTPUT, STATE, "update", timeout)
     store = f"{out_dir}/result"
     return (days.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: append_batch(batch, store, batch_id))
