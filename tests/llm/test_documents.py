@@ -63,6 +63,19 @@ def test_near_duplicates_are_the_components_of_similar_sets(docs, empty):
     assert root[3] == 0 and near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_read_the_texts_three_times(spark, docs):
+    """For the sketches, for the most central pairs, and once for all that is compared after them."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    near_duplicates.near_duplicates(docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")).count()
+    assert read.value == 3 * docs.count()
+
+
 def test_repeated_bytes_are_those_of_strings_that_start_twice(docs, empty):
     rows = [((r.text or "").encode(), r.doc_id) for r in docs.collect()]
     seen = {}

@@ -107,11 +107,10 @@ def _unpack(value: bytes) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in T.slices(whole):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([_pack(s) for s in shingle_sets(batch.column("text"))], pa.binary())],
-                ["doc_id", "items"])
+    for batch in T.unpacked(batches):
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([_pack(s) for s in shingle_sets(batch.column("text"))], pa.binary())],
+            ["doc_id", "items"])
 
 
 def _linked(x: np.ndarray, y: np.ndarray, threshold: int) -> bool:
@@ -134,8 +133,8 @@ def _similar(threshold: int):
     return confirm
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) that are linked, by their full sets.
+def _confirmed(texts: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) that are linked, by the full sets of their packed ``texts``.
 
     Pairs of one ``near`` value share many documents.  They are dealt into blocks of about ``SIDE`` times
     ``SIDE`` pairs, so that a set travels once for each block and not once for each pair.
@@ -146,7 +145,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     places = (F.pmod(F.xxhash64(c), F.col(f"n_{c}")) for c in "ab")
     pairs = pairs.join(sides, "near").select(F.xxhash64("near", *places).alias("block"), "a", "b")
     asked = pairs.select(F.col("block").alias("at"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(asked.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items binary")
+    sets = texts.join(asked.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items binary")
     members = asked.join(sets, "doc_id").groupBy("at").agg(F.collect_list(F.struct("doc_id", "items")).alias("members"))
     blocks = pairs.groupBy("block").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
     return (blocks.join(members, F.col("block") == F.col("at")).select("pairs", "members")
@@ -176,15 +175,14 @@ def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in T.slices(whole):
-            sets = list(shingle_sets(batch.column("text")))
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "item"])
+    for batch in T.unpacked(batches):
+        sets = list(shingle_sets(batch.column("text")))
+        ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "item"])
 
 
 def _unshared(texts: DataFrame) -> DataFrame:
-    """How many shingles of each document no other one here has: doc_id, alone; no row for an id with several texts."""
+    """How many shingles of each document of packed ``texts`` no other one here has: doc_id, alone; no row for an id with several texts."""
     items = texts.mapInArrow(_own_shingles, "doc_id long, item long")
     alone = items.groupBy("item").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
     once = texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n = 1")
@@ -225,13 +223,15 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("top")).select("bucket", F.col("top.doc_id").alias("hub"))
     pairs = members.join(hubs, "bucket").where("doc_id <> hub")
     pairs = pairs.select(F.col("hub").alias("near"), F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    found = connected_components(_confirmed(docs, _likely(pairs, odd, most), threshold))
+    texts = T.packed(docs)
+    found = connected_components(_confirmed(texts, _likely(pairs, odd, most), threshold))
 
     apart = _apart(members, found).checkpoint()
     ids = apart.select("doc_id").distinct()
+    texts = texts.join(ids, "doc_id", "left_semi").checkpoint()  # all that is compared from here on
     size, share = F.col("n_shingles"), threshold / 100
     shared = size - F.coalesce("alone", F.lit(0))
-    left = (first.join(ids, "doc_id", "left_semi").join(_unshared(docs.join(ids, "doc_id", "left_semi")), "doc_id", "left")
+    left = (first.join(ids, "doc_id", "left_semi").join(_unshared(texts), "doc_id", "left")
             .withColumn("low", F.ceil(size * share - 1e-6))
             .withColumn("high", F.floor(F.least(size / share, shared * (1 + 1 / share) - size) + 1e-6))
             .where("low <= high").withColumn("class", _size_class(size))
@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
              .where(_differing("x_odd", "odd") <= most)
              .where(F.array_intersect("bands", "x_bands")[0] == F.col("bucket"))  # once, not in each bucket they share
              .select(F.col("main").alias("near"), F.col("x_doc_id").alias("a"), F.col("doc_id").alias("b")))
-    found = _joined(found, _confirmed(docs, pairs, threshold))
+    found = _joined(found, _confirmed(texts, pairs, threshold))
 
     named = (classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))
